@@ -45,7 +45,7 @@ def status_flags(df: DataFrame, column: str, values: Sequence[str], suffix: str
 
 def to_day(text: ColumnLike) -> Column:
     """Date part of an ISO text date or timestamp; NULL when unreadable."""
-    return F.to_date(F.substring(col(text), 1, 10), "yyyy-MM-dd")
+    return F.to_date(F.try_to_timestamp(F.substring(col(text), 1, 10), F.lit("yyyy-MM-dd")))
 
 
 def to_ts(text: ColumnLike) -> Column:

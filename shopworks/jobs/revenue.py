@@ -66,3 +66,8 @@ def revenue_variance_diagnosis(spark: SparkSession, source_dir: str, n: int = 20
 def order_money_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum of every money column of the orders."""
     return P.order_money_totals(raw(spark, source_dir).shop_orders)
+
+
+def daily_order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free daily order calendar per customer."""
+    return P.daily_order_calendar(raw(spark, source_dir).shop_orders)

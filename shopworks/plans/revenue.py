@@ -125,3 +125,17 @@ def order_money_totals(orders: DataFrame) -> DataFrame:
     from shopworks.operators.pivots import sum_columns
     return sum_columns(orders, ["subtotal", "tax_amount", "shipping_cost", "discount_amount",
                                 "total_amount"])
+
+
+def daily_order_calendar(orders: DataFrame) -> DataFrame:
+    """Per customer, every day from first to last order date with that day's orders and revenue."""
+    from shopworks.operators.calendar import date_spine
+    dated = orders.filter(F.col("customer_id").isNotNull()).select(
+        "customer_id", to_day("order_date").alias("d"), "total_amount").filter(F.col("d").isNotNull())
+    per_day = dated.groupBy("customer_id", F.col("d").alias("calendar_date")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_r"))
+    spine = date_spine(dated, ["customer_id"], "d")
+    j = spine.join(per_day, ["customer_id", "calendar_date"], "left")
+    return j.select("customer_id", "calendar_date",
+                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("orders"),
+                    F.coalesce(F.col("_r"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))

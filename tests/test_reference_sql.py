@@ -1,0 +1,23 @@
+"""Each report with reference SQL returns the same rows as that SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import canonical_rows
+from helpers import duckdb_rows, find_job
+from shopworks.plans.sql import reference_sql
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, sf_small, name):
+    df = find_job(name)(spark, sf_small)
+    got_cols = df.columns
+    got = canonical_rows(df.collect())
+    want_cols, rows = duckdb_rows(SQL[name], sf_small)
+    assert got_cols == want_cols
+    want = canonical_rows(rows)
+    assert len(got) == len(want)
+    assert got == want
