@@ -51,11 +51,13 @@ def land_sessions(spark: SparkSession, inbox: str, table: str, checkpoint: str,
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # only the list of this batch's files comes to the driver
+        batch = batch.persist()
         files = [r[0] for r in batch.select("_file").distinct().collect()]
         good = [f for f in files if _schema_matches(spark, f)]
         bad = [f for f in files if f not in good]
         rows = batch.filter(F.col("_file").isin(good)).drop("_file")
         rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.unpersist()
         if quarantine and bad:
             spark.createDataFrame([(f, "schema mismatch") for f in bad], "file string, reason string") \
                 .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
@@ -89,11 +91,20 @@ def stream_daily_sessions(spark: SparkSession, inbox: str, target: str, store: s
          .select("session_id", "session_date", "session_day", "converted", "source"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("session_day").parquet(f"{store}/batch_id={batch_id}")
+        # store layout session_day=<d>/batch_id=<k>: a replayed batch overwrites
+        # only its own partitions, and a day is read back from its own folder.
+        # The batch is used twice, so it is cached instead of recomputed.
+        batch = batch.persist()
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("session_day", "batch_id")
+         .parquet(store))
         days = [r[0] for r in batch.select("session_day").distinct().collect()]
+        batch.unpersist()
         if not days:
             return
-        kept = spark.read.parquet(store).filter(F.col("session_day").isin(days))
+        paths = [f"{store}/session_day={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}"
+                 for d in days]
+        kept = spark.read.option("basePath", store).parquet(*paths)
         report = daily_sessions(kept.select("session_id", "session_date", "converted", "source"))
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("session_day").parquet(target))
