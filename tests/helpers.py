@@ -32,3 +32,19 @@ def duckdb_rows(sql: str, source_dir: str):
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
+
+
+def make(spark, table: str, rows: list[dict]):
+    """A raw table built from a few dicts; columns not given are NULL."""
+    from decimal import Decimal
+    schema = RAW_SCHEMAS[table]
+    out = []
+    for r in rows:
+        vals = []
+        for f in schema.fields:
+            v = r.get(f.name)
+            if v is not None and f.dataType.typeName() == "decimal":
+                v = Decimal(str(v))
+            vals.append(v)
+        out.append(tuple(vals))
+    return spark.createDataFrame(out, schema)
