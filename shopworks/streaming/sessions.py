@@ -72,40 +72,64 @@ def read_landed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(SESSION_SCHEMA).parquet(table).select(*SESSION_SCHEMA.fieldNames())
 
 
+def _parse_lateness(lateness: str) -> int:
+    """Seconds in a bound such as '7 days' or '12 hours'."""
+    amount, unit = lateness.split()
+    scale = {"day": 86400, "days": 86400, "hour": 3600, "hours": 3600, "minute": 60, "minutes": 60}
+    return int(float(amount) * scale[unit])
+
+
 def stream_daily_sessions(spark: SparkSession, inbox: str, target: str, store: str, checkpoint: str,
                           lateness: str = "7 days", max_files_per_trigger: int | None = None) -> None:
     """Keep the daily sessions report at ``target`` current from the session stream.
 
-    The watermark trails the greatest session time seen by ``lateness``;
-    rows older than it are dropped as too late, and repeated session ids
-    are dropped while within it (bounded state). Accepted rows are kept in
-    ``store`` (partitioned by day); each micro-batch recomputes only the
-    days it touched from that store and overwrites just those day
-    partitions of the report.
+    Event-time watermark: before each micro-batch, the watermark is the
+    greatest session time of all earlier micro-batches minus ``lateness``;
+    rows older than it are dropped as too late. (The running maximum is kept
+    per micro-batch under ``store/_progress``, so a replayed batch sees the
+    same watermark.) Accepted rows are kept in ``store``, partitioned by day
+    and batch; each micro-batch recomputes only the days it touched, from
+    those days' folders, counting each session id once, and overwrites just
+    those day partitions of the report.
     """
+    delay = _parse_lateness(lateness)
+    progress = f"{store}/_progress"
     s = session_stream(spark, inbox, max_files_per_trigger)
     s = (s.withColumn("session_ts", to_ts("session_date"))
          .withColumn("session_day", to_day("session_date"))
-         .withWatermark("session_ts", lateness)
-         .dropDuplicatesWithinWatermark(["session_id"])
-         .select("session_id", "session_date", "session_day", "converted", "source"))
+         .select("session_id", "session_date", "session_day", "session_ts", "converted", "source"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # store layout session_day=<d>/batch_id=<k>: a replayed batch overwrites
-        # only its own partitions, and a day is read back from its own folder.
-        # The batch is used twice, so it is cached instead of recomputed.
+        from shopworks.sources.sinks import path_exists
+        seen = None
+        if path_exists(spark, progress):
+            seen = (spark.read.parquet(progress).filter(F.col("batch_id") < batch_id)
+                    .agg(F.max("max_ts")).first()[0])
         batch = batch.persist()
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        kept = batch
+        if seen is not None:
+            watermark = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {delay} SECONDS")
+            kept = batch.filter(F.col("session_ts").isNull() | (F.col("session_ts") >= watermark))
+        # store layout session_day=<d>/batch_id=<k>: a replayed batch overwrites
+        # only its own partitions, and a day is read back from its own folder
+        (kept.drop("session_ts").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("session_day", "batch_id")
          .parquet(store))
-        days = [r[0] for r in batch.select("session_day").distinct().collect()]
+        stats = batch.agg(F.max("session_ts").alias("m"), F.collect_set("session_day").alias("days")).first()
         batch.unpersist()
+        newest = max([t for t in (seen, stats["m"]) if t is not None], default=None)
+        (spark.createDataFrame([(batch_id, newest)], "batch_id bigint, max_ts timestamp")
+         .write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}"))
+        days = stats["days"]
         if not days:
             return
         paths = [f"{store}/session_day={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}"
                  for d in days]
-        kept = spark.read.option("basePath", store).parquet(*paths)
-        report = daily_sessions(kept.select("session_id", "session_date", "converted", "source"))
+        paths = [p for p in paths if path_exists(spark, p)]
+        if not paths:
+            return
+        rows = spark.read.option("basePath", store).parquet(*paths)
+        report = daily_sessions(rows.select("session_id", "session_date", "converted", "source"))
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("session_day").parquet(target))
 
