@@ -14,7 +14,7 @@ from shopworks.plans import quality as Q
 from shopworks.plans import revenue as R
 from shopworks.plans import traffic as T
 from shopworks.sources.seeds import segments
-from shopworks.sources.sinks import write_table
+from shopworks.sources.sinks import materialize, remove_path, write_table
 
 TESTED_TABLES = ["shop_customers", "shop_orders", "order_items", "payments", "shipping", "products",
                  "categories", "reviews", "website_sessions"]
@@ -40,9 +40,11 @@ def source_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.source_tests(_tables(spark, source_dir))
 
 
-def _singular_checks(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _singular_checks(spark: SparkSession, source_dir: str,
+                     enriched: DataFrame | None = None) -> dict[str, DataFrame]:
     r = raw(spark, source_dir)
-    enriched = O.orders_enriched(r.shop_orders, r.order_items, r.shipping, r.payments)
+    if enriched is None:
+        enriched = O.orders_enriched(r.shop_orders, r.order_items, r.shipping, r.payments)
     with_items = O.orders_with_items(r.shop_orders, O.order_items_summary(r.order_items))
     return {
         "check_completed_orders_paid": Q.check_completed_orders_paid(O.mart_orders(enriched)),
@@ -52,14 +54,27 @@ def _singular_checks(spark: SparkSession, source_dir: str) -> dict[str, DataFram
     }
 
 
-def quality_report_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_report_plan(spark: SparkSession, source_dir: str,
+                        enriched: DataFrame | None = None) -> DataFrame:
     return Q.quality_report(Q.source_tests(_tables(spark, source_dir)),
-                            _singular_checks(spark, source_dir))
+                            _singular_checks(spark, source_dir, enriched))
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def _staged_hub(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
+    """The order hub written once to the shared folder, for the checks that read it twice."""
+    r = raw(spark, source_dir)
+    return materialize(O.orders_enriched(r.shop_orders, r.order_items, r.shipping, r.payments), "hub")
+
+
+def quality_report(spark: SparkSession, source_dir: str, enriched: DataFrame | None = None) -> DataFrame:
     """Every data test with pass / warn / fail, published as a table."""
-    return publish(quality_report_plan(spark, source_dir), spark, source_dir, "quality_report")
+    folder = None
+    if enriched is None:
+        enriched, folder = _staged_hub(spark, source_dir)
+    out = publish(quality_report_plan(spark, source_dir, enriched), spark, source_dir, "quality_report")
+    if folder:
+        remove_path(spark, folder)
+    return out
 
 
 def check_completed_orders_paid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,25 +181,39 @@ def _mart_builders(r, spark):
     }
 
 
+# marts that later marts read: staged once when the gate holds the writes back
+SHARED_MARTS = {"order_items_summary", "order_shipping_status", "orders_enriched", "customers_enriched",
+                "dim_customers", "dim_products", "customer_order_sequence", "mart_orders"}
+
+
 def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every mart in dependency order behind the quality gate.
 
+    The order hub is computed once and shared by the checks and the marts.
     The quality report is computed (and published) first. If no check has
     status 'fail', each mart is written in order and later marts read the
-    written tables of earlier ones (the order hub is computed once for its
-    consumers). Otherwise nothing is written and each mart's row count is
-    computed without writing. Rerunning rewrites the same tables.
+    written tables of earlier ones. Otherwise nothing is published; each
+    mart's row count is still reported, with the marts that others read
+    staged once in the shared folder (and removed afterwards). Rerunning
+    rewrites the same tables.
     """
     r = raw(spark, source_dir)
-    report = quality_report(spark, source_dir)
+    hub, hub_folder = _staged_hub(spark, source_dir)
+    report = quality_report(spark, source_dir, hub)
     passed = Q.gate_passed(report)
     builders = _mart_builders(r, spark)
-    built: dict[str, DataFrame] = {}
+    built: dict[str, DataFrame] = {"orders_enriched": hub}
+    staged = [hub_folder]
     rows = []
     for name in MART_BUILD_ORDER:
-        df = builders[name](built)
+        df = hub if name == "orders_enriched" else builders[name](built)
         if passed:
             df = write_table(df, table_path(spark, source_dir, name))
+        elif name in SHARED_MARTS and name != "orders_enriched":
+            df, folder = materialize(df, name)
+            staged.append(folder)
         built[name] = df
         rows.append((name, df.count(), passed))
+    for folder in staged:
+        remove_path(spark, folder)
     return spark.createDataFrame(rows, "table_name string, row_count bigint, written boolean")

@@ -17,9 +17,13 @@ DAILY_COLUMNS = ["session_day", "sessions", "conversions", "conversion_rate", "u
 
 
 def unique_sessions(sessions: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per session id with the listed columns (copies are identical)."""
-    others = [c for c in columns if c != "session_id"]
-    return sessions.groupBy("session_id").agg(*[F.first(c, ignorenulls=False).alias(c) for c in others])
+    """One row per session id with the listed columns.
+
+    Rows repeated with the same session id are exact copies, so distinct
+    rows of the listed columns are distinct sessions. As a grouping on plain
+    columns with no aggregate buffer this stays a hash aggregation.
+    """
+    return sessions.select(*columns).dropDuplicates()
 
 
 def daily_sessions(sessions: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """Writing results: whole-table replacement, appends, CSV exports.
 
 Tables are Parquet folders. A job that reads a table and writes it back
-(incremental loads, change history) first materialises the new content with
-``DataFrame.checkpoint()`` in the shared checkpoint folder, which cuts the
-lineage to the files about to be replaced.
+(incremental loads, change history) first writes the new content once to a
+fresh folder in the shared checkpoint folder, which cuts the lineage to the
+files about to be replaced; it then copies it over the table and removes
+that folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopworks.session import shared_dir
+from shopworks.session import scratch_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -33,10 +34,30 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
+    """Write ``df`` once to a new folder in the shared checkpoint folder and read it back.
+
+    The result no longer depends on ``df``'s inputs (its lineage is cut), is
+    computed exactly once, and survives the loss of any executor. Returns the
+    re-read frame and the folder, which the caller may remove when done.
+    """
+    spark = df.sparkSession
+    folder = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(folder + "/data")
+    return spark.read.parquet(folder + "/data"), folder
+
+
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back."""
+    return materialize(df, name)[0]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -50,7 +71,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a table whose new content may be computed from its old content."""
-    return write_table(cut_lineage(df), path)
+    spark = df.sparkSession
+    staged, folder = materialize(df, "replace")
+    staged.write.mode("overwrite").parquet(path)
+    remove_path(spark, folder)
+    return spark.read.parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:

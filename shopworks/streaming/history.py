@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.plans.history import customer_snapshot
 from shopworks.sources.schemas import RAW_SCHEMAS
-from shopworks.sources.sinks import cut_lineage
 from shopworks.streaming.common import committed_versions, run_to_completion
 
 EXTRACT_SCHEMA = RAW_SCHEMAS["customer_extracts"]
@@ -29,8 +28,8 @@ def stream_customer_history(spark: SparkSession, inbox: str, history: str, check
     def apply(batch: DataFrame, batch_id: int) -> None:
         earlier = [v for v in committed_versions(spark, history) if v < batch_id]
         current = spark.read.parquet(f"{history}/v={earlier[-1]}") if earlier else None
-        new = cut_lineage(customer_snapshot(current, batch))
-        new.write.mode("overwrite").parquet(f"{history}/v={batch_id}")
+        # version k is built from version k-1 only, so it never reads what it writes
+        customer_snapshot(current, batch).write.mode("overwrite").parquet(f"{history}/v={batch_id}")
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
