@@ -39,7 +39,7 @@ def incremental_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     if check_unique:
         require_unique_keys(batch, keys)
     kept = target.join(batch.select(*keys).filter(_not_null(keys)), list(keys), "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    return kept.select(*target.columns).unionByName(batch.select(*target.columns))
 
 
 def incremental_delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,7 +49,7 @@ def incremental_delete_insert(target: DataFrame, batch: DataFrame, keys: Sequenc
     """
     batch_keys = batch.select(*keys).filter(_not_null(keys)).distinct()
     kept = target.join(batch_keys, list(keys), "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    return kept.select(*target.columns).unionByName(batch.select(*target.columns))
 
 
 def incremental_append(target: DataFrame | None, source: DataFrame, cursor: str) -> DataFrame:

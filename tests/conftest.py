@@ -5,14 +5,14 @@
 
 from __future__ import annotations
 
-import datetime
-import decimal
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import canonical, canonical_rows
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -43,30 +43,3 @@ def sf_small(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf_tiny(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def canonical(value):
-    """A comparable form of a cell: numbers rounded, times as UTC text."""
-    if value is None:
-        return None
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, (float, decimal.Decimal)):
-        f = float(value)
-        if f != f:
-            return "nan"
-        return round(f, 6) + 0.0
-    if isinstance(value, int):
-        return float(value)
-    if isinstance(value, datetime.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return value.isoformat(sep=" ")
-    if isinstance(value, datetime.date):
-        return value.isoformat()
-    return value
-
-
-def canonical_rows(rows) -> list[tuple]:
-    out = [tuple(canonical(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
