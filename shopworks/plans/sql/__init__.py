@@ -1,4 +1,4 @@
-"""Reference SQL for the deterministic reports, one file per report.
+"""Plain-SQL statements of the deterministic reports, one file per report.
 
 Each file states in plain SQL (DuckDB dialect, raw tables as views under
 their own names) what its report returns; the tests run both and compare.
@@ -11,7 +11,7 @@ import os
 HERE = os.path.dirname(__file__)
 
 
-def reference_sql() -> dict[str, str]:
+def report_sql() -> dict[str, str]:
     """Report name -> SQL text."""
     out = {}
     for f in sorted(os.listdir(HERE)):

@@ -1,4 +1,4 @@
-"""Running library jobs and their reference SQL side by side."""
+"""Running library jobs and their SQL statements side by side."""
 
 from __future__ import annotations
 

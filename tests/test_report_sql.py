@@ -1,4 +1,4 @@
-"""Each report with reference SQL returns the same rows as that SQL."""
+"""Each report with an SQL statement returns the same rows as that SQL."""
 
 from __future__ import annotations
 
@@ -6,13 +6,13 @@ import pytest
 
 from conftest import canonical_rows
 from helpers import duckdb_rows, find_job
-from shopworks.plans.sql import reference_sql
+from shopworks.plans.sql import report_sql
 
-SQL = reference_sql()
+SQL = report_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_report_sql(spark, sf_small, name):
     df = find_job(name)(spark, sf_small)
     got_cols = df.columns
     got = canonical_rows(df.collect())
