@@ -45,10 +45,10 @@ def _singular_checks(spark: SparkSession, source_dir: str,
     r = raw(spark, source_dir)
     if enriched is None:
         enriched = O.orders_enriched(r.shop_orders, r.order_items, r.shipping, r.payments)
-    with_items = O.orders_with_items(r.shop_orders, O.order_items_summary(r.order_items))
     return {
         "check_completed_orders_paid": Q.check_completed_orders_paid(O.mart_orders(enriched)),
-        "check_revenue_variance": Q.check_revenue_variance(with_items),
+        # the hub carries the subtotal and the line summary the variance check needs
+        "check_revenue_variance": Q.check_revenue_variance(enriched),
         "check_row_count_match": Q.check_row_count_match(r.shop_orders, O.mart_orders(enriched)),
         "check_conversion_rate": Q.check_conversion_rate(T.channel_performance(r.website_sessions)),
     }

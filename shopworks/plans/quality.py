@@ -64,14 +64,20 @@ def source_tests(tables: dict[str, DataFrame]) -> DataFrame:
 
     parts: list[DataFrame] = []
     for t, tests in row_tests.items():
-        counts = tables[t].agg(*[F.count_if(cond).alias(f"_c{i}") for i, (_, _, cond) in enumerate(tests)])
-        stack = ", ".join(f"'{name}', '{t}', '{c}', _c{i}" for i, (name, c, _) in enumerate(tests))
+        # one pass per table: group on the first column (for uniqueness) while
+        # counting the row-level tests per group, then add the groups up
+        key = FIRST_COLUMNS[t]
+        per_key = tables[t].groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(cond).alias(f"_c{i}") for i, (_, _, cond) in enumerate(tests)])
+        counts = per_key.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("_dups"),
+            *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(tests))])
+        named = [*tests, (f"unique_{t}_{key}", key, None)]
+        cols = [f"_c{i}" for i in range(len(tests))] + ["_dups"]
+        stack = ", ".join(f"'{name}', '{t}', '{c}', {col}" for (name, c, _), col in zip(named, cols))
         parts.append(counts.selectExpr(
-            f"stack({len(tests)}, {stack}) as (test_name, table_name, column_name, failures)"))
-    for t, c in FIRST_COLUMNS.items():
-        dups = (tables[t].filter(F.col(c).isNotNull()).groupBy(c).count().filter(F.col("count") > 1)
-                .agg(F.count(F.lit(1)).alias("failures")))
-        parts.append(_row(f"unique_{t}_{c}", t, c, dups))
+            f"stack({len(named)}, {stack}) as (test_name, table_name, column_name, failures)"))
     for child, c, parent, field_name in RELATIONSHIPS:
         orphans = check_relationships(tables[child].select(c), c, tables[parent], field_name)
         parts.append(_row(f"relationships_{child}_{c}", child, c,
