@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import canonical_rows
@@ -12,11 +14,13 @@ SQL = report_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_report_sql(spark, sf_small, name):
-    df = find_job(name)(spark, sf_small)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_report_sql(spark, data_root, folder, name):
+    source = os.path.join(data_root, folder)
+    df = find_job(name)(spark, source)
     got_cols = df.columns
     got = canonical_rows(df.collect())
-    want_cols, rows = duckdb_rows(SQL[name], sf_small)
+    want_cols, rows = duckdb_rows(SQL[name], source)
     assert got_cols == want_cols
     want = canonical_rows(rows)
     assert len(got) == len(want)
