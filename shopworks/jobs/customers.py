@@ -97,3 +97,8 @@ def customers_by_email_pattern(spark: SparkSession, source_dir: str, pattern: st
                                n: int = 10) -> DataFrame:
     """First customers by name whose email matches a LIKE pattern."""
     return P.customers_by_email_pattern(raw(spark, source_dir).shop_customers, pattern, n)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohort retention of ordering customers."""
+    return P.cohort_retention(raw(spark, source_dir).shop_orders)

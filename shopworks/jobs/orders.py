@@ -120,3 +120,8 @@ def order_item_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame
     items = raw(spark, source_dir).order_items.dropDuplicates()
     return items.select("order_item_id", "order_id", "product_id",
                         surrogate_key(["order_id", "product_id"]).alias("line_key"))
+
+
+def payment_retry_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recovery of failed payments by a later completed attempt, per method."""
+    return P.payment_retry_recovery(raw(spark, source_dir).payments)

@@ -218,3 +218,30 @@ def customers_by_email_pattern(customers: DataFrame, pattern: str = "%gmail.exam
     m = customers.filter(F.col("email").like(pattern))
     return (m.select("customer_id", full_name().alias("customer_name"), "email")
             .orderBy(F.col("customer_name").asc_nulls_last(), F.col("customer_id").asc()).limit(n))
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort that orders again N months later.
+
+    Orders of every status with a known customer and order date. A
+    customer's cohort is the month of their first order; for every month in
+    which they order, ``months_since_first`` counts calendar months from the
+    cohort month. Each (cohort, offset) row gives the customers ordering in
+    that month, the cohort's size and their ratio. Orders are first reduced
+    to one row per customer and month, so the joins and groupings work on
+    customer-month data.
+    """
+    from shopworks.functions.columns import to_day
+    month = F.trunc(to_day("order_date"), "month")
+    active = (orders.filter(F.col("customer_id").isNotNull())
+              .select("customer_id", month.alias("order_month"))
+              .filter(F.col("order_month").isNotNull()).distinct())
+    first = active.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    joined = active.join(first, "customer_id")
+    offset = (F.months_between("order_month", "cohort_month")).cast("int")
+    per = joined.groupBy("cohort_month", offset.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    out = per.join(sizes, "cohort_month")
+    return out.select("cohort_month", "months_since_first", "customers", "cohort_size",
+                      (F.col("customers") / F.col("cohort_size")).alias("retention_rate"))

@@ -227,3 +227,30 @@ def cast_orders(orders: DataFrame) -> DataFrame:
         "order_date": to_day("order_date"),
         "total_amount": F.col("total_amount").try_cast("decimal(10,2)"),
     })
+
+
+def payment_retry_recovery(payments: DataFrame) -> DataFrame:
+    """How often a failed payment is followed by a completed one, per method of the first failure.
+
+    Attempts of an order are ordered by (payment_date, payment_id). An order
+    with a failed attempt is recovered when a completed attempt comes after
+    its first failure. Per method of that first failure: orders with a
+    failure, recovered orders, their ratio, and the mean number of attempts
+    of those orders. Attempts are reduced per order in one grouped
+    aggregation (map-side combined), then per method.
+    """
+    at = F.struct(F.col("payment_date"), F.col("payment_id"))
+    failed, completed = F.col("status") == "failed", F.col("status") == "completed"
+    per_order = payments.groupBy("order_id").agg(
+        F.min(F.when(failed, at)).alias("_first_fail"),
+        F.max(F.when(completed, at)).alias("_last_ok"),
+        F.min_by(F.col("payment_method"), F.when(failed, at)).alias("failed_method"),
+        F.count(F.lit(1)).alias("_attempts"))
+    with_failure = per_order.filter(F.col("_first_fail").isNotNull())
+    recovered = F.coalesce(F.col("_last_ok") > F.col("_first_fail"), F.lit(False))
+    return with_failure.groupBy("failed_method").agg(
+        F.count(F.lit(1)).alias("orders_with_failure"),
+        F.count_if(recovered).alias("recovered_orders"),
+        F.avg("_attempts").alias("avg_attempts")).select(
+        "failed_method", "orders_with_failure", "recovered_orders",
+        (F.col("recovered_orders") / F.col("orders_with_failure")).alias("recovery_rate"), "avg_attempts")
