@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopworks.functions.columns import to_day, to_ts
 from shopworks.plans.traffic import DAILY_COLUMNS, daily_sessions
 from shopworks.sources.schemas import RAW_SCHEMAS
-from shopworks.streaming.common import run_to_completion
+from shopworks.streaming.common import committed_versions, run_to_completion
 
 SESSION_SCHEMA = RAW_SCHEMAS["website_sessions"]
 
@@ -89,8 +89,10 @@ def stream_daily_sessions(spark: SparkSession, inbox: str, target: str, store: s
     per micro-batch under ``store/_progress``, so a replayed batch sees the
     same watermark.) Accepted rows are kept in ``store``, partitioned by day
     and batch; each micro-batch recomputes only the days it touched, from
-    those days' folders, counting each session id once, and overwrites just
-    those day partitions of the report.
+    those days' folders, counting each session id once. The report itself is
+    one row per day, so each micro-batch writes it whole as version
+    ``v=<batch id>`` (the previous version with the touched days replaced);
+    readers take the latest complete version.
     """
     delay = _parse_lateness(lateness)
     progress = f"{store}/_progress"
@@ -121,17 +123,21 @@ def stream_daily_sessions(spark: SparkSession, inbox: str, target: str, store: s
         (spark.createDataFrame([(batch_id, newest)], "batch_id bigint, max_ts timestamp")
          .write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}"))
         days = stats["days"]
-        if not days:
-            return
         paths = [f"{store}/session_day={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}"
                  for d in days]
         paths = [p for p in paths if path_exists(spark, p)]
-        if not paths:
-            return
-        rows = spark.read.option("basePath", store).parquet(*paths)
-        report = daily_sessions(rows.select("session_id", "session_date", "converted", "source"))
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("session_day").parquet(target))
+        earlier = [v for v in committed_versions(spark, target) if v < batch_id]
+        previous = spark.read.parquet(f"{target}/v={earlier[-1]}") if earlier else None
+        if paths:
+            rows = spark.read.option("basePath", store).parquet(*paths)
+            fresh = daily_sessions(rows.select("session_id", "session_date", "converted", "source"))
+            report = fresh if previous is None else previous.join(
+                fresh.select("session_day"), "session_day", "left_anti").unionByName(fresh)
+        elif previous is not None:
+            report = previous
+        else:
+            report = daily_sessions(spark.createDataFrame([], SESSION_SCHEMA))
+        report.coalesce(1).write.mode("overwrite").parquet(f"{target}/v={batch_id}")
 
     q = (s.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -139,5 +145,9 @@ def stream_daily_sessions(spark: SparkSession, inbox: str, target: str, store: s
 
 
 def read_daily_report(spark: SparkSession, target: str) -> DataFrame:
-    """The streamed daily sessions report, ordered by day."""
-    return spark.read.parquet(target).select(*DAILY_COLUMNS).orderBy("session_day")
+    """The latest complete version of the streamed daily sessions report, ordered by day."""
+    versions = committed_versions(spark, target)
+    if not versions:
+        raise FileNotFoundError(f"no report version under {target}")
+    return (spark.read.parquet(f"{target}/v={versions[-1]}").select(*DAILY_COLUMNS)
+            .orderBy("session_day"))

@@ -253,3 +253,20 @@ def test_contract_rules(spark):
     renamed = orders.withColumnRenamed("status", "state").withColumn("total_amount", F.col("total_amount").cast("double"))
     got = {(r.rule, r.column_name) for r in Q.check_orders_contract(renamed).collect()}
     assert ("missing_column", "status") in got and ("type", "total_amount") in got
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_order_stats_within_stated_error(spark, data_root, folder):
+    import os
+    from shopworks.sources.raw import read_raw
+    orders = read_raw(spark, os.path.join(data_root, folder), "shop_orders")
+    got = R.approx_order_stats(orders).first()
+    assert got.total_orders == orders.count()
+    exact = orders.select("customer_id").distinct().filter("customer_id IS NOT NULL").count()
+    assert abs(got.unique_customers - exact) <= 0.05 * exact
+    totals = sorted(float(r[0]) for r in orders.filter("total_amount IS NOT NULL").select("total_amount").collect())
+    n = len(totals)
+    for value, q in ((got.median_order_value, 0.5), (got.p95_order_value, 0.95)):
+        # some rank holding this value lies within 1% of the row count of the exact rank
+        ranks = [i for i, t in enumerate(totals, start=1) if t == value]
+        assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n
