@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopworks.functions.columns import classify, days_between, full_name, money_sum, ratio
+from shopworks.functions.columns import (classify, days_between, full_name, mean, money_sum, ratio,
+                                         round_half_up, to_day)
 from shopworks.operators.dedupe import distinct_rows
 
 HEADER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "subtotal", "tax_amount",
@@ -76,7 +77,7 @@ def orders_with_items(orders: DataFrame, items_summary: DataFrame) -> DataFrame:
     )
 
 
-def shipping_columns(shipping_alias: str = "") -> dict:
+def shipping_columns() -> dict:
     """Derived shipping measures over columns ship_date, estimated/actual delivery."""
     est, act = F.col("estimated_delivery"), F.col("actual_delivery")
     return {
@@ -167,7 +168,6 @@ def shipping_performance(shipping_status: DataFrame) -> DataFrame:
 
     Undelivered shipments count as on time; lateness compares delivery texts.
     """
-    from shopworks.functions.columns import mean, round_half_up
     s = shipping_status.filter(F.col("carrier").isNotNull())
     late = F.col("is_late")
     agg = s.groupBy("carrier", "shipping_method").agg(
@@ -222,7 +222,6 @@ def cast_orders(orders: DataFrame) -> DataFrame:
     A date part that is not a valid date, or an amount that does not fit,
     becomes NULL.
     """
-    from shopworks.functions.columns import to_day
     return orders.withColumns({
         "order_date": to_day("order_date"),
         "total_amount": F.col("total_amount").try_cast("decimal(10,2)"),

@@ -60,6 +60,12 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return materialize(df, name)[0]
 
 
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as a named view, recomputed on each read."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written table."""
     writer = df.write.mode("overwrite")

@@ -11,8 +11,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from helpers import canonical, canonical_rows
-
 
 @pytest.fixture(scope="session")
 def spark():

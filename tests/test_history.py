@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import canonical_rows
-from helpers import make
+from helpers import canonical_rows, make
 from shopworks.plans.history import customer_history_as_of, customer_snapshot, customer_snapshot_timestamp
 
 COLS = ["customer_id", "first_name", "country", "customer_segment", "valid_from", "valid_to"]

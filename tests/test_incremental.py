@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import canonical_rows
-from helpers import make
+from helpers import canonical_rows, make
 from shopworks.operators.incremental import (SchemaChangeError, evolve_schema, incremental_append,
                                              incremental_delete_insert, incremental_merge,
                                              incremental_new_keys)

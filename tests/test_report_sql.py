@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from conftest import canonical_rows
-from helpers import duckdb_rows, find_job
+from helpers import canonical_rows, duckdb_rows, find_job
 from shopworks.plans.sql import report_sql
 
 SQL = report_sql()

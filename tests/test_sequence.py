@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import canonical_rows
+from helpers import canonical_rows
 from shopworks.operators.sequence import global_rank, range_buckets, sequence_within
 
 

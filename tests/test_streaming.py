@@ -6,8 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import canonical_rows
-from helpers import make
+from helpers import canonical_rows, make
 from shopworks.plans.history import customer_snapshot
 from shopworks.plans.traffic import daily_sessions
 from shopworks.sources.raw import read_raw
