@@ -110,6 +110,30 @@ def weather_daily_staging(daily_rows: DataFrame) -> DataFrame:
                          *DAILY_VARIABLES)
 
 
+def weather_staging(rows: DataFrame, kind: str) -> DataFrame:
+    """Typed, deduplicated rows of one flattened dataset at its own grain.
+
+    ``locations``: one row per location (latest extract); ``recent_weather``:
+    one row per (location, day), latest extraction; ``forecast``: one row per
+    (location, day, extraction), exact repeats once; ``air_quality``: one row
+    per (location, local hour), latest extraction, with the hour as a
+    timestamp.
+    """
+    if kind == "locations":
+        return dim_location(rows)
+    if kind == "recent_weather":
+        return weather_daily_staging(rows)
+    if kind == "forecast":
+        fc = rows.filter(F.col("source_name") == "forecast").withColumn("date", F.to_date("date"))
+        return fc.dropDuplicates().select("location_id", "city_name", "country_code", "date",
+                                          "extracted_at", *DAILY_VARIABLES)
+    if kind == "air_quality":
+        latest = latest_per_key(rows, ["location_id", "timestamp"], "extracted_at")
+        return latest.withColumn("hour", F.try_to_timestamp("timestamp", F.lit("yyyy-MM-dd'T'HH:mm"))).select(
+            "location_id", "city_name", "country_code", "hour", "extracted_at", *HOURLY_VARIABLES)
+    raise ValueError(f"unknown kind {kind!r}")
+
+
 def air_quality_daily(hourly_rows: DataFrame, poor_aqi: float = 60) -> DataFrame:
     """Per location and local day: pollutant means, mean and max AQI, poor-air hours."""
     latest = latest_per_key(hourly_rows.select("location_id", "timestamp", "extracted_at",

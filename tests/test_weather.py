@@ -91,3 +91,16 @@ def test_forecast_accuracy(spark):
     assert rows[2].missed_rain is True and rows[1].missed_rain is False
     summary = {r.group_value: r for r in W.forecast_error_summary(acc).collect()}
     assert summary["1"].forecasts == 1 and summary["0"].max_abs_temp_error == 6.0
+
+
+def test_staging_grains(spark):
+    resp = _responses(spark)
+    locs = W.parse_locations(resp)[0]
+    dim = W.dim_location(locs)
+    daily = W.parse_daily(resp, dim)[0]
+    hourly = W.parse_hourly(resp, dim)[0]
+    assert W.weather_staging(locs, "locations").count() == 1
+    assert W.weather_staging(daily, "recent_weather").count() == 3
+    assert W.weather_staging(daily, "forecast").count() == 3
+    aq = W.weather_staging(hourly, "air_quality").orderBy("hour").collect()
+    assert [r.hour.hour for r in aq] == [0, 1]
