@@ -9,15 +9,16 @@ from shopworks.jobs.common import raw
 from shopworks.session import ensure_utc, warehouse_dir
 from shopworks.sources.raw import list_parquet_stems, read_raw
 from shopworks.sources.schemas import RAW_SCHEMAS
+from shopworks.sources.sinks import table_exists
 from shopworks.sources.staging import STAGING_VIEWS, register_staging_views
 
 
-def raw_database(spark: SparkSession, source_dir: str) -> str:
-    """Name of the catalog database holding the raw tables of ``source_dir`` (created if absent)."""
+def raw_database(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    """Catalog database (created if absent) and folder holding the raw tables of ``source_dir``."""
     loc = warehouse_dir(spark, source_dir) + "/raw_db"
     name = "raw_" + loc.rstrip("/").split("/")[-2]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{loc}'")
-    return name
+    return name, loc
 
 
 def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,13 +32,18 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     stems = [s for s in list_parquet_stems(source_dir) if s in RAW_SCHEMAS]
     if not stems:
         raise FileNotFoundError(f"no raw Parquet files in {source_dir}")
-    db = raw_database(spark, source_dir)
+    db, loc = raw_database(spark, source_dir)
     rows = []
     for stem in stems:
-        name = f"{db}.{stem}"
-        created = not spark.catalog.tableExists(name)
-        if created:
-            read_raw(spark, source_dir, stem).write.mode("ignore").format("parquet").saveAsTable(name)
+        name, path = f"{db}.{stem}", f"{loc}/{stem}"
+        created = False
+        if not spark.catalog.tableExists(name):
+            # the data folder outlives a session's catalog: an earlier load is
+            # registered again as it is, never rewritten
+            if not table_exists(spark, path):
+                read_raw(spark, source_dir, stem).write.mode("ignore").parquet(path)
+                created = True
+            spark.catalog.createTable(name, path=path, source="parquet")
         rows.append((stem, created, spark.table(name).count()))
     return spark.createDataFrame(rows, "table_name string, loaded boolean, row_count bigint")
 

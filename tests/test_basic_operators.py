@@ -27,3 +27,37 @@ def test_pivots(spark):
     assert s[1].paid_total == 5 and s[1].due_total is None
     assert sum_columns(df, ["amt"]).first().sum_amt == 8
     assert [tuple(r) for r in value_counts(df, "st").collect()] == [("paid", 2), ("due", 1)]
+
+
+def test_load_raw_tables_leaves_existing_tables(spark, sf_tiny):
+    from shopworks.jobs.catalog import load_raw_tables, stage_sources
+    first = {r.table_name: r for r in load_raw_tables(spark, sf_tiny).collect()}
+    assert len(first) == 12 and all(r.loaded for r in first.values())
+    again = {r.table_name: r for r in load_raw_tables(spark, sf_tiny).collect()}
+    assert not any(r.loaded for r in again.values())
+    assert {k: r.row_count for k, r in again.items()} == {k: r.row_count for k, r in first.items()}
+    views = {r.view_name: r for r in stage_sources(spark, sf_tiny).collect()}
+    assert views["stg_orders"].column_count == 14 and views["stg_orders"].row_count == first["shop_orders"].row_count
+
+
+def test_load_raw_tables_rejects_empty_folder(spark, tmp_path):
+    import pytest
+    from shopworks.jobs.catalog import load_raw_tables
+    with pytest.raises(FileNotFoundError):
+        load_raw_tables(spark, str(tmp_path))
+
+
+def test_staging_views_see_appends(spark, sf_tiny, tmp_path):
+    import os
+    from shopworks.sources.raw import read_raw
+    from shopworks.sources.schemas import RAW_SCHEMAS
+    from shopworks.sources.staging import register_staging_views
+    folder = str(tmp_path)
+    for name in RAW_SCHEMAS:
+        read_raw(spark, sf_tiny, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    register_staging_views(spark, folder)
+    before = spark.table("stg_orders").count()
+    read_raw(spark, sf_tiny, "shop_orders").limit(5).write.mode("append").parquet(
+        os.path.join(folder, "shop_orders.parquet"))
+    assert spark.table("stg_orders").count() == before + 5
+    assert spark.table("stg_website_sessions").columns[-1] == "ip_address"
