@@ -42,27 +42,31 @@ def land_sessions(spark: SparkSession, inbox: str, table: str, checkpoint: str,
                   quarantine: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Land every new file of ``inbox`` once into ``table`` (one folder per micro-batch).
 
-    Files whose own schema differs from the declared one are not landed;
-    their paths go to ``quarantine``. Runs until the files present now are
-    processed (``availableNow``); progress is kept in ``checkpoint``.
+    The stream tracks which files arrived (it reads only their paths). Each
+    micro-batch checks every new file's own (footer) schema against the
+    declared one and reads the matching files with the declared schema;
+    files that differ are not landed and their paths go to ``quarantine``.
+    Runs until the files present now are processed (``availableNow``);
+    progress is kept in ``checkpoint``.
     """
-    stream = session_stream(spark, inbox, max_files_per_trigger).withColumn(
-        "_file", F.col("_metadata.file_path"))
+    arrivals = session_stream(spark, inbox, max_files_per_trigger).select(
+        F.col("_metadata.file_path").alias("_file"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # only the list of this batch's files comes to the driver
-        batch = batch.persist()
-        files = [r[0] for r in batch.select("_file").distinct().collect()]
+        files = sorted(r[0] for r in batch.distinct().collect())
         good = [f for f in files if _schema_matches(spark, f)]
         bad = [f for f in files if f not in good]
-        rows = batch.filter(F.col("_file").isin(good)).drop("_file")
+        if good:
+            rows = spark.read.schema(SESSION_SCHEMA).parquet(*good)
+        else:
+            rows = spark.createDataFrame([], SESSION_SCHEMA)
         rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        batch.unpersist()
         if quarantine and bad:
             spark.createDataFrame([(f, "schema mismatch") for f in bad], "file string, reason string") \
                 .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
-    q = (stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    q = (arrivals.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_completion(q)
 
