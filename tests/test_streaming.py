@@ -31,6 +31,8 @@ def test_land_sessions_once_across_restart(spark, sf_small):
         _write(p, f"{base}/inbox/f{i}")
     # a file with an extra column is rejected, not landed
     _write(parts[0].limit(3).withColumn("extra", F.lit(1)), f"{base}/inbox/f9")
+    # and so is a file whose column types differ
+    _write(parts[0].limit(3).withColumn("page_views", F.col("page_views").cast("string")), f"{base}/inbox/f8")
     SS.land_sessions(spark, glob, f"{base}/landed", f"{base}/ck", f"{base}/bad", max_files_per_trigger=2)
     SS.land_sessions(spark, glob, f"{base}/landed", f"{base}/ck", f"{base}/bad")
     landed = SS.read_landed(spark, f"{base}/landed")
@@ -38,7 +40,7 @@ def test_land_sessions_once_across_restart(spark, sf_small):
     for p in parts[1:]:
         expected = expected.unionByName(p)
     assert canonical_rows(landed.collect()) == canonical_rows(expected.collect())
-    assert spark.read.parquet(f"{base}/bad").count() == 1
+    assert spark.read.parquet(f"{base}/bad").count() == 2
 
 
 def test_customer_history_stream_equals_batch(spark, sf_small):
