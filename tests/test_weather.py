@@ -104,3 +104,19 @@ def test_staging_grains(spark):
     assert W.weather_staging(daily, "forecast").count() == 3
     aq = W.weather_staging(hourly, "air_quality").orderBy("hour").collect()
     assert [r.hour.hour for r in aq] == [0, 1]
+
+
+def test_csv_export_round_trip(spark, sf_small):
+    from shopworks.jobs import weather as J
+    from shopworks.jobs.common import table_path
+    counts = {r.dataset: r.row_count for r in J.weather_extract_csv(spark, sf_small).collect()}
+    assert counts["raw_locations"] == J.weather_locations(spark, sf_small).count()
+    daily = J.weather_daily_rows(spark, sf_small)
+    assert counts["raw_weather_daily"] == daily.filter("source_name = 'recent_weather'").count()
+    assert counts["raw_forecast_daily"] == daily.filter("source_name = 'forecast'").count()
+    assert counts["raw_air_quality_hourly"] == J.air_quality_hourly_rows(spark, sf_small).count()
+    back = spark.read.option("header", True).csv(table_path(spark, sf_small, "exports/raw_locations"))
+    assert back.columns[:2] == ["location_id", "city_name"]
+    # a second export replaces the first
+    again = {r.dataset: r.row_count for r in J.weather_extract_csv(spark, sf_small).collect()}
+    assert again == counts
