@@ -140,11 +140,13 @@ def customer_rfm(orders: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     secs = F.unix_timestamp(as_of_ts) - F.unix_timestamp(F.col("_last"))
     base = base.withColumn("recency_days", F.floor(secs / 86400).cast("bigint")).drop("_last")
     from shopworks.sources.sinks import cut_lineage
-    base = cut_lineage(base)
+    # staged once: the three rankings each read it twice (sample, then rank)
+    base = cut_lineage(base, "rfm")
     n = F.lit(base.count())
-    ranked = global_rank(base, ["recency_days", "customer_id"], "_rr")
-    ranked = global_rank(cut_lineage(ranked), ["frequency", "customer_id"], "_fr")
-    ranked = global_rank(cut_lineage(ranked), ["monetary", "customer_id"], "_mr")
+    ranked = base
+    for metric, out in (("recency_days", "_rr"), ("frequency", "_fr"), ("monetary", "_mr")):
+        rank = global_rank(base.select("customer_id", metric), [metric, "customer_id"], out)
+        ranked = ranked.join(rank.select("customer_id", out), "customer_id")
     r = (6 - _quintile_bin(F.col("_rr"), n)).cast("int")
     f = _quintile_bin(F.col("_fr"), n)
     m = _quintile_bin(F.col("_mr"), n)
