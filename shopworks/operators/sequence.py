@@ -102,10 +102,7 @@ def sequence_within(
         out = out.withColumn("_lsum", local_sum)
         cols[name] = F.when(F.col("_lsum").isNull() & F.col("_soff").isNull(), F.lit(None)).otherwise(
             F.coalesce(F.col("_lsum"), F.lit(0)) + F.coalesce(F.col("_soff"), F.lit(0)))
-    out = out.withColumns(cols)
-    helper = [c for c in out.columns if c.startswith("_s") or c in
-              ("_bn", "_bc", "_off", "_soff", "_prev", "_lrn", "_lsum")]
-    return out.drop(*[c for c in helper if c not in df.columns])
+    return out.withColumns(cols).select(*df.columns, *cols)
 
 
 def range_buckets(df: DataFrame, order: Sequence[str], rows_per_bucket: int = 200_000,
