@@ -84,3 +84,36 @@ def test_daily_sessions_stream_and_lateness(spark):
     SS.stream_daily_sessions(spark, glob, f"{base}/report", f"{base}/store", f"{base}/ck")
     again = {r.session_day.isoformat(): r for r in SS.read_daily_report(spark, f"{base}/report").collect()}
     assert again == got
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Make the next start replay the last micro-batch, as after a crash before its commit."""
+    import os
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batches_change_nothing(spark, sf_small):
+    base = tempfile.mkdtemp(prefix="replay-")
+    ex = read_raw(spark, sf_small, "customer_extracts")
+    for i, d in enumerate(sorted(r[0] for r in ex.select("extract_date").distinct().collect())):
+        _write(ex.filter(F.col("extract_date") == d), f"{base}/inbox/e{i}")
+    glob = f"{base}/inbox/*/*.parquet"
+    SH.stream_customer_history(spark, glob, f"{base}/history", f"{base}/ck")
+    before = canonical_rows(SH.read_history(spark, f"{base}/history").collect())
+    _forget_last_commit(f"{base}/ck")
+    SH.stream_customer_history(spark, glob, f"{base}/history", f"{base}/ck")
+    assert canonical_rows(SH.read_history(spark, f"{base}/history").collect()) == before
+
+    s = read_raw(spark, sf_small, "website_sessions")
+    _write(s.filter(F.substring("session_date", 1, 4) == "2023"), f"{base}/sessions/a")
+    _write(s.filter(F.substring("session_date", 1, 4) == "2024"), f"{base}/sessions/b")
+    sglob = f"{base}/sessions/*/*.parquet"
+    SS.land_sessions(spark, sglob, f"{base}/landed", f"{base}/ck2", max_files_per_trigger=1)
+    _forget_last_commit(f"{base}/ck2")
+    SS.land_sessions(spark, sglob, f"{base}/landed", f"{base}/ck2", max_files_per_trigger=1)
+    assert SS.read_landed(spark, f"{base}/landed").count() == s.count()
