@@ -15,6 +15,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "shopworks.warehouse.dir"
+LOCAL_SHARED_CONF = "shopworks.local.shared.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "shopworks",
@@ -59,12 +60,17 @@ def shared_dir(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
+    local = spark.conf.get(LOCAL_SHARED_CONF, None)
+    if local:
+        return local
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: set it to a shared folder (e.g. on "
             "HDFS or object storage) so jobs can publish tables and checkpoints")
+    # spark.checkpoint.dir cannot change in a running session, so the local
+    # folder is remembered under a setting of this library
     path = tempfile.mkdtemp(prefix="shopworks-")
-    spark.conf.set("spark.checkpoint.dir", path)
+    spark.conf.set(LOCAL_SHARED_CONF, path)
     spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path
 
