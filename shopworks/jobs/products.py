@@ -37,3 +37,9 @@ def top_products(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame
 def products_above_price(spark: SparkSession, source_dir: str, price: float = 50) -> DataFrame:
     """Products above a price, most expensive first."""
     return P.products_above_price(raw(spark, source_dir).products, price)
+
+
+def category_monthly_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly rating statistics per product category."""
+    r = raw(spark, source_dir)
+    return P.category_monthly_ratings(r.reviews, P.dim_products(r.products, r.categories))

@@ -74,3 +74,25 @@ def products_above_price(products: DataFrame, price: float = 50) -> DataFrame:
     return (products.filter(F.col("price") > F.lit(price))
             .select("product_id", "product_name", "price")
             .orderBy(F.col("price").desc(), F.col("product_id").asc()))
+
+
+def category_monthly_ratings(reviews: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per product category and review month: reviews, mean rating and share of positive ratings.
+
+    Reviews with a NULL rating are ignored. Reviews of unknown products, or
+    of products whose category is missing, form the NULL category. Reviews
+    are reduced per (product, month) before meeting the product dimension.
+    """
+    from shopworks.functions.columns import to_day
+    rated = reviews.filter(F.col("rating").isNotNull())
+    per_product = rated.groupBy("product_id", F.date_format(to_day("review_date"), "yyyy-MM")
+                                .alias("review_month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"),
+        F.count_if(F.col("rating") >= 4).alias("_p"))
+    cats = dim.select("product_id", "category_name")
+    j = per_product.join(cats, "product_id", "left")
+    agg = j.groupBy("category_name", "review_month").agg(
+        F.sum("_n").cast("bigint").alias("reviews"), F.sum("_s").alias("_s"), F.sum("_p").alias("_p"))
+    return agg.select("category_name", "review_month", "reviews",
+                      (F.col("_s") / F.col("reviews")).alias("avg_rating"),
+                      (F.col("_p") / F.col("reviews")).alias("positive_share"))
