@@ -87,12 +87,7 @@ def cast_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_method_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed payments per customer with one count per method, published."""
-    p = raw(spark, source_dir).payments.filter(F.col("status") == "completed")
-    from shopworks.operators.pivots import pivot_count_columns
-    df = p.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_payments"),
-        F.sum("amount").cast("decimal(38,2)").alias("total_paid"),
-        *pivot_count_columns("payment_method", P.PAYMENT_METHODS))
+    df = P.payment_method_breakdown(raw(spark, source_dir).payments)
     return publish(df, spark, source_dir, "payment_method_breakdown")
 
 

@@ -149,7 +149,6 @@ MART_BUILD_ORDER = [
 
 def _mart_builders(r, spark):
     """Builder per mart, given the tables built so far (so published marts are reused)."""
-    from shopworks.operators.pivots import pivot_count_columns
     return {
         "order_items_summary": lambda b: O.order_items_summary(r.order_items),
         "payments_by_order": lambda b: O.payments_by_order(r.payments),
@@ -172,11 +171,7 @@ def _mart_builders(r, spark):
         "channel_performance": lambda b: T.channel_performance(r.website_sessions),
         "customer_rfm": lambda b: C.customer_rfm(b["orders_enriched"]),
         "customer_email_provider": lambda b: C.customer_email_provider(b["dim_customers"]),
-        "payment_method_breakdown": lambda b: r.payments.filter(F.col("status") == "completed")
-        .groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("total_payments"),
-            F.sum("amount").cast("decimal(38,2)").alias("total_paid"),
-            *pivot_count_columns("payment_method", O.PAYMENT_METHODS)),
+        "payment_method_breakdown": lambda b: O.payment_method_breakdown(r.payments),
         "product_review_summary": lambda b: PR.product_review_summary(r.reviews, r.products),
     }
 

@@ -228,6 +228,16 @@ def cast_orders(orders: DataFrame) -> DataFrame:
     })
 
 
+def payment_method_breakdown(payments: DataFrame) -> DataFrame:
+    """Completed payments per customer: count, total and one count per payment method."""
+    from shopworks.operators.pivots import pivot_count_columns
+    done = payments.filter(F.col("status") == "completed")
+    return done.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_payments"),
+        F.sum("amount").cast("decimal(38,2)").alias("total_paid"),
+        *pivot_count_columns("payment_method", PAYMENT_METHODS))
+
+
 def payment_retry_recovery(payments: DataFrame) -> DataFrame:
     """How often a failed payment is followed by a completed one, per method of the first failure.
 
