@@ -15,19 +15,19 @@ def customers_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(df, spark, source_dir, "customers_enriched")
 
 
-def dim_customers_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def _dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     r = raw(spark, source_dir)
     return P.dim_customers(P.customers_enriched(r.shop_customers, segments(spark)), r.shop_orders)
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension, published."""
-    return publish(dim_customers_plan(spark, source_dir), spark, source_dir, "dim_customers")
+    return publish(_dim_customers(spark, source_dir), spark, source_dir, "dim_customers")
 
 
 def customer_email_provider(spark: SparkSession, source_dir: str) -> DataFrame:
     """Email provider label per customer, published."""
-    df = P.customer_email_provider(dim_customers_plan(spark, source_dir))
+    df = P.customer_email_provider(_dim_customers(spark, source_dir))
     return publish(df, spark, source_dir, "customer_email_provider")
 
 

@@ -36,24 +36,24 @@ def order_shipping_status(spark: SparkSession, source_dir: str) -> DataFrame:
                    "order_shipping_status")
 
 
-def enriched_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     r = raw(spark, source_dir)
     return P.orders_enriched(r.shop_orders, r.order_items, r.shipping, r.payments)
 
 
 def orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order hub, published for the marts."""
-    return publish(enriched_plan(spark, source_dir), spark, source_dir, "orders_enriched")
+    return publish(_enriched(spark, source_dir), spark, source_dir, "orders_enriched")
 
 
 def mart_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact table, published."""
-    return publish(P.mart_orders(enriched_plan(spark, source_dir)), spark, source_dir, "mart_orders")
+    return publish(P.mart_orders(_enriched(spark, source_dir)), spark, source_dir, "mart_orders")
 
 
 def problem_orders(spark: SparkSession, source_dir: str, n: int = 15) -> DataFrame:
     """First orders with a payment issue or a late delivery."""
-    return P.problem_orders(enriched_plan(spark, source_dir), n)
+    return P.problem_orders(_enriched(spark, source_dir), n)
 
 
 def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def _singular_checks(spark: SparkSession, source_dir: str,
     }
 
 
-def quality_report_plan(spark: SparkSession, source_dir: str,
+def _quality_report(spark: SparkSession, source_dir: str,
                         enriched: DataFrame | None = None) -> DataFrame:
     return Q.quality_report(Q.source_tests(_tables(spark, source_dir)),
                             _singular_checks(spark, source_dir, enriched))
@@ -71,7 +71,7 @@ def quality_report(spark: SparkSession, source_dir: str, enriched: DataFrame | N
     folder = None
     if enriched is None:
         enriched, folder = _staged_hub(spark, source_dir)
-    out = publish(quality_report_plan(spark, source_dir, enriched), spark, source_dir, "quality_report")
+    out = publish(_quality_report(spark, source_dir, enriched), spark, source_dir, "quality_report")
     if folder:
         remove_path(spark, folder)
     return out

@@ -88,44 +88,44 @@ def air_quality_daily(spark: SparkSession, source_dir: str) -> DataFrame:
                    "air_quality_daily")
 
 
-def city_day_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def _city_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.city_weather_day(P.weather_daily_staging(_daily_rows(spark, source_dir)),
                               P.air_quality_daily(_hourly_rows(spark, source_dir)))
 
 
 def city_weather_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """City-day weather fact with air quality, published."""
-    return publish(city_day_plan(spark, source_dir), spark, source_dir, "city_weather_day")
+    return publish(_city_day(spark, source_dir), spark, source_dir, "city_weather_day")
 
 
 def weather_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rainy, hot, windy and polluted flags per city-day."""
-    return P.weather_flags(city_day_plan(spark, source_dir))
+    return P.weather_flags(_city_day(spark, source_dir))
 
 
 def city_weather_summary(spark: SparkSession, source_dir: str, by_month: bool = False) -> DataFrame:
     """Per-city temperature and flagged-day counts."""
-    return P.city_weather_summary(city_day_plan(spark, source_dir), by_month)
+    return P.city_weather_summary(_city_day(spark, source_dir), by_month)
 
 
 def city_comfort_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cities ranked by share of comfortable days."""
-    return P.city_comfort_index(city_day_plan(spark, source_dir))
+    return P.city_comfort_index(_city_day(spark, source_dir))
 
 
 def weather_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-city risk-day counts and share."""
-    return P.weather_risk(city_day_plan(spark, source_dir))
+    return P.weather_risk(_city_day(spark, source_dir))
 
 
 def longest_risk_streak(spark: SparkSession, source_dir: str) -> DataFrame:
     """Longest run of risky days per city."""
-    return P.longest_risk_streak(city_day_plan(spark, source_dir))
+    return P.longest_risk_streak(_city_day(spark, source_dir))
 
 
 def extreme_city_days(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """City-days with the most risk conditions."""
-    return P.extreme_city_days(city_day_plan(spark, source_dir), n)
+    return P.extreme_city_days(_city_day(spark, source_dir), n)
 
 
 def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:

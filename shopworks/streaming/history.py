@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.plans.history import customer_snapshot
 from shopworks.sources.schemas import RAW_SCHEMAS
+from shopworks.session import ensure_utc
 from shopworks.streaming.common import committed_versions, run_to_completion
 
 EXTRACT_SCHEMA = RAW_SCHEMAS["customer_extracts"]
@@ -20,6 +21,7 @@ EXTRACT_SCHEMA = RAW_SCHEMAS["customer_extracts"]
 def stream_customer_history(spark: SparkSession, inbox: str, history: str, checkpoint: str,
                             max_files_per_trigger: int | None = 1) -> None:
     """Apply arriving extract files (in arrival order) to the history under ``history``."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(EXTRACT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopworks.functions.columns import to_day, to_ts
 from shopworks.plans.traffic import DAILY_COLUMNS, daily_sessions
 from shopworks.sources.schemas import RAW_SCHEMAS
+from shopworks.session import ensure_utc
 from shopworks.streaming.common import committed_versions, run_to_completion
 
 SESSION_SCHEMA = RAW_SCHEMAS["website_sessions"]
@@ -49,6 +50,7 @@ def land_sessions(spark: SparkSession, inbox: str, table: str, checkpoint: str,
     Runs until the files present now are processed (``availableNow``);
     progress is kept in ``checkpoint``.
     """
+    ensure_utc(spark)
     arrivals = session_stream(spark, inbox, max_files_per_trigger).select(
         F.col("_metadata.file_path").alias("_file"))
 
@@ -98,6 +100,7 @@ def stream_daily_sessions(spark: SparkSession, inbox: str, target: str, store: s
     ``v=<batch id>`` (the previous version with the touched days replaced);
     readers take the latest complete version.
     """
+    ensure_utc(spark)
     delay = _parse_lateness(lateness)
     progress = f"{store}/_progress"
     s = session_stream(spark, inbox, max_files_per_trigger)
