@@ -56,3 +56,25 @@ def test_range_buckets_split_a_tied_key(spark):
     sizes = [r[1] for r in df.groupBy(b.alias("b")).count().collect()]
     assert len(sizes) >= 5
     assert max(sizes) < 1000
+
+
+def test_hot_customer_is_spread_over_tasks(spark):
+    # a third of the orders belong to one customer, over many days
+    rows = [(i, 7 if i % 3 == 0 else i, f"2024-{1 + i % 12:02d}-{1 + i % 28:02d} 10:00:00") for i in range(6000)]
+    df = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, order_date string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = sequence_within(df, ["customer_id"], F.substring("order_date", 1, 10), ["order_date", "order_id"],
+                              number="n")
+        # the partition id is taken after the window (whose output is used, so it
+        # is not pruned) and before the filter
+        def tasks(frame):
+            return len(frame.withColumn("p", F.spark_partition_id()).filter("customer_id = 7")
+                       .groupBy("p").agg(F.max("n")).collect())
+        parts = tasks(out)
+        plain = tasks(df.withColumn("n", F.row_number().over(
+            Window.partitionBy("customer_id").orderBy("order_date", "order_id"))))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plain == 1
+    assert parts >= 4
