@@ -19,6 +19,8 @@ from shopworks.plans import traffic as T
 from shopworks.sources.seeds import segments
 
 
+# Every customer, email, order and amount below is made up for the tests.
+
 def by_key(df, key):
     return {r[key]: r.asDict() for r in df.collect()}
 

@@ -13,6 +13,8 @@ from shopworks.plans.history import customer_history_as_of, customer_snapshot, c
 COLS = ["customer_id", "first_name", "country", "customer_segment", "valid_from", "valid_to"]
 
 
+# The customers and extracts below are made up for the tests.
+
 def extract(spark, date, rows):
     return make(spark, "customer_extracts", [
         {"extract_date": date, "updated_at": dt.datetime(2024, 1, 1), **r} for r in rows])

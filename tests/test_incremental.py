@@ -14,6 +14,8 @@ from shopworks.plans import orders as O
 from shopworks.plans.traffic import daily_sessions
 
 
+# Sessions and keys built below are made up for the tests.
+
 def rows(df):
     return canonical_rows(df.collect())
 

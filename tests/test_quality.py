@@ -15,6 +15,8 @@ from shopworks.sources.raw import read_raw
 from shopworks.sources.schemas import RAW_SCHEMAS
 
 
+# Faults below (repeated keys, unknown statuses, orphans) are planted on purpose for the tests.
+
 def test_generic_checks_fire(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "zz")], "id bigint, v string")
     assert check_unique(df, ["id"]).collect()[0].n_records == 2
