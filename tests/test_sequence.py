@@ -11,6 +11,8 @@ from helpers import canonical_rows
 from shopworks.operators.sequence import global_rank, range_buckets, sequence_within
 
 
+# Orders below are random rows made up for the tests.
+
 def _orders(spark, n=3000, seed=3):
     rng = random.Random(seed)
     rows = []

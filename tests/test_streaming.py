@@ -14,6 +14,8 @@ from shopworks.streaming import history as SH
 from shopworks.streaming import sessions as SS
 
 
+# Session rows built in these tests are made up; the others are cut from the test tables.
+
 def _write(df, path):
     df.coalesce(1).write.mode("overwrite").parquet(path)
 

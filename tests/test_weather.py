@@ -9,6 +9,8 @@ from helpers import make
 from shopworks.plans import weather as W
 
 
+# The location, payloads and measures below are made up for the tests.
+
 def _responses(spark):
     geo = {"results": [{"id": 7, "name": "Testville", "country": "Nowhere", "country_code": "NW", "admin1": None,
                         "latitude": 1.5, "longitude": 2.5, "timezone": "UTC", "elevation": 10.0, "population": 5}]}
