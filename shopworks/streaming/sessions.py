@@ -124,15 +124,15 @@ def stream_daily_sessions(spark: SparkSession, inbox: str, target: str, store: s
         (kept.drop("session_ts").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("session_day", "batch_id")
          .parquet(store))
-        stats = batch.agg(F.max("session_ts").alias("m"), F.collect_set("session_day").alias("days")).first()
+        newest_in_batch = batch.agg(F.max("session_ts")).first()[0]
+        # only days that received accepted rows change (each was just written)
+        days = [r[0] for r in kept.select("session_day").distinct().collect()]
         batch.unpersist()
-        newest = max([t for t in (seen, stats["m"]) if t is not None], default=None)
+        newest = max([t for t in (seen, newest_in_batch) if t is not None], default=None)
         (spark.createDataFrame([(batch_id, newest)], "batch_id bigint, max_ts timestamp")
          .write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}"))
-        days = stats["days"]
         paths = [f"{store}/session_day={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}"
                  for d in days]
-        paths = [p for p in paths if path_exists(spark, p)]
         earlier = [v for v in committed_versions(spark, target) if v < batch_id]
         previous = spark.read.parquet(f"{target}/v={earlier[-1]}") if earlier else None
         if paths:
