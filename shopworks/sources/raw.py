@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopworks.sources.schemas import RAW_SCHEMAS
+from shopworks.sources.schemas import OPTIONAL_SCHEMAS, RAW_SCHEMAS
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -19,7 +19,7 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     The scan is columnar: later projections and filters reach the Parquet
     reader (column pruning, pushed filters).
     """
-    schema = RAW_SCHEMAS.get(name)
+    schema = RAW_SCHEMAS.get(name) or OPTIONAL_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

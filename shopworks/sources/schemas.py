@@ -72,3 +72,27 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("response_id", L), ("location_id", L), ("kind", S), ("extracted_at", TS),
         ("payload", S)),
 }
+
+
+# Tables that are staged when present but are not among the regular inputs.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "suppliers": _schema(
+        ("supplier_id", L), ("supplier_name", S), ("contact_email", S), ("contact_phone", S),
+        ("country", S), ("city", S), ("rating", F), ("lead_time_days", L), ("is_active", B),
+        ("contract_start_date", S)),
+    "inventory": _schema(
+        ("product_id", L), ("warehouse", S), ("current_stock", L), ("reorder_point", L),
+        ("max_stock", L), ("last_updated", S), ("supplier_id", L)),
+    "customer_addresses": _schema(
+        ("address_id", L), ("customer_id", L), ("address_type", S), ("street_address", S), ("city", S),
+        ("state", S), ("postal_code", S), ("country", S), ("is_default", B)),
+    "marketing_campaigns": _schema(
+        ("campaign_id", L), ("campaign_name", S), ("campaign_type", S), ("channel", S),
+        ("start_date", S), ("end_date", S), ("budget", MONEY), ("target_audience", S),
+        ("expected_impressions", L), ("actual_impressions", L), ("clicks", L), ("conversions", L),
+        ("status", S)),
+    "returns": _schema(
+        ("return_id", L), ("order_id", L), ("order_item_id", L), ("product_id", L), ("customer_id", L),
+        ("return_date", S), ("return_reason", S), ("return_quantity", L), ("refund_amount", MONEY),
+        ("return_status", S), ("processing_fee", MONEY)),
+}

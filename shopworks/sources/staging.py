@@ -40,16 +40,35 @@ STAGING_VIEWS: dict[str, tuple[str, list[str]]] = {
                                                   "is_bounce", "converted", "ip_address"]),
 }
 
+# staged when their source file is present
+OPTIONAL_STAGING_VIEWS: dict[str, str] = {
+    "stg_suppliers": "suppliers", "stg_inventory": "inventory",
+    "stg_customer_addresses": "customer_addresses", "stg_marketing_campaigns": "marketing_campaigns",
+    "stg_returns": "returns",
+}
+
 
 def staging_frame(raw: DataFrame, view: str) -> DataFrame:
     """The staging projection of an already-read raw table."""
     return raw.select(*STAGING_VIEWS[view][1])
 
 
-def register_staging_views(spark: SparkSession, source_dir: str) -> list[str]:
-    """Create or replace the nine staging views over the raw files of ``source_dir``."""
-    for view, (table, cols) in STAGING_VIEWS.items():
+def register_staging_views(spark: SparkSession, source_dir: str,
+                           include_optional: bool = False) -> list[str]:
+    """Create or replace the nine staging views over the raw files of ``source_dir``.
+
+    With ``include_optional``, suppliers, inventory, addresses, campaigns and
+    returns are staged too where their files exist.
+    """
+    views = dict(STAGING_VIEWS)
+    if include_optional:
+        from shopworks.sources.schemas import OPTIONAL_SCHEMAS
+        from shopworks.sources.sinks import path_exists
+        for view, table in OPTIONAL_STAGING_VIEWS.items():
+            if path_exists(spark, table_path(source_dir, table)):
+                views[view] = (table, OPTIONAL_SCHEMAS[table].fieldNames())
+    for view, (table, cols) in views.items():
         path = table_path(source_dir, table).replace("`", "``")
         spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS "
                   f"SELECT {', '.join(cols)} FROM parquet.`{path}`")
-    return list(STAGING_VIEWS)
+    return list(views)

@@ -61,3 +61,23 @@ def test_staging_views_see_appends(spark, sf_tiny, tmp_path):
         os.path.join(folder, "shop_orders.parquet"))
     assert spark.table("stg_orders").count() == before + 5
     assert spark.table("stg_website_sessions").columns[-1] == "ip_address"
+
+
+def test_optional_tables_are_staged_when_present(spark, tmp_path):
+    import datetime as dt
+    import os
+    from decimal import Decimal
+    from shopworks.sources.raw import read_raw
+    from shopworks.sources.schemas import OPTIONAL_SCHEMAS, RAW_SCHEMAS
+    from shopworks.sources.staging import register_staging_views
+    folder = str(tmp_path)
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    # one made-up return row for the test
+    row = (1, 2, 201, 3, 4, "2024-01-05", "damaged", 1, Decimal("9.99"), "approved", Decimal("0.00"))
+    spark.createDataFrame([row], OPTIONAL_SCHEMAS["returns"]).write.parquet(os.path.join(folder, "returns.parquet"))
+    views = register_staging_views(spark, folder, include_optional=True)
+    assert "stg_returns" in views and "stg_suppliers" not in views
+    assert spark.table("stg_returns").first().return_reason == "damaged"
+    assert read_raw(spark, folder, "returns").schema == OPTIONAL_SCHEMAS["returns"]
+    assert dt.date(2024, 1, 5).isoformat() == spark.table("stg_returns").first().return_date
