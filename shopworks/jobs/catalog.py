@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopworks.jobs.common import raw
 from shopworks.session import ensure_utc, warehouse_dir
 from shopworks.sources.raw import list_parquet_stems, read_raw
-from shopworks.sources.schemas import RAW_SCHEMAS
+from shopworks.sources.schemas import OPTIONAL_SCHEMAS, RAW_SCHEMAS
 from shopworks.sources.sinks import table_exists
 from shopworks.sources.staging import STAGING_VIEWS, register_staging_views
 
@@ -29,7 +29,7 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     raw Parquet files is an error and creates nothing.
     """
     ensure_utc(spark)
-    stems = [s for s in list_parquet_stems(source_dir) if s in RAW_SCHEMAS]
+    stems = [s for s in list_parquet_stems(source_dir) if s in RAW_SCHEMAS or s in OPTIONAL_SCHEMAS]
     if not stems:
         raise FileNotFoundError(f"no raw Parquet files in {source_dir}")
     db, loc = raw_database(spark, source_dir)
