@@ -37,6 +37,8 @@ def stage_in(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/training/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    # Spark deletes shuffle files once the driver has collected the plans that made them
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path), path
 
 

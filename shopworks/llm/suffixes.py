@@ -184,6 +184,12 @@ class SuffixIndex:
         found = reduce(DataFrame.union, self.found).distinct()
         return reduce(DataFrame.union, [array for array, _ in self.levels.values()]).join(found, "key", "left_semi")
 
+    def drop(self) -> None:
+        """Delete the arrays."""
+        for array, folder in self.levels.values():
+            remove_path(array.sparkSession, folder)
+        self.levels = {}
+
 
 def _passages_to_compare(docs: DataFrame, suffixes: DataFrame, min_bytes: int) -> DataFrame:
     """One row (passage hash, id, start) per passage of the given suffixes; id is null for mere partners."""
@@ -217,15 +223,13 @@ def _passages_to_compare(docs: DataFrame, suffixes: DataFrame, min_bytes: int) -
     return rows.mapInArrow(run, f"passage bigint, id {id_type}, start int")
 
 
-def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
-    """(id, start, end) of stretches made of passages that also start elsewhere.
+def repeated_spans(docs: DataFrame, matching: DataFrame, size: int) -> DataFrame:
+    """(id, start, end) of stretches made of passages of ``size`` bytes that also start elsewhere.
 
     Suffixes whose whole surroundings recur are repeated throughout. Of the
     rest, one per distinct surrounding is compared passage by passage, so
     copies never multiply.
     """
-    size = index.min_bytes
-    matching = stage(index.matching(), "suffix-matching")
     surroundings = stage(matching.groupBy("key", "context").agg(
         F.count("*").alias("places"), F.min(F.struct("id", "start", "passages")).alias("one")), "suffix-surroundings")
     whole = (matching.join(surroundings.filter("places > 1").select("key", "context"), ["key", "context"], "left_semi")
@@ -257,9 +261,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 4,
     index = SuffixIndex(min_bytes)
     for i in range(batches):
         index.add(texts.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == i))
-    spans = repeated_spans(texts, index)
+    matching = stage(index.matching(), "suffix-matching")
+    index.drop()
+    spans = repeated_spans(texts, matching, min_bytes)
     code = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
-    spans = spans.groupBy(F.col("id").alias("_id")).agg(F.collect_list(code).alias("spans"))
+    spans = stage(spans.groupBy(F.col("id").alias("_id")).agg(F.collect_list(code).alias("spans")), "repeated-spans")
     rows = (texts.join(spans, texts.id == spans["_id"], "left")
             .select("id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), "spans"))
     id_type = texts.schema["id"].dataType.simpleString()
