@@ -160,10 +160,10 @@ class SuffixIndex:
     def add(self, batch: DataFrame) -> None:
         """Index a batch (id, text) and record where it agrees with itself or an earlier batch."""
         new = self._sorted(suffix_array(batch, self.min_bytes))
-        keys = new[0].select("key")
-        matches = keys.groupBy("key").count().filter("count > 1").select("key")
+        keys = new[0].groupBy("key").count()
+        matches = keys.filter("count > 1").select("key")
         for level, _ in self.levels.values():
-            matches = matches.union(level.select("key").join(keys, "key", "left_semi"))
+            matches = matches.union(level.select("key").distinct().join(keys, "key", "left_semi"))
         self.found.append(stage(matches.distinct(), "suffix-matches"))
         merged, rank = [new], 0
         while rank in self.levels:
