@@ -78,7 +78,9 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     balls = [[1 << (s * width + b) for b in range(width)] for s in range(SEGMENTS)]
     flips = [0, *[flip for ball in balls for flip in ball]]
     signed = [f - (1 << 64) if f >> 63 else f for f in flips]
-    reached = distinct.select("fingerprint", F.explode(F.array(*[F.lit(f).cast("long") for f in signed])).alias("flip"))
+    # few bytes each, but 65 rows: deal them out before that
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reached = distinct.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*[F.lit(f).cast("long") for f in signed])).alias("flip"))
     reached = reached.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
     table = (reached.groupBy("value").agg(F.min("fingerprint").alias("match"), F.max("fingerprint").alias("last"),
                                           F.collect_set("fingerprint").alias("members"))
