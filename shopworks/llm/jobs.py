@@ -61,9 +61,9 @@ def _held_out(doc_id: str) -> Column:
 
 def toxicity_grammar(spark: SparkSession, source_dir: str) -> toxicity.Grammar:
     """The grammar learned from the labelled documents that are not held out."""
-    labels = _table(spark, source_dir, "labels").filter(~_held_out("doc_id")).select("doc_id", "toxic")
-    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
-    return toxicity.learn_grammar(documents.join(labels, "doc_id").withColumnRenamed("doc_id", "id"))
+    labels = _table(spark, source_dir, "labels").filter(~_held_out("doc_id"))
+    return toxicity.learn_grammar(_table(spark, source_dir, "documents").select(F.col("doc_id").alias("id"), "text"),
+                                  labels.select(F.col("doc_id").alias("id"), "toxic"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -172,18 +172,17 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, ...]:
     return tuple(float(v) for v in w)
 
 
-def learn_grammar(examples: DataFrame, max_examples: int = 20_000, max_terms: int = 5_000) -> Grammar:
-    """Grammar learned from (id, text, toxic), toxic being 0 or 1.
+def learn_grammar(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 5_000) -> Grammar:
+    """Grammar learned from texts (id, text) and their labels (id, toxic), toxic being 0 or 1.
 
-    At most ``max_examples`` texts are used, chosen by the hash of their id;
-    rows without a label are left out. Without both kinds of label the
-    built-in grammar is returned.
+    At most ``max_examples`` labels are used, chosen by the hash of their id;
+    rows without a label or an id are left out. Without both kinds of label
+    the built-in grammar is returned.
     """
-    bound_batches(examples.sparkSession)
-    chosen = (examples.filter("toxic is not null").select(F.xxhash64("id").alias("_order"), "id", "toxic")
-              .orderBy("_order", "id").limit(max_examples).select(F.col("id").alias("_id"), F.col("toxic").alias("_toxic")))
-    texts = stage(examples.join(chosen, (F.col("id") == F.col("_id")) & (F.col("toxic") == F.col("_toxic")))
-                  .select("text", "toxic"), "toxicity-examples")
+    bound_batches(docs.sparkSession)
+    chosen = (labels.filter("toxic is not null and id is not null").select("id", "toxic").distinct()
+              .orderBy(F.xxhash64("id"), "id", "toxic").limit(max_examples))
+    texts = stage(docs.join(F.broadcast(chosen), "id").select("text", "toxic"), "toxicity-examples")
     grammar = Grammar()
     grammar = Grammar(grammar.lexicon | learned_terms(texts, max_terms))
 
