@@ -69,7 +69,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame | None = None,
     ``weights`` has (source, weight); by default the weights 1, 2, 3 go round.
     Sources missing from it give nothing. A null source is a source like any
     other. Documents of size 0 follow their neighbours and add nothing. An
-    empty table gives an empty table. Other columns pass through unchanged.
+    empty table gives an empty table. Other columns pass through unchanged;
+    columns with the names of the results are replaced.
     """
     sized = stage(docs.select(F.col(source_column).alias("source"), random_key(id_column).alias("_key"),
                               size.alias("_size")), "mixing-sizes")
@@ -96,17 +97,18 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame | None = None,
                           "_before").alias("_cut")))
     steps = stage(plan.join(cuts, plan.source.eqNullSafe(cuts["_s"]), "left").select(
         F.col("source").alias("_mix_source"), F.col("source_size").alias("mix_source_size"),
-        F.col("target").alias("mix_target"), "epochs", "_cut"), "mixing-cuts")
-
-    rows = docs.withColumn("mix_size", size).withColumn("_mix_key", random_key(id_column))
-    at_cut = F.coalesce(F.col("_mix_key") == F.col("_cut.key"), F.lit(False))
-    before_cut = F.coalesce(_unsigned(F.col("_mix_key")) < _unsigned(F.col("_cut.key")), F.lit(False))
-    finished = at_cut & (F.col("_cut.part") >= F.col("mix_size"))
-    copies = F.coalesce(F.col("epochs"), F.lit(0)) + (before_cut | finished).cast("int")
-    part = F.when(at_cut & ~finished, F.col("_cut.part")).otherwise(F.lit(0)).cast("long")
+        F.col("target").alias("mix_target"), F.col("epochs").alias("_mix_epochs"), F.col("_cut").alias("_mix_cut")),
+        "mixing-cuts")
+
+    rows = docs.drop("mix_source_size", "mix_target", "mix_copies", "mix_part").withColumn("mix_size", size).withColumn("_mix_key", random_key(id_column))
+    at_cut = F.coalesce(F.col("_mix_key") == F.col("_mix_cut.key"), F.lit(False))
+    before_cut = F.coalesce(_unsigned(F.col("_mix_key")) < _unsigned(F.col("_mix_cut.key")), F.lit(False))
+    finished = at_cut & (F.col("_mix_cut.part") >= F.col("mix_size"))
+    copies = F.coalesce(F.col("_mix_epochs"), F.lit(0)) + (before_cut | finished).cast("int")
+    part = F.when(at_cut & ~finished, F.col("_mix_cut.part")).otherwise(F.lit(0)).cast("long")
     return (rows.join(_small(steps), rows[source_column].eqNullSafe(steps["_mix_source"]), "left")
             .withColumn("mix_copies", copies).withColumn("mix_part", part)
-            .select(*[rows[c] for c in docs.columns], "mix_size", "mix_source_size", "mix_target",
+            .select(*[c for c in rows.columns if c != "_mix_key"], "mix_source_size", "mix_target",
                     "mix_copies", "mix_part"))
 
 

@@ -17,9 +17,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from shopworks.llm.common import bound_batches, stage, stage_in
 from shopworks.sources.sinks import remove_path
@@ -181,7 +181,7 @@ class SuffixIndex:
 
     def matching(self) -> DataFrame:
         """All indexed suffixes that agree with another one."""
-        found = reduce(DataFrame.union, self.found).distinct()
+        found = reduce(DataFrame.union, self.found)
         return reduce(DataFrame.union, [array for array, _ in self.levels.values()]).join(found, "key", "left_semi")
 
     def drop(self) -> None:
@@ -243,7 +243,8 @@ def repeated_spans(docs: DataFrame, matching: DataFrame, size: int) -> DataFrame
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 4,
-                   id_column: str = "doc_id", text_column: str = "text", as_text: bool = False) -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", as_text: bool = False,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every byte covered by a string of ``min_bytes`` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes; strings never cross documents, may overlap, and are
@@ -254,8 +255,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 4,
     ``batches`` batches dealt by id. Null texts are empty; texts shorter than
     ``min_bytes`` stay whole. A repeated row repeats its text, so both lose it;
     rows of one id must have one text. A text without an id counts as a place
-    where others recur but stays whole itself. Other columns are not read. An
-    empty table gives an empty table.
+    where others recur but stays whole itself. The columns named in ``carry``
+    follow the id; others are not read. An empty table gives an empty table.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     index = SuffixIndex(min_bytes)
@@ -266,21 +267,26 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 4,
     spans = repeated_spans(texts, matching, min_bytes)
     code = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
     spans = stage(spans.groupBy(F.col("id").alias("_id")).agg(F.collect_list(code).alias("spans")), "repeated-spans")
-    rows = (texts.join(spans, texts.id == spans["_id"], "left")
-            .select("id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), "spans"))
-    id_type = texts.schema["id"].dataType.simpleString()
+    carried = [f"_carried{i}" for i in range(len(carry))]
+    rows = docs.select(F.col(id_column).alias("id"), *[F.col(c).alias(n) for c, n in zip(carry, carried, strict=True)],
+                       F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
+    rows = rows.join(spans, rows.id == spans["_id"], "left").drop("_id")
+    passed = [StructField(c, rows.schema[n].dataType) for c, n in zip((id_column, *carry), ("id", *carried), strict=True)]
+    results = [StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
+    schema = StructType([*passed, *results, StructField("kept", StringType() if as_text else BinaryType())])
 
     def run(batches):
         for batch in batches:
             cut = [_cut(t.as_py(), np.array(s.values, np.int64) if s.is_valid else np.zeros(0, np.int64))
                    for t, s in zip(batch.column("text"), batch.column("spans"), strict=True)]
             n_bytes, removed, runs, kept = zip(*cut, strict=True) if cut else ((),) * 4
+            if as_text:
+                kept = [k.decode("utf-8", "ignore") for k in kept]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(runs, pa.int64()), pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text
-                 else pa.array(kept, pa.binary())], [id_column, "n_bytes", "n_removed", "n_spans", "kept"])
+                [*(batch.column(c) for c in ("id", *carried)), *(pa.array(c, pa.int64()) for c in (n_bytes, removed, runs)),
+                 pa.array(kept, pa.string() if as_text else pa.binary())], schema.names)
 
-    return rows.mapInArrow(run, f"`{id_column}` {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept {'string' if as_text else 'binary'}")
+    return rows.mapInArrow(run, schema)
 
 
 def _cut(text: bytes, spans: np.ndarray) -> tuple[int, int, int, bytes]:

@@ -204,9 +204,11 @@ def score_toxicity(docs: DataFrame, grammar: Grammar, text_column: str = "text")
 
     Null and empty texts match no clause and get the score of a harmless text.
     Whole texts are read, however long. All other columns pass through
-    unchanged, repeated rows included; an empty table gives an empty table.
+    unchanged, repeated rows included, except that an earlier ``toxicity`` is
+    replaced. An empty table gives an empty table.
     """
     bound_batches(docs.sparkSession)
+    docs = docs.drop("toxicity")
     schema = docs.select("*", F.lit(0.0).alias("toxicity")).schema
 
     def run(batches):
