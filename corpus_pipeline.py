@@ -31,9 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that also stand elsewhere; null texts become empty."""
-    cut = suffixes.remove_repeats(docs, as_text=True).select(F.col("doc_id").alias("_id"), F.col("kept").alias("text"))
-    return (docs.drop("text").join(cut, docs.doc_id.eqNullSafe(cut["_id"]))
-            .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
+    cut = suffixes.remove_repeats(docs, as_text=True, carry=("lang", "source"))
+    return cut.withColumnRenamed("kept", "text").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
