@@ -93,8 +93,13 @@ def title_case(text: ColumnLike) -> Column:
     characters as word breaks.
     """
     words = F.split(col(text), " ", -1)
-    cased = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)),
-                                                  F.lower(F.substring(w, 2, 1 << 30))))
+
+    def cased_word(w: Column) -> Column:
+        # one letter can have two capitals (ß: SS), of which only the first stays
+        first = F.upper(F.substring(w, 1, 1))
+        return F.concat(F.substring(first, 1, 1), F.lower(F.concat(F.substring(first, 2, 9),
+                                                                   F.substring(w, 2, 1 << 30))))
+    cased = F.transform(words, cased_word)
     return F.when(col(text).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, " "))
 
 

@@ -29,7 +29,7 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     raw Parquet files is an error and creates nothing.
     """
     ensure_utc(spark)
-    stems = [s for s in list_parquet_stems(source_dir) if s in RAW_SCHEMAS or s in OPTIONAL_SCHEMAS]
+    stems = [s for s in list_parquet_stems(spark, source_dir) if s in RAW_SCHEMAS or s in OPTIONAL_SCHEMAS]
     if not stems:
         raise FileNotFoundError(f"no raw Parquet files in {source_dir}")
     db, loc = raw_database(spark, source_dir)
@@ -39,9 +39,9 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         created = False
         if not spark.catalog.tableExists(name):
             # the data folder outlives a session's catalog: an earlier load is
-            # registered again as it is, never rewritten
+            # registered again as it is; only a load that never finished is redone
             if not table_exists(spark, path):
-                read_raw(spark, source_dir, stem).write.mode("ignore").parquet(path)
+                read_raw(spark, source_dir, stem).write.mode("overwrite").parquet(path)
                 created = True
             spark.catalog.createTable(name, path=path, source="parquet")
         rows.append((stem, created, spark.table(name).count()))

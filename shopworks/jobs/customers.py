@@ -102,3 +102,10 @@ def customers_by_email_pattern(spark: SparkSession, source_dir: str, pattern: st
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cohort retention of ordering customers."""
     return P.cohort_retention(raw(spark, source_dir).shop_orders)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed revenue and cohort month per customer, published."""
+    r = raw(spark, source_dir)
+    return publish(P.customer_lifetime_value(r.shop_customers, r.shop_orders), spark, source_dir,
+                   "customer_lifetime_value")

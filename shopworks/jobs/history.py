@@ -15,6 +15,8 @@ def apply_extracts(spark: SparkSession, history_path: str, extracts: DataFrame,
     history = read_table(spark, history_path)
     if strategy == "check":
         new = P.customer_snapshot(history, extracts)
+    elif strategy == "all columns":
+        new = P.customer_snapshot(history, extracts, P.CUSTOMER_DATA_COLUMNS)
     elif strategy == "timestamp":
         new = P.customer_snapshot_timestamp(history, extracts)
     else:
@@ -28,6 +30,13 @@ def customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_extracts(spark, table_path(spark, source_dir, "customer_snapshot"), extracts, "check")
 
 
+def customer_snapshot_all_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 customer history in the warehouse where a change of any column opens a new version."""
+    extracts = raw(spark, source_dir).customer_extracts
+    return apply_extracts(spark, table_path(spark, source_dir, "customer_snapshot_all_columns"),
+                          extracts, "all columns")
+
+
 def customer_snapshot_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 customer history keyed on the source update time, in the warehouse."""
     extracts = raw(spark, source_dir).customer_extracts

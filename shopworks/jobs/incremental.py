@@ -32,6 +32,15 @@ def orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders_incremental_into(spark, table_path(spark, source_dir, "orders_enriched"), source_dir)
 
 
+def orders_lookback_refresh_into(spark: SparkSession, target_path: str, source_dir: str, days: int = 7,
+                                 full_refresh: bool = False) -> DataFrame:
+    """Refresh the hub table at ``target_path`` from current orders, change feed included."""
+    r = raw(spark, source_dir)
+    new = P.orders_lookback_refresh(read_table(spark, target_path), P.orders_merge(r.shop_orders, r.order_updates),
+                                    r.order_items, r.shipping, r.payments, days, full_refresh)
+    return replace_table(new, target_path)
+
+
 def orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders with the change feed merged in, published as the merged orders table."""
     r = raw(spark, source_dir)

@@ -43,3 +43,24 @@ def category_monthly_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly rating statistics per product category."""
     r = raw(spark, source_dir)
     return P.category_monthly_ratings(r.reviews, P.dim_products(r.products, r.categories))
+
+
+def product_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate per product and category, published."""
+    r = raw(spark, source_dir)
+    return publish(P.product_return_rate(r.products, r.categories, r.order_items, r.returns), spark, source_dir,
+                   "product_return_rate")
+
+
+def inventory_reorder_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What to reorder per product and warehouse, published."""
+    r = raw(spark, source_dir)
+    return publish(P.inventory_reorder_plan(r.inventory, r.products, r.suppliers), spark, source_dir,
+                   "inventory_reorder_plan")
+
+
+def monthly_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly margin per product category, published."""
+    r = raw(spark, source_dir)
+    df = P.monthly_category_margin(r.shop_orders, r.order_items, r.products, r.categories, r.returns)
+    return publish(df, spark, source_dir, "monthly_category_margin")

@@ -61,8 +61,8 @@ def check_between(df: DataFrame, column: str, min_value=None, max_value=None) ->
 
 
 def check_regex(df: DataFrame, column: str, pattern: str) -> DataFrame:
-    """Rows whose non-NULL value does not match ``pattern`` (Java regular expression)."""
-    return df.filter(F.col(column).isNotNull() & ~F.col(column).rlike(pattern))
+    """Rows whose non-NULL value does not match ``pattern`` (Java regular expression) as a whole."""
+    return df.filter(F.col(column).isNotNull() & ~F.col(column).rlike(rf"^(?:{pattern})\z"))
 
 
 def parses_as(value: Column, kind: str) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopworks.functions.columns import surrogate_key
-from shopworks.operators.incremental import high_water_mark
 
 HISTORY_COLUMNS = ["valid_from", "valid_to", "scd_id", "scd_updated_at"]
 
@@ -76,15 +75,16 @@ def snapshot_check(history: DataFrame | None, extracts: DataFrame, key: str,
     A new key opens a version at the extract time. A change (NULL-safe) in
     any of ``check_cols`` against the key's open version closes it and opens
     a new one from the extract. Other changes do nothing; keys missing from
-    an extract stay open. Extracts at or before the history's latest
-    ``scd_updated_at`` were applied already and are skipped, so rerunning
-    is a no-op.
+    an extract stay open. A row is skipped only when its own key's open
+    version is as new, so rerunning an extract changes nothing and an extract
+    may arrive in any number of pieces.
     """
-    if history is not None:
-        mark = high_water_mark(history, "scd_updated_at")
-        if mark is not None:
-            extracts = extracts.filter(F.col(as_of) > F.lit(mark))
     seq = _sequence(history, extracts, key, data_cols, as_of)
+    if history is not None:
+        applied = F.max(F.when(F.col("_hist"), F.col("scd_updated_at"))).over(Window.partitionBy(key))
+        seq = (seq.withColumn("_applied", applied)
+               .filter(F.col("_hist") | F.col("_applied").isNull() | (F.col("_as_of") > F.col("_applied")))
+               .drop("_applied"))
     w = Window.partitionBy(key).orderBy(F.col("_hist").desc(), "_as_of")
     lagged = seq.withColumn("_has_prev", F.lag(F.lit(True)).over(w)).withColumns(
         {f"_p_{c}": F.lag(c).over(w) for c in check_cols})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopworks.functions.columns import (days_between, email_domain, email_provider, full_name,
-                                         mean, money_sum, round_half_up, title_case)
+                                         mean, money_sum, round_half_up, title_case, to_day, to_ts)
 from shopworks.operators.sequence import global_rank, sequence_within
 
 
@@ -129,7 +129,6 @@ def customer_rfm(orders: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     ``global_rank``, which cuts the sort key at sampled boundaries instead of
     sorting all customers in one task.
     """
-    from shopworks.functions.columns import to_ts
     done = orders.filter((F.col("status") == "completed") & F.col("customer_id").isNotNull()
                          & F.col("order_date").isNotNull())
     as_of_ts = F.lit(as_of).cast("date").cast("timestamp")
@@ -169,7 +168,6 @@ def customer_order_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def lapsed_customers(customers: DataFrame, orders: DataFrame, as_of: str = "2025-01-01",
                      days: int = 90) -> DataFrame:
     """Known customers whose latest order date is before ``as_of - days``."""
-    from shopworks.functions.columns import to_day
     as_of_d = F.lit(as_of).cast("date")
     last = orders.groupBy("customer_id").agg(F.max(to_day("order_date")).alias("last_order_date"))
     last = last.filter(F.col("last_order_date") < F.date_sub(as_of_d, days))
@@ -233,7 +231,6 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     to one row per customer and month, so the joins and groupings work on
     customer-month data.
     """
-    from shopworks.functions.columns import to_day
     month = F.trunc(to_day("order_date"), "month")
     active = (orders.filter(F.col("customer_id").isNotNull())
               .select("customer_id", month.alias("order_month"))
@@ -247,3 +244,14 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     out = per.join(sizes, "cohort_month")
     return out.select("cohort_month", "months_since_first", "customers", "cohort_size",
                       (F.col("customers") / F.col("cohort_size")).alias("retention_rate"))
+
+
+def customer_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Completed revenue to date and the month of the first order of every customer."""
+    done = F.col("status") == "completed"
+    per_customer = orders.groupBy("customer_id").agg(
+        F.date_format(F.min(to_day("order_date")), "yyyy-MM").alias("cohort_month"),
+        F.count_if(done).alias("_orders"), F.sum(F.when(done, F.col("total_amount"))).alias("_revenue"))
+    return customers.select("customer_id").join(per_customer, "customer_id", "left").select(
+        "customer_id", "cohort_month", F.coalesce("_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
+        F.coalesce("_revenue", F.lit(0)).cast("decimal(38,2)").alias("completed_revenue"))

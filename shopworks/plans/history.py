@@ -18,9 +18,10 @@ def with_extract_time(extracts: DataFrame) -> DataFrame:
     return extracts.withColumn("extract_at", F.to_timestamp(F.col("extract_date"), "yyyy-MM-dd"))
 
 
-def customer_snapshot(history: DataFrame | None, extracts: DataFrame) -> DataFrame:
-    """Segment-and-country history after applying the extracts in date order."""
-    out = snapshot_check(history, with_extract_time(extracts), "customer_id", CHECK_COLUMNS,
+def customer_snapshot(history: DataFrame | None, extracts: DataFrame,
+                      watched: list[str] = CHECK_COLUMNS) -> DataFrame:
+    """History of changes in the watched columns after applying the extracts in date order."""
+    out = snapshot_check(history, with_extract_time(extracts), "customer_id", watched,
                          CUSTOMER_DATA_COLUMNS, "extract_at")
     return out.select(*HISTORY_OUTPUT)
 

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopworks.functions.columns import to_day
+from shopworks.functions.columns import to_day, to_ts
 from shopworks.operators.dedupe import latest_per_key
 from shopworks.operators.incremental import (evolve_schema, high_water_mark, incremental_merge,
                                              is_empty)
@@ -19,18 +19,40 @@ def orders_incremental(target: DataFrame | None, orders: DataFrame, items: DataF
                        shipping: DataFrame, payments: DataFrame) -> DataFrame:
     """The hub after upserting orders newer than its latest ``order_date``.
 
-    With no or an empty target the whole hub is built. Only the new orders
-    are enriched; their order ids restrict the line, shipping and payment
-    inputs through the hub's joins.
+    With no or an empty target the whole hub is built.
     """
     if is_empty(target):
         return O.orders_enriched(orders, items, shipping, payments)
     mark = high_water_mark(target, "order_date")
     fresh = orders.filter(F.col("order_date") > F.lit(mark))
-    batch = O.orders_enriched(fresh, items, shipping, payments)
+    batch = _enriched_only(fresh, items, shipping, payments)
     return incremental_merge(target, batch, ["order_id"], check_unique=False)
 
 
+def _enriched_only(fresh: DataFrame, items: DataFrame, shipping: DataFrame, payments: DataFrame) -> DataFrame:
+    """Hub rows of the fresh orders; lines, shipments and payments of others drop out before they are summed up."""
+    ids = fresh.select("order_id")
+    mine = [df.join(ids, "order_id", "left_semi") for df in (items, shipping, payments)]
+    return O.orders_enriched(fresh, *mine)
+
+
+def orders_lookback_refresh(target: DataFrame | None, orders: DataFrame, items: DataFrame, shipping: DataFrame,
+                            payments: DataFrame, days: int = 7, full_refresh: bool = False) -> DataFrame:
+    """The hub after computing anew every order dated later than its latest ``order_date`` less ``days``.
+
+    Late and changed orders inside the look-back are taken in; all other rows
+    stay. ``full_refresh``, or no or an empty target, builds the whole hub.
+    """
+    if full_refresh or is_empty(target):
+        return O.orders_enriched(orders, items, shipping, payments)
+    latest = target.agg(F.max(to_ts("order_date"))).first()[0]
+    if latest is None:
+        return target
+    recent = orders.filter(to_ts("order_date") > F.lit(latest - datetime.timedelta(days=days)))
+    return incremental_merge(target, _enriched_only(recent, items, shipping, payments), ["order_id"],
+                             check_unique=False)
+
+
 def latest_order_versions(updates: DataFrame) -> DataFrame:
     """One row per order from the change feed: the greatest ``updated_at`` wins."""
     return latest_per_key(updates, ["order_id"], "updated_at").drop("updated_at")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopworks.functions.columns import mean, money_sum, ratio, round_half_up
+from shopworks.functions.columns import mean, money_sum, ratio, round_half_up, to_day
 from shopworks.operators.dedupe import distinct_rows
 
 
@@ -96,3 +96,73 @@ def category_monthly_ratings(reviews: DataFrame, dim: DataFrame) -> DataFrame:
     return agg.select("category_name", "review_month", "reviews",
                       (F.col("_s") / F.col("reviews")).alias("avg_rating"),
                       (F.col("_p") / F.col("reviews")).alias("positive_share"))
+
+
+#: Return requests that were granted.
+GRANTED = ("approved", "processed")
+
+
+def product_return_rate(products: DataFrame, categories: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
+    """Returned over sold units per product, and over all products of its category.
+
+    Sales and returns are summed per product before they meet, so a line with
+    several returns counts once as sold. Rates are NULL without sales.
+    """
+    sold = distinct_rows(items).groupBy("product_id").agg(F.sum("quantity").alias("_sold"))
+    back = (returns.filter(F.col("return_status").isin(*GRANTED)).groupBy("product_id")
+            .agg(F.sum("return_quantity").alias("_back")))
+    rows = (products.select("product_id", "product_name", "category_id")
+            .join(sold, "product_id", "left").join(back, "product_id", "left")
+            .withColumn("sold_units", F.coalesce("_sold", F.lit(0)).cast("bigint"))
+            .withColumn("returned_units", F.coalesce("_back", F.lit(0)).cast("bigint")))
+
+    def rate(part: str, whole: str):
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    by_category = rows.groupBy(F.col("category_id").alias("_category")).agg(
+        F.sum("sold_units").alias("_all_sold"), F.sum("returned_units").alias("_all_back"))
+    names = categories.select("category_id", "category_name")
+    return (rows.join(by_category, rows["category_id"].eqNullSafe(by_category["_category"]), "left")
+            .join(names, "category_id", "left")
+            .select("product_id", "product_name", "category_id", "category_name", "sold_units", "returned_units",
+                    rate("returned_units", "sold_units").alias("return_rate"),
+                    rate("_all_back", "_all_sold").alias("category_return_rate")))
+
+
+def inventory_reorder_plan(inventory: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Stock at or below its reorder point, with the quantity that fills it up and what that costs."""
+    low = distinct_rows(inventory).filter("current_stock <= reorder_point")
+    p = products.select("product_id", "product_name", F.col("status").alias("product_status"), "cost")
+    s = suppliers.select("supplier_id", "supplier_name", "lead_time_days")
+    missing = F.when(F.col("max_stock").isNotNull(), F.greatest(F.col("max_stock") - F.col("current_stock"), F.lit(0)))
+    return (low.join(p, "product_id", "left").join(s, "supplier_id", "left")
+            .withColumn("order_quantity", missing.cast("bigint"))
+            .select("product_id", "warehouse", "product_name", "product_status", "current_stock", "reorder_point",
+                    "order_quantity", (F.col("order_quantity") * F.col("cost")).cast("decimal(38,2)").alias("order_cost"),
+                    "supplier_id", "supplier_name", "lead_time_days"))
+
+
+def monthly_category_margin(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame,
+                            returns: DataFrame) -> DataFrame:
+    """Revenue, refunds, cost of goods and margin of completed orders per month and category.
+
+    Refunds are summed per line first and count in the month of the order.
+    """
+    done = orders.filter("status = 'completed'").select(
+        "order_id", F.date_format(to_day("order_date"), "yyyy-MM").alias("order_month"))
+    refunds = (returns.filter(F.col("return_status").isin(*GRANTED)).groupBy("order_item_id")
+               .agg(F.sum("refund_amount").alias("_refund")))
+    lines = (distinct_rows(items).join(done, "order_id").join(refunds, "order_item_id", "left")
+             .groupBy("order_month", "product_id").agg(
+                 F.sum("total_price").alias("_revenue"), F.sum("_refund").alias("_refund"), F.sum("quantity").alias("_units")))
+    p = products.select("product_id", "category_id", "cost")
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)")
+    sums = lines.join(p, "product_id", "left").groupBy("order_month", "category_id").agg(
+        total("_revenue").alias("net_revenue"), total("_refund").alias("refunds"),
+        total(F.col("_units") * F.col("cost")).alias("cost_of_goods"),
+        total(F.when(F.col("cost").isNull(), F.col("_revenue"))).alias("uncosted_revenue"))
+    margin = (F.col("net_revenue") - F.col("refunds") - F.col("cost_of_goods")).cast("decimal(38,2)")
+    return (sums.join(categories.select("category_id", "category_name"), "category_id", "left")
+            .select("order_month", "category_id", "category_name", "net_revenue", "refunds", "cost_of_goods",
+                    "uncosted_revenue", margin.alias("margin")))

@@ -64,10 +64,14 @@ def dim_location(locations: DataFrame) -> DataFrame:
 
 def _parse_series(responses: DataFrame, kinds: list[str], block: str, variables: list[str],
                   time_name: str, dim: DataFrame) -> tuple[DataFrame, DataFrame]:
+    # exploding an array of one keeps later filters above the parser, which so runs once per response
     parsed = responses.filter(F.col("kind").isin(*kinds)).select(
-        "response_id", "location_id", "kind", "extracted_at",
-        F.from_json("payload", _series_schema(block, variables)).alias("p"))
-    series = parsed.filter(F.col(f"p.{block}").isNotNull() & F.col(f"p.{block}.time").isNotNull())
+        "response_id", "location_id", "kind", "extracted_at", "payload",
+        F.explode(F.array(F.from_json("payload", _series_schema(block, variables)))).alias("p"))
+    # a whole answer without data, such as an error message, is no damage
+    broken = parsed.filter(F.col(f"p.{block}.time").isNull() & F.get_json_object("payload", "$").isNull()).select(
+        "response_id", "kind", F.lit("unreadable JSON").alias("reason"))
+    series = parsed.filter(F.col(f"p.{block}.time").isNotNull())
     n = F.size(F.col(f"p.{block}.time"))
     short = F.lit(False)
     for v in variables:
@@ -77,8 +81,12 @@ def _parse_series(responses: DataFrame, kinds: list[str], block: str, variables:
                                          F.lit("value array shorter than time").alias("reason"))
     good = series.filter(~F.col("_short"))
     exploded = good.select(
-        "location_id", "kind", "extracted_at", "p",
+        "response_id", "location_id", "kind", "extracted_at", "p",
         F.posexplode(F.col(f"p.{block}.time")).alias("_i", time_name))
+    readable = F.try_to_timestamp(time_name).isNotNull()
+    undated = exploded.filter(~readable).select("response_id", "kind", F.lit("unreadable time").alias("reason"))
+    exploded = exploded.filter(readable)
+    bad = bad.union(broken).union(undated.distinct())
     names = dim.select("location_id", "city_name", "country_code")
     rows = exploded.join(names, "location_id", "left").select(
         F.col("kind").alias("source_name"), "extracted_at", "location_id", "city_name",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -85,16 +86,12 @@ def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
         root = shared_dir(spark) + "/warehouse"
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{tag}"
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared folder for one run's files."""
-    base = shared_dir(spark)
-    if base.startswith("/") or base.startswith("file:"):
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    """A new, unique folder below the shared folder for one run's files; writers create it."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

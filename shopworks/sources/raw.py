@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.sources.schemas import OPTIONAL_SCHEMAS, RAW_SCHEMAS
+from shopworks.sources.sinks import list_children
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -42,7 +41,7 @@ class Raw:
         return self._cache[name]
 
 
-def list_parquet_stems(source_dir: str) -> list[str]:
-    """File stems of the ``*.parquet`` entries of a local or mounted folder."""
-    return sorted(f[: -len(".parquet")] for f in os.listdir(source_dir)
-                  if f.endswith(".parquet"))
+def list_parquet_stems(spark: SparkSession, source_dir: str) -> list[str]:
+    """File stems of the ``*.parquet`` entries of a folder on any file system Spark reads."""
+    return sorted(name.removesuffix(".parquet") for name in list_children(spark, source_dir)
+                  if name.endswith(".parquet"))

@@ -1,10 +1,8 @@
 """Writing results: whole-table replacement, appends, CSV exports.
 
 Tables are Parquet folders. A job that reads a table and writes it back
-(incremental loads, change history) first writes the new content once to a
-fresh folder in the shared checkpoint folder, which cuts the lineage to the
-files about to be replaced; it then copies it over the table and removes
-that folder.
+(incremental loads, change history) writes the new content once, beside the
+old one, and readers turn to it when it is complete.
 """
 
 from __future__ import annotations
@@ -13,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.session import scratch_dir
 
+#: Endings of the two folders that take turns in holding a replaced table.
+SLOTS = ("__a", "__b")
+
+
+class IncompleteTableError(RuntimeError):
+    """A table's folder holds data whose write never finished."""
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
@@ -27,11 +32,42 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder with the latest complete content of the table at ``path``, None if there is no table.
+
+    That is ``path`` itself or one of the folders that ``replace_table`` writes
+    beside it. Data without a commit marker is an error: taken for a missing
+    table, it would be overwritten.
+    """
+    jvm = spark.sparkContext._jvm
+    path = path.rstrip("/")
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = {}
+    for folder in (path, *(path + suffix for suffix in SLOTS)):
+        marker = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
+        if fs.exists(marker):
+            written[folder] = fs.getFileStatus(marker).getModificationTime()
+    if written:
+        return max(written, key=written.get)
+    if any(not name.startswith(("_", ".")) for name in list_children(spark, path)):
+        raise IncompleteTableError(f"{path} holds data but no complete table: restore it or move it away")
+    return None
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The published table at ``path``, or None when there is none yet."""
-    if not table_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+    """The latest complete content of the table at ``path``, or None when there is none yet."""
+    folder = current_folder(spark, path)
+    return spark.read.parquet(folder) if folder else None
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
 def remove_path(spark: SparkSession, path: str) -> None:
@@ -76,18 +112,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a table whose new content may be computed from its old content."""
-    spark = df.sparkSession
-    staged, folder = materialize(df, "replace")
-    staged.write.mode("overwrite").parquet(path)
-    remove_path(spark, folder)
-    return spark.read.parquet(path)
+    """Replace a table whose new content may be computed from its old content.
+
+    The new content is written once, to the one of two folders beside the
+    table that is not current, and counts from the moment its commit marker
+    appears. A run that stops before that leaves the old content current.
+    """
+    first, second = (path.rstrip("/") + suffix for suffix in SLOTS)
+    folder = second if current_folder(df.sparkSession, path) == first else first
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
     """Append ``df`` to the table at ``path`` (created if absent)."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = current_folder(df.sparkSession, path) or path
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

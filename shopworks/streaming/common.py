@@ -5,20 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+from shopworks.sources.sinks import list_children, remove_path, table_exists
 
 
 def committed_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
     """Version numbers of the complete ``<prefix><n>`` folders under ``path``."""
-    from shopworks.sources.sinks import table_exists
     out = []
     for name in list_children(spark, path):
         if name.startswith(prefix) and name[len(prefix):].isdigit():
@@ -27,6 +18,12 @@ def committed_versions(spark: SparkSession, path: str, prefix: str = "v=") -> li
     return sorted(out)
 
 
+def drop_superseded(spark: SparkSession, path: str, written: list[int]) -> None:
+    """Remove all but the last two of the versions under ``path`` that this run has ``written``."""
+    while len(written) > 2:
+        remove_path(spark, f"{path}/v={written.pop(0)}")
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()

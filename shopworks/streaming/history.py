@@ -3,7 +3,8 @@
 Each micro-batch applies its extracts to the latest committed history
 version older than the batch and writes the result as version
 ``v=<batch id>``. A replayed batch therefore rebuilds its own version from
-the same predecessor, and readers always see a complete version.
+the same predecessor, and readers always see a complete version. Versions
+that later ones of the same run replace are removed.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopworks.plans.history import customer_snapshot
 from shopworks.sources.schemas import RAW_SCHEMAS
 from shopworks.session import ensure_utc
-from shopworks.streaming.common import committed_versions, run_to_completion
+from shopworks.streaming.common import committed_versions, drop_superseded, run_to_completion
 
 EXTRACT_SCHEMA = RAW_SCHEMAS["customer_extracts"]
 
@@ -27,11 +28,15 @@ def stream_customer_history(spark: SparkSession, inbox: str, history: str, check
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(inbox)
 
+    written: list[int] = []
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         earlier = [v for v in committed_versions(spark, history) if v < batch_id]
         current = spark.read.parquet(f"{history}/v={earlier[-1]}") if earlier else None
         # version k is built from version k-1 only, so it never reads what it writes
         customer_snapshot(current, batch).write.mode("overwrite").parquet(f"{history}/v={batch_id}")
+        written.append(batch_id)
+        drop_superseded(spark, history, written)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -15,7 +15,8 @@ from shopworks.functions.columns import to_day, to_ts
 from shopworks.plans.traffic import DAILY_COLUMNS, daily_sessions
 from shopworks.sources.schemas import RAW_SCHEMAS
 from shopworks.session import ensure_utc
-from shopworks.streaming.common import committed_versions, run_to_completion
+from shopworks.sources.sinks import path_exists
+from shopworks.streaming.common import committed_versions, drop_superseded, run_to_completion
 
 SESSION_SCHEMA = RAW_SCHEMAS["website_sessions"]
 
@@ -29,11 +30,11 @@ def session_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int |
 
 
 def _schema_matches(spark: SparkSession, path: str) -> bool:
-    """True when the file's own (footer) schema has exactly the declared columns and types."""
-    try:
-        found = spark.read.parquet(path).schema
-    except Exception:
-        return False
+    """True when the file's own (footer) schema has exactly the declared columns and types.
+
+    A file that cannot be read raises: the micro-batch fails and is tried again.
+    """
+    found = spark.read.parquet(path).schema
     want = {f.name: f.dataType.simpleString() for f in SESSION_SCHEMA.fields}
     have = {f.name: f.dataType.simpleString() for f in found.fields}
     return want == have
@@ -46,11 +47,14 @@ def land_sessions(spark: SparkSession, inbox: str, table: str, checkpoint: str,
     The stream tracks which files arrived (it reads only their paths). Each
     micro-batch checks every new file's own (footer) schema against the
     declared one and reads the matching files with the declared schema;
-    files that differ are not landed and their paths go to ``quarantine``.
+    files that differ are not landed and their paths go to ``quarantine``
+    (by default a folder beside the table). A file that cannot be read stops
+    the job, and the next run tries its micro-batch again.
     Runs until the files present now are processed (``availableNow``);
     progress is kept in ``checkpoint``.
     """
     ensure_utc(spark)
+    quarantine = quarantine or table.rstrip("/") + "_rejected"
     arrivals = session_stream(spark, inbox, max_files_per_trigger).select(
         F.col("_metadata.file_path").alias("_file"))
 
@@ -64,7 +68,7 @@ def land_sessions(spark: SparkSession, inbox: str, table: str, checkpoint: str,
         else:
             rows = spark.createDataFrame([], SESSION_SCHEMA)
         rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        if quarantine and bad:
+        if bad:
             spark.createDataFrame([(f, "schema mismatch") for f in bad], "file string, reason string") \
                 .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
@@ -108,8 +112,9 @@ def stream_daily_sessions(spark: SparkSession, inbox: str, target: str, store: s
          .withColumn("session_day", to_day("session_date"))
          .select("session_id", "session_date", "session_day", "session_ts", "converted", "source"))
 
+    written: list[int] = []
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        from shopworks.sources.sinks import path_exists
         seen = None
         if path_exists(spark, progress):
             seen = (spark.read.parquet(progress).filter(F.col("batch_id") < batch_id)
@@ -138,13 +143,18 @@ def stream_daily_sessions(spark: SparkSession, inbox: str, target: str, store: s
         if paths:
             rows = spark.read.option("basePath", store).parquet(*paths)
             fresh = daily_sessions(rows.select("session_id", "session_date", "converted", "source"))
-            report = fresh if previous is None else previous.join(
-                fresh.select("session_day"), "session_day", "left_anti").unionByName(fresh)
+            report = fresh
+            if previous is not None:
+                days = fresh.select(F.col("session_day").alias("_day"))
+                report = previous.join(days, previous["session_day"].eqNullSafe(days["_day"]),
+                                       "left_anti").unionByName(fresh)
         elif previous is not None:
             report = previous
         else:
             report = daily_sessions(spark.createDataFrame([], SESSION_SCHEMA))
         report.coalesce(1).write.mode("overwrite").parquet(f"{target}/v={batch_id}")
+        written.append(batch_id)
+        drop_superseded(spark, target, written)
 
     q = (s.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from shopworks.sources.schemas import RAW_SCHEMAS
+from shopworks.sources.schemas import OPTIONAL_SCHEMAS, RAW_SCHEMAS
 
 JOB_MODULES = ["orders", "revenue", "customers", "products", "traffic", "quality", "history",
                "incremental", "weather", "catalog"]
@@ -27,7 +27,7 @@ def find_job(name: str):
 def duckdb_rows(sql: str, source_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in RAW_SCHEMAS:
+    for table in (*RAW_SCHEMAS, *OPTIONAL_SCHEMAS):
         path = os.path.join(source_dir, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
