@@ -159,7 +159,7 @@ class SuffixIndex:
 
     def add(self, batch: DataFrame) -> None:
         """Index a batch (id, text) and record where it agrees with itself or an earlier batch."""
-        new = self._sorted(suffix_array(batch, self.min_bytes))  # one sorted run per task
+        new = self._sorted(suffix_array(batch, self.min_bytes))
         keys = new[0].groupBy("key").count()
         matches = keys.filter("count > 1").select("key")
         for level, _ in self.levels.values():
@@ -170,16 +170,14 @@ class SuffixIndex:
             merged.append(self.levels.pop(rank))
             rank += 1
         if rank:
-            # the second column spreads a passage that very many documents share
-            new = self._sorted(reduce(DataFrame.union, [array for array, _ in merged])
-                               .repartition("key", F.pmod(F.xxhash64("id"), F.lit(64))))
+            new = self._sorted(reduce(DataFrame.union, [array for array, _ in merged]))
             for array, folder in merged:
                 remove_path(array.sparkSession, folder)
         self.levels[rank] = new
 
     @staticmethod
     def _sorted(array: DataFrame) -> tuple[DataFrame, str]:
-        return stage_in(array.sortWithinPartitions("key"), "suffix-level")
+        return stage_in(array.repartition("key").sortWithinPartitions("key", "context"), "suffix-level")
 
     def matching(self) -> DataFrame:
         """All indexed suffixes that agree with another one."""
