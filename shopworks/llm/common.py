@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import sys
+import time
 import uuid
 
 from pyspark import cloudpickle
@@ -28,6 +30,19 @@ def bound_batches(spark: SparkSession, megabytes: int = 8) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
 
 
+def release_shuffles(spark: SparkSession, pause: float = 0.0) -> None:
+    """Let Spark delete the shuffle files of finished jobs.
+
+    It does so once the driver has collected the plans that made them, which
+    otherwise may not happen before much later stages need the disk. The files
+    go in the background; ``pause`` seconds, twice, leave it time for many.
+    """
+    for _ in range(2 if pause else 1):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(pause)
+
+
 def stage_in(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """``df`` written once to a new folder in the shared folder and read back; and that folder.
 
@@ -37,9 +52,9 @@ def stage_in(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/training/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    # Spark deletes shuffle files once the driver has collected the plans that made them
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path), path
+    staged = spark.read.schema(df.schema).parquet(path)
+    release_shuffles(spark)
+    return staged, path
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from shopworks.llm.common import bound_batches, stage, stage_in
+from shopworks.llm.common import bound_batches, release_shuffles, stage, stage_in
 from shopworks.sources.sinks import remove_path
 
 #: Multiplier of the rolling hash, its inverse modulo 2**64, and the seed of the byte values.
@@ -177,7 +177,7 @@ class SuffixIndex:
 
     @staticmethod
     def _sorted(array: DataFrame) -> tuple[DataFrame, str]:
-        return stage_in(array.repartition("key").sortWithinPartitions("key"), "suffix-level")
+        return stage_in(array.repartition("key").sortWithinPartitions("key", "context"), "suffix-level")
 
     def matching(self) -> DataFrame:
         """All indexed suffixes that agree with another one."""
@@ -223,23 +223,34 @@ def _passages_to_compare(docs: DataFrame, suffixes: DataFrame, min_bytes: int) -
     return rows.mapInArrow(run, f"passage bigint, id {id_type}, start int")
 
 
-def repeated_spans(docs: DataFrame, matching: DataFrame, size: int) -> DataFrame:
-    """(id, start, end) of stretches made of passages of ``size`` bytes that also start elsewhere.
+def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
+    """(id, spans) with the stretches made of passages that also start elsewhere, each as start << 32 | end.
+
+    Uses up the index.
 
     Suffixes whose whole surroundings recur are repeated throughout. Of the
     rest, one per distinct surrounding is compared passage by passage, so
     copies never multiply.
     """
-    surroundings = stage(matching.groupBy("key", "context").agg(
+    size = index.min_bytes
+    matching, matching_folder = stage_in(index.matching(), "suffix-matching")
+    index.drop()
+    surroundings, surroundings_folder = stage_in(matching.groupBy("key", "context").agg(
         F.count("*").alias("places"), F.min(F.struct("id", "start", "passages")).alias("one")), "suffix-surroundings")
     whole = (matching.join(surroundings.filter("places > 1").select("key", "context"), ["key", "context"], "left_semi")
              .select("id", "start", (F.col("start") + F.col("passages") + F.lit(size - 1)).alias("end")))
+    release_shuffles(docs.sparkSession, pause=1.0)
     differing = surroundings.groupBy("key").count().filter("count > 1").select("key")
     unclear = surroundings.join(differing, "key", "left_semi").select("one.*", (F.col("places") > 1).alias("partner"))
     passages = _passages_to_compare(docs, unclear, size)
     again = (passages.withColumn("n", F.count("*").over(Window.partitionBy("passage")))
              .filter("n > 1 and id is not null").select("id", "start", (F.col("start") + F.lit(size)).alias("end")))
-    return whole.union(again)
+    code = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
+    spans = stage(whole.union(again).groupBy("id").agg(F.collect_list(code).alias("spans")), "repeated-spans")
+    for folder in (matching_folder, surroundings_folder):
+        remove_path(docs.sparkSession, folder)
+    release_shuffles(docs.sparkSession, pause=1.0)
+    return spans
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 4,
@@ -262,11 +273,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 4,
     index = SuffixIndex(min_bytes)
     for i in range(batches):
         index.add(texts.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == i))
-    matching = stage(index.matching(), "suffix-matching")
-    index.drop()
-    spans = repeated_spans(texts, matching, min_bytes)
-    code = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
-    spans = stage(spans.groupBy(F.col("id").alias("_id")).agg(F.collect_list(code).alias("spans")), "repeated-spans")
+    spans = repeated_spans(texts, index).withColumnRenamed("id", "_id")
     carried = [f"_carried{i}" for i in range(len(carry))]
     rows = docs.select(F.col(id_column).alias("id"), *[F.col(c).alias(n) for c, n in zip(carry, carried, strict=True)],
                        F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
