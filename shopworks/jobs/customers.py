@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopworks.jobs.common import publish, raw
 from shopworks.plans import customers as P
 from shopworks.sources.seeds import segments
+from shopworks.sources.sinks import temporary_stages
 
 
 def customers_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,20 +39,23 @@ def email_provider_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order sequence and lifecycle stage per order, published."""
-    df = P.customer_order_sequence(raw(spark, source_dir).shop_orders)
-    return publish(df, spark, source_dir, "customer_order_sequence")
+    with temporary_stages(spark):
+        df = P.customer_order_sequence(raw(spark, source_dir).shop_orders)
+        return publish(df, spark, source_dir, "customer_order_sequence")
 
 
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-gap statistics of repeat customers, published."""
-    df = P.repeat_customers(P.customer_order_sequence(raw(spark, source_dir).shop_orders))
-    return publish(df, spark, source_dir, "repeat_customers")
+    with temporary_stages(spark):
+        df = P.repeat_customers(P.customer_order_sequence(raw(spark, source_dir).shop_orders))
+        return publish(df, spark, source_dir, "repeat_customers")
 
 
 def customer_rfm(spark: SparkSession, source_dir: str, as_of: str = "2025-01-01") -> DataFrame:
     """RFM quintile scores and segments, published."""
-    df = P.customer_rfm(raw(spark, source_dir).shop_orders, as_of)
-    return publish(df, spark, source_dir, "customer_rfm")
+    with temporary_stages(spark):
+        df = P.customer_rfm(raw(spark, source_dir).shop_orders, as_of)
+        return publish(df, spark, source_dir, "customer_rfm")
 
 
 def customer_running_total(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.jobs.common import publish, raw
 from shopworks.plans import products as P
+from shopworks.sources.sinks import temporary_stages
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,3 +65,24 @@ def monthly_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     r = raw(spark, source_dir)
     df = P.monthly_category_margin(r.shop_orders, r.order_items, r.products, r.categories, r.returns)
     return publish(df, spark, source_dir, "monthly_category_margin")
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often two products are bought in the same order."""
+    r = raw(spark, source_dir)
+    return P.products_bought_together(r.order_items, r.products)
+
+
+def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per category with all its subcategories, published."""
+    r = raw(spark, source_dir)
+    with temporary_stages(spark):
+        df = P.category_sales_rollup(r.categories, r.products, r.order_items)
+        return publish(df, spark, source_dir, "category_sales_rollup")
+
+
+def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, returns and ratings per supplier, published."""
+    r = raw(spark, source_dir)
+    df = P.supplier_scorecard(r.suppliers, r.products, r.order_items, r.returns, r.reviews)
+    return publish(df, spark, source_dir, "supplier_scorecard")

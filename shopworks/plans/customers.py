@@ -68,15 +68,10 @@ def email_provider_counts(customers: DataFrame) -> DataFrame:
             .orderBy(F.col("customer_count").desc(), F.col("email_provider").asc()))
 
 
-def _order_day_bucket() -> Column:
-    # the date part of the text: never decreases along order_date text order
-    return F.substring(F.col("order_date"), 1, 10)
-
-
 def customer_order_sequence(orders: DataFrame) -> DataFrame:
     """Each order's position in its customer's history and the lifecycle stage."""
     o = orders.select("order_id", "customer_id", "order_date", "status")
-    s = sequence_within(o, ["customer_id"], _order_day_bucket(), ["order_date", "order_id"],
+    s = sequence_within(o, ["customer_id"], ["order_date", "order_id"],
                         number="customer_order_number",
                         lag=("order_date", "previous_order_date"))
     n = F.col("customer_order_number")
@@ -107,7 +102,7 @@ def repeat_customers(sequence: DataFrame) -> DataFrame:
 def customer_running_total(orders: DataFrame) -> DataFrame:
     """Running spend (equal dates share one total) and order rank per customer."""
     o = orders.select("customer_id", "order_id", "order_date", "total_amount")
-    s = sequence_within(o, ["customer_id"], _order_day_bucket(), ["order_date", "order_id"],
+    s = sequence_within(o, ["customer_id"], ["order_date", "order_id"],
                         number="order_rank", running=("total_amount", "order_date", "running_total"))
     return s.select("customer_id", "order_id", "order_date", "total_amount",
                     F.col("running_total").cast("decimal(38,2)").alias("running_total"), "order_rank")
@@ -125,9 +120,8 @@ def customer_rfm(orders: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     """Recency, frequency and monetary quintile scores and a segment per customer.
 
     Quintiles bin each customer's exact rank (ties broken by customer id)
-    into five equal-width rank ranges. Ranks are computed with
-    ``global_rank``, which cuts the sort key at sampled boundaries instead of
-    sorting all customers in one task.
+    into five equal-width rank ranges. ``global_rank`` computes the ranks
+    without sorting all customers in one task.
     """
     done = orders.filter((F.col("status") == "completed") & F.col("customer_id").isNotNull()
                          & F.col("order_date").isNotNull())
@@ -137,15 +131,11 @@ def customer_rfm(orders: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("monetary"),
         F.max(to_ts("order_date")).alias("_last"))
     secs = F.unix_timestamp(as_of_ts) - F.unix_timestamp(F.col("_last"))
-    base = base.withColumn("recency_days", F.floor(secs / 86400).cast("bigint")).drop("_last")
-    from shopworks.sources.sinks import cut_lineage
-    # staged once: the three rankings each read it twice (sample, then rank)
-    base = cut_lineage(base, "rfm")
-    n = F.lit(base.count())
-    ranked = base
+    base = base.withColumn("recency_days", F.floor(secs / 86400).cast("bigint"))
+    ranked = base.drop("_last")
     for metric, out in (("recency_days", "_rr"), ("frequency", "_fr"), ("monetary", "_mr")):
-        rank = global_rank(base.select("customer_id", metric), [metric, "customer_id"], out)
-        ranked = ranked.join(rank.select("customer_id", out), "customer_id")
+        ranked = global_rank(ranked, [metric, "customer_id"], out)
+    n = F.lit(ranked.count())
     r = (6 - _quintile_bin(F.col("_rr"), n)).cast("int")
     f = _quintile_bin(F.col("_fr"), n)
     m = _quintile_bin(F.col("_mr"), n)

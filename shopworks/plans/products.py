@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopworks.functions.columns import mean, money_sum, ratio, round_half_up, to_day
 from shopworks.operators.dedupe import distinct_rows
+from shopworks.sources.sinks import cut_lineage
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -166,3 +167,91 @@ def monthly_category_margin(orders: DataFrame, items: DataFrame, products: DataF
     return (sums.join(categories.select("category_id", "category_name"), "category_id", "left")
             .select("order_month", "category_id", "category_name", "net_revenue", "refunds", "cost_of_goods",
                     "uncosted_revenue", margin.alias("margin")))
+
+
+def products_bought_together(items: DataFrame, products: DataFrame) -> DataFrame:
+    """How many orders hold both products of each pair, and their share of either product's orders.
+
+    Every pair that occurs is returned. Lines are reduced to one row per order
+    and known product before they are paired within their order.
+    """
+    named = products.select("product_id", "product_name")
+    baskets = (items.select("order_id", "product_id").distinct()
+               .join(named.select("product_id"), "product_id", "left_semi"))
+    first, second = (baskets.select("order_id", F.col("product_id").alias(f"product_id_{x}")) for x in "ab")
+    pairs = (first.join(second, "order_id").filter("product_id_a < product_id_b")
+             .groupBy("product_id_a", "product_id_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders")).join(named, "product_id")
+    for x in "ab":
+        side = sold.select(F.col("product_id").alias(f"product_id_{x}"), F.col("product_name").alias(f"product_name_{x}"),
+                           F.col("_orders").alias(f"_orders_{x}"))
+        pairs = pairs.join(side, f"product_id_{x}")
+    return pairs.select("product_id_a", "product_id_b", "product_name_a", "product_name_b", "orders_together",
+                        ratio("orders_together", "_orders_a").alias("share_of_a"),
+                        ratio("orders_together", "_orders_b").alias("share_of_b"))
+
+
+def category_cover(categories: DataFrame) -> DataFrame:
+    """(category_id, covered_id): every category with itself and each category below it, at any depth.
+
+    Each step joins the paths found so far with each other, which doubles
+    their length, so the number of steps grows with the logarithm of the
+    depth. Loops end like any other path once nothing new is found.
+    """
+    own = categories.select("category_id", F.col("category_id").alias("covered_id"))
+    below = categories.select(F.col("parent_category_id").alias("category_id"), F.col("category_id").alias("covered_id"))
+    cover = cut_lineage(own.union(below.join(own.select("category_id"), "category_id", "left_semi")).distinct(), "cover")
+    known, found = 0, cover.count()
+    while found > known:
+        onward = cover.select(F.col("category_id").alias("covered_id"), F.col("covered_id").alias("_next"))
+        cover = cut_lineage(cover.join(onward, "covered_id")
+                            .select("category_id", F.col("_next").alias("covered_id")).distinct(), "cover")
+        known, found = found, cover.count()
+    return cover
+
+
+def category_sales_rollup(categories: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
+    """Products, units and revenue per category, all categories below it included.
+
+    Sales are summed per product, then per category, before they are handed up.
+    """
+    sold = distinct_rows(items).groupBy("product_id").agg(F.sum("quantity").alias("_q"), F.sum("total_price").alias("_r"))
+    own = (products.select("product_id", "category_id").join(sold, "product_id", "left")
+           .groupBy(F.col("category_id").alias("covered_id"))
+           .agg(F.count(F.lit(1)).alias("_n"), F.sum("_q").alias("_q"), F.sum("_r").alias("_r")))
+    mine = F.when(F.col("category_id") == F.col("covered_id"), F.col("_r"))
+    sums = category_cover(categories).join(own, "covered_id").groupBy("category_id").agg(
+        F.sum("_n").alias("_n"), F.sum("_q").alias("_q"), F.sum("_r").alias("_r"), F.sum(mine).alias("_own"))
+
+    def filled(column: str, kind: str):
+        return F.coalesce(column, F.lit(0)).cast(kind)
+    return (categories.select("category_id", "category_name", "parent_category_id").join(sums, "category_id", "left")
+            .select("category_id", "category_name", "parent_category_id", filled("_n", "bigint").alias("product_count"),
+                    filled("_q", "bigint").alias("total_quantity_sold"), filled("_own", "decimal(38,2)").alias("own_revenue"),
+                    filled("_r", "decimal(38,2)").alias("total_revenue")))
+
+
+def supplier_scorecard(suppliers: DataFrame, products: DataFrame, items: DataFrame, returns: DataFrame,
+                       reviews: DataFrame) -> DataFrame:
+    """Sales, granted returns and mean rating of each supplier's products.
+
+    Lines, returns and reviews are each summed per product before they meet,
+    so none of them multiplies another.
+    """
+    sold = distinct_rows(items).groupBy("product_id").agg(F.sum("quantity").alias("_q"), F.sum("total_price").alias("_r"))
+    back = (returns.filter(F.col("return_status").isin(*GRANTED)).groupBy("product_id")
+            .agg(F.sum("return_quantity").alias("_back")))
+    rated = reviews.groupBy("product_id").agg(F.sum("rating").alias("_stars"), F.count("rating").alias("_ratings"))
+    sums = (products.select("product_id", "supplier_id").filter("supplier_id is not null")
+            .join(sold, "product_id", "left").join(back, "product_id", "left").join(rated, "product_id", "left")
+            .groupBy("supplier_id").agg(F.count(F.lit(1)).alias("_n"),
+                                        *[F.sum(c).alias(c) for c in ("_q", "_r", "_back", "_stars", "_ratings")]))
+
+    def whole(column: str):
+        return F.coalesce(column, F.lit(0)).cast("bigint")
+    return (suppliers.select("supplier_id", "supplier_name", "rating", "lead_time_days").join(sums, "supplier_id", "left")
+            .withColumns({"units_sold": whole("_q"), "units_returned": whole("_back")})
+            .select("supplier_id", "supplier_name", "rating", "lead_time_days", whole("_n").alias("product_count"),
+                    "units_sold", F.coalesce("_r", F.lit(0)).cast("decimal(38,2)").alias("revenue"), "units_returned",
+                    F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold")).alias("return_rate"),
+                    ratio("_stars", "_ratings").alias("avg_review_rating")))

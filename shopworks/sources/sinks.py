@@ -7,6 +7,10 @@ old one, and readers turn to it when it is complete.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.session import scratch_dir
@@ -14,6 +18,8 @@ from shopworks.session import scratch_dir
 #: Endings of the two folders that take turns in holding a replaced table.
 SLOTS = ("__a", "__b")
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 class IncompleteTableError(RuntimeError):
     """A table's folder holds data whose write never finished."""
@@ -92,8 +98,32 @@ def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back."""
-    return materialize(df, name)[0]
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    The copy stays until that folder is cleared, or until the end of a
+    ``temporary_stages`` block.
+    """
+    staged, folder = materialize(df, name)
+    folders = _temporary.get()
+    if folders is not None:
+        folders.append(folder)
+    return staged
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that ``cut_lineage`` makes inside the block when it ends.
+
+    For jobs that write their result before the block ends.
+    """
+    folders: list[str] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            remove_path(spark, folder)
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
