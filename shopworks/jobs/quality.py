@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shopworks.plans import quality as Q
 from shopworks.plans import revenue as R
 from shopworks.plans import traffic as T
 from shopworks.sources.seeds import segments
-from shopworks.sources.sinks import materialize, remove_path, write_table
+from shopworks.sources.sinks import cut_lineage, temporary_stages, write_table
 
 TESTED_TABLES = ["shop_customers", "shop_orders", "order_items", "payments", "shipping", "products",
                  "categories", "reviews", "website_sessions"]
@@ -60,21 +62,14 @@ def _quality_report(spark: SparkSession, source_dir: str,
                             _singular_checks(spark, source_dir, enriched))
 
 
-def _staged_hub(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
-    """The order hub written once to the shared folder, for the checks that read it twice."""
-    r = raw(spark, source_dir)
-    return materialize(O.orders_enriched(r.shop_orders, r.order_items, r.shipping, r.payments), "hub")
-
-
 def quality_report(spark: SparkSession, source_dir: str, enriched: DataFrame | None = None) -> DataFrame:
     """Every data test with pass / warn / fail, published as a table."""
-    folder = None
-    if enriched is None:
-        enriched, folder = _staged_hub(spark, source_dir)
-    out = publish(_quality_report(spark, source_dir, enriched), spark, source_dir, "quality_report")
-    if folder:
-        remove_path(spark, folder)
-    return out
+    with temporary_stages(spark):
+        if enriched is None:
+            # the order hub, written once for the checks that read it twice
+            r = raw(spark, source_dir)
+            enriched = cut_lineage(O.orders_enriched(r.shop_orders, r.order_items, r.shipping, r.payments), "hub")
+        return publish(_quality_report(spark, source_dir, enriched), spark, source_dir, "quality_report")
 
 
 def check_completed_orders_paid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,68 +142,96 @@ MART_BUILD_ORDER = [
 ]
 
 
+# marts that others read and that are more than a selection of columns: computed once
+STAGED_MARTS = {"order_items_summary", "payments_by_order", "orders_enriched", "order_shipping_status",
+                "dim_customers", "customer_order_sequence"}
+
+
 def _mart_builders(r, spark):
-    """Builder per mart, given the tables built so far (so published marts are reused)."""
+    """Per mart, the marts it is built from and the function that builds it from them."""
     return {
-        "order_items_summary": lambda b: O.order_items_summary(r.order_items),
-        "payments_by_order": lambda b: O.payments_by_order(r.payments),
-        "orders_with_items": lambda b: O.orders_with_items(r.shop_orders, b["order_items_summary"]),
-        "order_shipping_status": lambda b: O.order_shipping_status(r.shop_orders, r.shipping),
-        "orders_enriched": lambda b: O.orders_enriched(r.shop_orders, r.order_items, r.shipping,
-                                                       r.payments),
-        "customers_enriched": lambda b: C.customers_enriched(r.shop_customers, segments(spark)),
-        "dim_customers": lambda b: C.dim_customers(b["customers_enriched"], r.shop_orders),
-        "dim_products": lambda b: PR.dim_products(r.products, r.categories),
-        "customer_order_sequence": lambda b: C.customer_order_sequence(r.shop_orders),
-        "mart_orders": lambda b: O.mart_orders(b["orders_enriched"]),
-        "monthly_revenue": lambda b: R.monthly_revenue(b["orders_enriched"]),
-        "revenue_tiers": lambda b: R.revenue_tiers(b["orders_enriched"]),
-        "revenue_by_segment": lambda b: R.revenue_by_segment(b["mart_orders"], r.shop_customers),
-        "product_performance": lambda b: PR.product_performance(r.order_items, b["dim_products"]),
-        "shipping_performance": lambda b: O.shipping_performance(b["order_shipping_status"]),
-        "repeat_customers": lambda b: C.repeat_customers(b["customer_order_sequence"]),
-        "daily_sessions": lambda b: T.daily_sessions(r.website_sessions),
-        "channel_performance": lambda b: T.channel_performance(r.website_sessions),
-        "customer_rfm": lambda b: C.customer_rfm(b["orders_enriched"]),
-        "customer_email_provider": lambda b: C.customer_email_provider(b["dim_customers"]),
-        "payment_method_breakdown": lambda b: O.payment_method_breakdown(r.payments),
-        "product_review_summary": lambda b: PR.product_review_summary(r.reviews, r.products),
+        "order_items_summary": ([], lambda: O.order_items_summary(r.order_items)),
+        "payments_by_order": ([], lambda: O.payments_by_order(r.payments)),
+        "orders_with_items": (["order_items_summary"], lambda items: O.orders_with_items(r.shop_orders, items)),
+        "order_shipping_status": ([], lambda: O.order_shipping_status(r.shop_orders, r.shipping)),
+        "orders_enriched": (["orders_with_items", "payments_by_order"],
+                            lambda with_items, paid: O.order_hub(with_items, r.shipping, paid)),
+        "customers_enriched": ([], lambda: C.customers_enriched(r.shop_customers, segments(spark))),
+        "dim_customers": (["customers_enriched"], lambda customers: C.dim_customers(customers, r.shop_orders)),
+        "dim_products": ([], lambda: PR.dim_products(r.products, r.categories)),
+        "customer_order_sequence": ([], lambda: C.customer_order_sequence(r.shop_orders)),
+        "mart_orders": (["orders_enriched"], O.mart_orders),
+        "monthly_revenue": (["orders_enriched"], R.monthly_revenue),
+        "revenue_tiers": (["orders_enriched"], R.revenue_tiers),
+        "revenue_by_segment": (["mart_orders"], lambda orders: R.revenue_by_segment(orders, r.shop_customers)),
+        "product_performance": (["dim_products"], lambda products: PR.product_performance(r.order_items, products)),
+        "shipping_performance": (["order_shipping_status"], O.shipping_performance),
+        "repeat_customers": (["customer_order_sequence"], C.repeat_customers),
+        "daily_sessions": ([], lambda: T.daily_sessions(r.website_sessions)),
+        "channel_performance": ([], lambda: T.channel_performance(r.website_sessions)),
+        "customer_rfm": (["orders_enriched"], C.customer_rfm),
+        "customer_email_provider": (["dim_customers"], C.customer_email_provider),
+        "payment_method_breakdown": ([], lambda: O.payment_method_breakdown(r.payments)),
+        "product_review_summary": ([], lambda: PR.product_review_summary(r.reviews, r.products)),
     }
 
 
-# marts that later marts read: staged once when the gate holds the writes back
-SHARED_MARTS = {"order_items_summary", "order_shipping_status", "orders_enriched", "customers_enriched",
-                "dim_customers", "dim_products", "customer_order_sequence", "mart_orders"}
-
-
 def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every mart in dependency order behind the quality gate.
 
-    The order hub is computed once and shared by the checks and the marts.
-    The quality report is computed (and published) first. If no check has
-    status 'fail', each mart is written in order and later marts read the
-    written tables of earlier ones. Otherwise nothing is published; each
-    mart's row count is still reported, with the marts that others read
-    staged once in the shared folder (and removed afterwards). Rerunning
-    rewrites the same tables.
+    The order hub and what it is built from are computed once and shared by
+    the checks and the marts. The quality report is computed (and published)
+    first. If no check has status 'fail', each mart is written in order and
+    later marts read the written tables of earlier ones. Otherwise nothing is
+    published; each mart's row count is still reported, with the marts that
+    others read staged once in the shared folder (and removed afterwards).
+    Rerunning rewrites the same tables.
     """
-    r = raw(spark, source_dir)
-    hub, hub_folder = _staged_hub(spark, source_dir)
-    report = quality_report(spark, source_dir, hub)
-    passed = Q.gate_passed(report)
-    builders = _mart_builders(r, spark)
-    built: dict[str, DataFrame] = {"orders_enriched": hub}
-    staged = [hub_folder]
+    builders = _mart_builders(raw(spark, source_dir), spark)
+    built: dict[str, DataFrame] = {}
     rows = []
-    for name in MART_BUILD_ORDER:
-        df = hub if name == "orders_enriched" else builders[name](built)
-        if passed:
-            df = write_table(df, table_path(spark, source_dir, name))
-        elif name in SHARED_MARTS and name != "orders_enriched":
-            df, folder = materialize(df, name)
-            staged.append(folder)
-        built[name] = df
-        rows.append((name, df.count(), passed))
-    for folder in staged:
-        remove_path(spark, folder)
+
+    def build(name: str) -> DataFrame:
+        inputs, function = builders[name]
+        return function(*[built[i] for i in inputs])
+
+    with temporary_stages(spark):
+        for name in ("order_items_summary", "payments_by_order", "orders_with_items", "orders_enriched"):
+            built[name] = cut_lineage(build(name), name) if name in STAGED_MARTS else build(name)
+        passed = Q.gate_passed(quality_report(spark, source_dir, built["orders_enriched"]))
+        for name in MART_BUILD_ORDER:
+            df = built[name] if name in built else build(name)
+            if passed:
+                df = write_table(df, table_path(spark, source_dir, name))
+            elif name in STAGED_MARTS and name not in built:
+                df = cut_lineage(df, name)
+            built[name] = df
+            rows.append((name, df.count(), passed))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, written boolean")
+
+
+def built_table_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test every built table that has declared tests, and publish those that pass.
+
+    All tables are built aside and tested before any is published. One that
+    fails is not published, nor is any table built from it, so their earlier
+    versions stay. One row per test.
+    """
+    r = raw(spark, source_dir)
+    builders = _mart_builders(r, spark)
+    tested = [name for name in MART_BUILD_ORDER if name in Q.BUILT_KEYS | Q.BUILT_FILLED]
+    built: dict[str, DataFrame] = {}
+    with temporary_stages(spark):
+        for name in tested:
+            inputs, function = builders[name]
+            built[name] = cut_lineage(function(*[built[i] for i in inputs]), name)
+        # one row per test
+        results = reduce(DataFrame.unionByName, [
+            Q.built_table_tests(name, built[name], r.shop_customers) for name in tested]).collect()
+        held_back = {t.table_name for t in results if not t.passed}
+        for name in tested:
+            if held_back.intersection(builders[name][0]):
+                held_back.add(name)
+            if name not in held_back:
+                write_table(built[name], table_path(spark, source_dir, name))
+    return spark.createDataFrame(results, Q.TEST_SCHEMA + ", passed boolean")

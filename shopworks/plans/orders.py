@@ -123,10 +123,14 @@ def orders_enriched(orders: DataFrame, items: DataFrame, shipping: DataFrame,
     One row per order row. Payment columns are all NULL for an order without
     payments (``is_paid`` included).
     """
-    with_items = orders_with_items(orders, order_items_summary(items))
+    return order_hub(orders_with_items(orders, order_items_summary(items)), shipping, payments_by_order(payments))
+
+
+def order_hub(with_items: DataFrame, shipping: DataFrame, payments_summary: DataFrame) -> DataFrame:
+    """``orders_enriched`` from line and payment summaries that are already there."""
     ship = shipping.select("order_id", "carrier", "shipping_method", "shipping_status", "ship_date",
                            "estimated_delivery", "actual_delivery")
-    pay = payments_by_order(payments).select(
+    pay = payments_summary.select(
         "order_id", "total_paid_amount", "primary_payment_method", "has_payment_issue",
         "payment_status_summary", F.col("has_successful_payment").alias("is_paid"))
     hub = with_items.join(ship, "order_id", "left").join(pay, "order_id", "left")

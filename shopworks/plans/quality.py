@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopworks.operators.checks import Contract, check_contract, check_relationships
+from shopworks.operators.checks import Contract, check_contract, check_relationships, check_unique
 from shopworks.plans.orders import ORDER_STATUSES
+from shopworks.plans.products import REVIEW_TIERS
 
 FIRST_COLUMNS = {
     "shop_customers": "customer_id", "shop_orders": "order_id", "order_items": "order_item_id",
@@ -89,6 +90,72 @@ def source_tests(tables: dict[str, DataFrame]) -> DataFrame:
         "passed", F.col("failures") == 0)
 
 
+# tests of the built tables: columns that identify a row (unique and filled) ...
+BUILT_KEYS = {
+    "order_items_summary": ["order_id"], "payments_by_order": ["order_id"], "orders_with_items": ["order_id"],
+    "order_shipping_status": ["order_id"], "orders_enriched": ["order_id"], "customer_order_sequence": ["order_id"],
+    "revenue_tiers": ["order_id"], "mart_orders": ["order_id"], "customers_enriched": ["customer_id", "email"],
+    "dim_customers": ["customer_id", "email"], "customer_rfm": ["customer_id"], "repeat_customers": ["customer_id"],
+    "payment_method_breakdown": ["customer_id"], "product_review_summary": ["product_id"],
+    "daily_sessions": ["session_day"], "monthly_revenue": ["order_month"],
+}
+# ... other columns that must be filled ...
+BUILT_FILLED = {
+    "orders_with_items": ["customer_id"], "mart_orders": ["customer_id"],
+    "orders_enriched": ["customer_id", "status", "is_completed_order", "is_cancelled_order", "is_refunded_order"],
+    "customer_order_sequence": ["customer_id", "customer_order_number", "is_first_order"],
+    "shipping_performance": ["carrier", "on_time_rate"],
+    "product_review_summary": ["avg_rating", "review_tier"],
+    "customer_rfm": ["frequency", "recency_days", "rfm_score", "segment"],
+    "daily_sessions": ["sessions", "conversions", "conversion_rate", "unique_sources"],
+    "channel_performance": ["conversion_rate", "source", "device_type", "channel_quality"],
+    "revenue_tiers": ["revenue_tier", "revenue_tier_strict"],
+}
+# ... amounts above zero ...
+BUILT_POSITIVE = {
+    "revenue_tiers": ["total_amount"], "channel_performance": ["conversion_rate"],
+    "customer_rfm": ["monetary", "recency_days", "rfm_score"],
+}
+# ... accepted values ...
+PAYMENT_SUMMARIES = ["paid", "partially_paid", "unpaid", "unknown"]
+REVENUE_TIERS = ["low", "medium", "high"]
+BUILT_VALUES = {
+    "orders_enriched": {"status": ORDER_STATUSES, "payment_status_summary": PAYMENT_SUMMARIES},
+    "mart_orders": {"status": ORDER_STATUSES},
+    "payments_by_order": {"payment_status_summary": PAYMENT_SUMMARIES},
+    "order_shipping_status": {"shipping_performance_bucket": ["not_shipped", "early", "on_time", "late", "unknown"]},
+    "dim_customers": {"customer_segment": ACCEPTED_VALUES["shop_customers", "customer_segment"]},
+    "channel_performance": {"source": ACCEPTED_VALUES["website_sessions", "source"],
+                            "device_type": ACCEPTED_VALUES["website_sessions", "device_type"],
+                            "channel_quality": ["high_performing", "average", "low_performing"]},
+    "revenue_tiers": {"revenue_tier": REVENUE_TIERS, "revenue_tier_strict": REVENUE_TIERS},
+    "customer_rfm": {"segment": ["champion", "loyal", "at_risk", "lost"]},
+    "product_review_summary": {"review_tier": list(REVIEW_TIERS)},
+}
+# ... and tables whose customers must be known
+BUILT_WITH_CUSTOMERS = ["orders_enriched", "mart_orders"]
+
+
+def built_table_tests(name: str, table: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per declared test of the built table ``name``, like ``source_tests``.
+
+    The tests of single rows share one pass; each key takes one grouping.
+    """
+    rows = [("not_null", c, F.col(c).isNull()) for c in BUILT_KEYS.get(name, []) + BUILT_FILLED.get(name, [])]
+    rows += [("is_positive", c, F.col(c) <= 0) for c in BUILT_POSITIVE.get(name, [])]
+    rows += [("accepted_values", c, ~F.col(c).isin(*values)) for c, values in BUILT_VALUES.get(name, {}).items()]
+    counts = table.agg(*[F.count_if(broken).alias(f"_c{i}") for i, (_, _, broken) in enumerate(rows)])
+    stack = ", ".join(f"'{kind}_{name}_{c}', '{name}', '{c}', _c{i}" for i, (kind, c, _) in enumerate(rows))
+    out = counts.selectExpr(f"stack({len(rows)}, {stack}) as (test_name, table_name, column_name, failures)")
+    found = [("unique", c, check_unique(table.filter(F.col(c).isNotNull()), [c])) for c in BUILT_KEYS.get(name, [])]
+    if name in BUILT_WITH_CUSTOMERS:
+        found.append(("relationships", "customer_id",
+                      check_relationships(table.select("customer_id"), "customer_id", customers, "customer_id")))
+    for kind, c, broken in found:
+        out = out.unionByName(_row(f"{kind}_{name}_{c}", name, c, broken.agg(F.count(F.lit(1)).alias("failures"))))
+    return out.withColumn("passed", F.col("failures") == 0)
+
+
 def check_completed_orders_paid(mart: DataFrame) -> DataFrame:
     """Completed orders marked as not paid (orders without payments have NULL and pass)."""
     return (mart.filter(F.col("is_completed_order") & (F.col("is_paid") == F.lit(False)))

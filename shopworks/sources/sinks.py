@@ -94,7 +94,8 @@ def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
     spark = df.sparkSession
     folder = scratch_dir(spark, name)
     df.write.mode("overwrite").parquet(folder + "/data")
-    return spark.read.parquet(folder + "/data"), folder
+    # the schema is known, so no file is opened to find it
+    return spark.read.schema(df.schema).parquet(folder + "/data"), folder
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -138,7 +139,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    return (reader if partition_by else reader.schema(df.schema)).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

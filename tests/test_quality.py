@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from helpers import make
 from shopworks.jobs import quality as JQ
-from shopworks.operators.checks import check_accepted_values, check_regex, check_relationships, check_unique
+from shopworks.jobs.common import table_path
+from shopworks.operators.checks import (check_accepted_values, check_between, check_regex, check_relationships,
+                                        check_unique, source_freshness)
 from shopworks.plans import quality as Q
 from shopworks.sources.raw import read_raw
 from shopworks.sources.schemas import RAW_SCHEMAS
+from shopworks.sources.sinks import table_exists
 
 
 # Faults below (repeated keys, unknown statuses, orphans) are planted on purpose for the tests.
@@ -91,3 +94,57 @@ def test_source_tests_count_planted_faults(spark):
     assert got["relationships_order_items_order_id"] == 1
     assert got["relationships_order_items_product_id"] == 1
     assert got["unique_payments_payment_id"] == 0
+
+
+def test_failed_tables_are_not_published(spark, sf_small):
+    clean = _clean_folder(spark, sf_small)
+    first = {r.test_name: r for r in JQ.built_table_tests(spark, clean).collect()}
+    assert len(first) == 84
+    failed = {r.table_name for r in first.values() if not r.passed}
+    published = {name for name in Q.BUILT_KEYS | Q.BUILT_FILLED if table_exists(spark, table_path(spark, clean, name))}
+    assert {"order_items_summary", "payments_by_order", "daily_sessions"} <= published
+    assert not published & failed
+
+    # an order whose status nobody knows, made up for the test, breaks the hub and so all that is built from it
+    before = spark.read.parquet(table_path(spark, clean, "orders_enriched")).count()
+    orders = read_raw(spark, clean, "shop_orders")
+    odd = orders.limit(1).withColumns({"order_id": F.lit(-5).cast("long"), "status": F.lit("lost")})
+    path = os.path.join(clean, "shop_orders.parquet")
+    odd.coalesce(1).write.mode("append").parquet(path)
+    again = {r.test_name: r.failures for r in JQ.built_table_tests(spark, clean).collect()}
+    assert again["accepted_values_orders_enriched_status"] == 1
+    assert again["unique_orders_enriched_order_id"] == 0
+    assert spark.read.parquet(table_path(spark, clean, "orders_enriched")).count() == before
+    assert spark.read.parquet(table_path(spark, clean, "orders_with_items")).count() == before + 1
+    assert spark.read.parquet(table_path(spark, clean, "mart_orders")).count() == before
+
+
+def test_built_table_tests_count_each_fault(spark):
+    customers = make(spark, "shop_customers", [{"customer_id": 1}])
+    hub = spark.createDataFrame(
+        [(1, 1, "completed", True, "paid"), (1, 2, "Completed", None, "paid"), (None, None, None, False, "late")],
+        "order_id long, customer_id long, status string, is_completed_order boolean, payment_status_summary string"
+    ).withColumns({"is_cancelled_order": F.lit(False), "is_refunded_order": F.lit(False)})
+    got = {r.test_name: r.failures for r in Q.built_table_tests("orders_enriched", hub, customers).collect()}
+    assert {name.replace("_orders_enriched", ""): n for name, n in got.items() if n} == {
+        "unique_order_id": 1, "not_null_order_id": 1, "not_null_customer_id": 1, "not_null_status": 1,
+        "not_null_is_completed_order": 1, "accepted_values_status": 1, "accepted_values_payment_status_summary": 1,
+        "relationships_customer_id": 1}
+
+
+def test_single_checks_fire(spark):
+    one, two = spark.range(1), spark.range(2)
+    assert [tuple(r) for r in Q.check_row_count_match(one, two).collect()] == [(1, 2)]
+    assert Q.check_row_count_match(two, two).collect() == []
+    rates = spark.createDataFrame([("a", "x", 100.0), ("b", "x", 100.5), ("c", "x", -1.0), ("d", "x", None)],
+                                  "source string, device_type string, conversion_rate double")
+    assert {r.source for r in Q.check_conversion_rate(rates).collect()} == {"b", "c"}
+    reviews = spark.createDataFrame([(0,), (1,), (5,), (6,), (None,)], "rating long")
+    assert sorted(r.rating for r in check_between(reviews, "rating", 1, 5).collect()) == [0, 6]
+
+
+def test_freshness_levels(spark):
+    landed = spark.createDataFrame([("2024-05-01 00:00:00",)], "t string").select(F.to_timestamp("t").alias("received_at"))
+    for as_of, status in (("2024-05-01 12:00:00", "pass"), ("2024-05-01 13:00:00", "warn"), ("2024-05-03 00:00:00", "error")):
+        assert source_freshness(landed, "received_at", as_of, 12, 24, "sessions").first().status == status
+    assert source_freshness(landed.limit(0), "received_at", as_of, 12, 24, "sessions").first().status == "error"
