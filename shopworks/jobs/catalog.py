@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopworks.jobs.common import raw
 from shopworks.session import ensure_utc, warehouse_dir
 from shopworks.sources.raw import list_parquet_stems, read_raw
-from shopworks.sources.schemas import OPTIONAL_SCHEMAS, RAW_SCHEMAS
 from shopworks.sources.sinks import table_exists
 from shopworks.sources.staging import STAGING_VIEWS, register_staging_views
 
@@ -22,16 +21,16 @@ def raw_database(spark: SparkSession, source_dir: str) -> tuple[str, str]:
 
 
 def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load each raw Parquet file of ``source_dir`` as a catalog table named by its stem.
+    """Load each Parquet file of ``source_dir`` as a catalog table named by its stem.
 
-    Files of tables with a declared schema are read with it and stored as
-    read. A table that already exists is left untouched. A folder without
-    raw Parquet files is an error and creates nothing.
+    Files of tables with a declared schema are read with it, others with
+    their own; all are stored as read. A table that already exists is left
+    untouched. A folder without Parquet files is an error and creates nothing.
     """
     ensure_utc(spark)
-    stems = [s for s in list_parquet_stems(spark, source_dir) if s in RAW_SCHEMAS or s in OPTIONAL_SCHEMAS]
+    stems = list_parquet_stems(spark, source_dir)
     if not stems:
-        raise FileNotFoundError(f"no raw Parquet files in {source_dir}")
+        raise FileNotFoundError(f"no Parquet files in {source_dir}")
     db, loc = raw_database(spark, source_dir)
     rows = []
     for stem in stems:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from shopworks.operators.basic import filter_rows, map_column, sorted_rows, union_relations, update_where
@@ -32,7 +34,8 @@ def test_pivots(spark):
 def test_load_raw_tables_leaves_existing_tables(spark, sf_tiny):
     from shopworks.jobs.catalog import load_raw_tables, stage_sources
     first = {r.table_name: r for r in load_raw_tables(spark, sf_tiny).collect()}
-    assert len(first) == 12 and all(r.loaded for r in first.values())
+    files = {f.removesuffix(".parquet") for f in os.listdir(sf_tiny) if f.endswith(".parquet")}
+    assert set(first) == files and all(r.loaded for r in first.values())
     again = {r.table_name: r for r in load_raw_tables(spark, sf_tiny).collect()}
     assert not any(r.loaded for r in again.values())
     assert {k: r.row_count for k, r in again.items()} == {k: r.row_count for k, r in first.items()}
