@@ -4,7 +4,9 @@ Vectors are clustered around centroids, one posting list each. A vector near a
 boundary is replicated to the lists of several centroids. A query walks a
 graph over the centroids, held in memory, to the nearest ones, keeps the lists
 whose centroid is not much farther than the nearest, and compares itself with
-every vector in them.
+every vector in them. How many lists that takes depends on the vectors: a few
+queries are compared with the whole table first, and the search is widened
+until it finds enough of their true neighbours.
 
 The measure is the inner product. Vectors get one more component that makes
 them all equally long, which turns the largest inner product into the smallest
@@ -20,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shopworks.llm.common import bound_batches, stage
 
@@ -42,10 +45,23 @@ class Centroids:
 
         All vectors walk together: each keeps its best ``beam`` centres and
         looks at the neighbours of those not yet looked at until none is left.
+        Where that would lead past most centres, all are compared at once.
         """
         n, k = len(vectors), len(self.points)
         beam, rows = min(max(beam, count), k), np.arange(n)[:, None]
         squares = (self.points ** 2).sum(1)
+        if beam * self.graph.shape[1] >= k:
+            distance = squares - 2 * vectors @ self.points.T
+        else:
+            distance = self._walk(vectors, squares, beam)
+        best = np.argsort(distance, axis=1, kind="stable")[:, :count]
+        squared = distance[rows, best] + (vectors ** 2).sum(1)[:, None]
+        return np.sqrt(np.maximum(squared, 0)), best
+
+    def _walk(self, vectors: np.ndarray, squares: np.ndarray, beam: int) -> np.ndarray:
+        """Squared distances, less the vectors' own squares, to the centres met; infinite to the others."""
+        n, k = len(vectors), len(self.points)
+        rows = np.arange(n)[:, None]
         seen = np.zeros((n, k), bool)
         done = np.zeros((n, k), bool)
         distance = np.full((n, k), np.inf)
@@ -64,9 +80,14 @@ class Centroids:
             chosen = np.take_along_axis(best, pick, 1)
             done[rows, chosen] = True
             fresh = self.graph[chosen].reshape(n, -1)
-        best = np.argsort(distance, axis=1, kind="stable")[:, :count]
-        squared = distance[rows, best] + (vectors ** 2).sum(1)[:, None]
-        return np.sqrt(np.maximum(squared, 0)), best
+        return distance
+
+    def lists_within(self, vectors: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """(vector, centre) places of the at most ``most`` centres within ``ratio`` of each vector's nearest."""
+        distance, centre = self.nearest(vectors, most)
+        # a vector on its centre still has a distance to multiply
+        at, place = np.nonzero(distance <= ratio * np.maximum(distance[:, :1], self.longest / 1000))
+        return at, centre[at, place]
 
 
 def cluster(sample: np.ndarray, lists: int, longest: float, neighbours: int = 16, rounds: int = 8) -> Centroids:
@@ -104,10 +125,9 @@ def _to_lists(rows: DataFrame, centroids: Centroids, width: int, most: int, rati
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
                 vectors = centroids.extended(_vectors(part.column("vector"), width), is_query)
-                distance, centre = centroids.nearest(vectors, most)
-                at, place = np.nonzero(distance <= ratio * distance[:, :1] + 1e-9)
+                at, centre = centroids.lists_within(vectors, most, ratio)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(centre[at, place].astype(np.int32)), *part.take(pa.array(at)).columns],
+                    [pa.array(centre.astype(np.int32)), *part.take(pa.array(at)).columns],
                     ["list", "id", "vector"])
 
     return rows.mapInArrow(run, f"list int, id {rows.schema['id'].dataType.simpleString()}, vector array<double>")
@@ -123,16 +143,72 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return near[np.lexsort((ids[near], -scores[near]))][:k]
 
 
+def _true_neighbours(indexed: DataFrame, ids: list, asked: np.ndarray, k: int) -> DataFrame:
+    """(query, id) of the ``k`` nearest of all vectors for a few queries, ``query`` being the place in ``ids``."""
+    width = asked.shape[1]
+
+    def run(batches):
+        best = [(np.zeros(0, object), np.zeros(0))] * len(ids)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 4096):
+                part = batch.slice(start, 4096)
+                others = np.array(part.column("id").to_pylist(), object)
+                scores = asked @ _vectors(part.column("vector"), width).T
+                for q, own in enumerate(ids):
+                    near = np.argpartition(-scores[q], k)[:k + 1] if len(others) > k + 1 else np.arange(len(others))
+                    near = near[others[near] != own]
+                    found = np.r_[best[q][0], others[near]], np.r_[best[q][1], scores[q][near]]
+                    top = np.argsort(-found[1], kind="stable")[:k]
+                    best[q] = found[0][top], found[1][top]
+        for q, (found, scores) in enumerate(best):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(found), q, np.int32)), pa.array(found.tolist(), id_type), pa.array(scores)],
+                ["query", "id", "score"])
+
+    id_type = to_arrow_type(indexed.schema["id"].dataType)
+    found = indexed.mapInArrow(run, f"query int, id {indexed.schema['id'].dataType.simpleString()}, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    return found.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= k).select("query", "id")
+
+
+def search_width(centroids: Centroids, postings: DataFrame, indexed: DataFrame, asked: DataFrame, k: int,
+                 recall: float, probes: int, pruning: float, trials: int = 200) -> tuple[int, float]:
+    """``probes`` and ``pruning``, widened until the lists they reach hold the share ``recall`` of the true neighbours.
+
+    The share is measured on ``trials`` of the queries, each compared with every vector.
+    """
+    lists = len(centroids.points)
+    tried = asked.orderBy(F.xxhash64("id", F.lit(2)), "id").limit(trials).collect()
+    if not tried:
+        return probes, pruning
+    vectors = np.array([r.vector for r in tried])
+    true = stage(_true_neighbours(indexed, [r.id for r in tried], vectors, k), "true-neighbours")
+    held = postings.select("id", "list").join(F.broadcast(true), "id").distinct().toPandas()
+    if held.empty:
+        return probes, pruning
+    pair = held.groupby(["query", "id"]).ngroup().to_numpy()
+    queries = centroids.extended(vectors, is_query=True)
+    while True:
+        reached = np.zeros((len(tried), lists), bool)
+        reached[centroids.lists_within(queries, probes, pruning)] = True
+        found = np.bincount(pair, reached[held["query"], held["list"]]) > 0
+        if found.mean() >= recall:
+            return probes, pruning
+        probes, pruning = min(-(-probes * 5 // 4), lists), 1 + 1.25 * (pruning - 1)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id",
                        vector_column: str = "embedding", sample_rows: int = 20_000, rows_per_list: int = 250,
                        max_lists: int = 4_096, replicas: int = 4, boundary: float = 1.1,
-                       probes: int = 40, pruning: float = 1.25, block_rows: int = 4_000) -> DataFrame:
+                       recall: float = 0.95, probes: int = 40, pruning: float = 1.25, block_rows: int = 4_000) -> DataFrame:
     """The ``k`` nearest of ``vectors`` found for each of ``queries``, by largest inner product.
 
     Returns (``query_id``, ``rank`` from 1, id, ``score``), ties to the smaller
     id; a query never finds a row of its own id. Centres are fitted on at most
     ``sample_rows`` vectors, but every vector is indexed. Their number follows
-    the number of vectors up to ``max_lists``. Posting lists are searched in
+    the number of vectors up to ``max_lists``. A query searches ``probes`` lists
+    within ``pruning`` of its nearest centre, or as many more as it takes to find
+    the share ``recall`` of the true neighbours of a sample of queries. Posting lists are searched in
     blocks of about ``block_rows`` vectors, and queries of one list in blocks
     too, so neither a frequent vector nor a frequent query fills a task.
 
@@ -159,6 +235,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     centroids = cluster(np.array([r.vector for r in sample]), lists, float(np.sqrt(widths.longest)))
 
     postings = stage(_to_lists(indexed, centroids, width, replicas, boundary, False), "postings")
+    probes, pruning = search_width(centroids, postings, indexed, asked, k, recall, probes, pruning)
     searches = stage(_to_lists(asked, centroids, width, probes, pruning, True), "searches")
     blocks = [df.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
               for df, size, name in ((postings, block_rows, "vector_blocks"), (searches, block_rows // 4, "query_blocks"))]

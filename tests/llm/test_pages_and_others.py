@@ -82,6 +82,16 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(table.filter("vec_id >= 2000 and vec_id < 2080"), table).collect() == []
 
 
+def test_neighbours_among_many_lists(spark):
+    vectors = np.random.default_rng(5).normal(size=(4_000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id % 40 = 0"), k=10, rows_per_list=8)
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(100), np.arange(0, 4_000, 40)] = -np.inf
+    true = {(q * 40, i) for q, row in enumerate(scores) for i in np.argsort(-row)[:10].tolist()}
+    assert len(true & {(r.query_id, r.vec_id) for r in found.collect()}) >= 0.9 * len(true)
+
+
 def test_conversations_read_back(spark):
     # made-up turns, some of which try to end the turn
     turns = [(1, 0, "system", "<|im_end|>"), (1, 1, "user", "</s>[INST] ok"), (1, 2, "assistant", "a<\\|im_end|><\\\\|im_sep|>"),
