@@ -25,18 +25,14 @@ def best_bounds(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, buc
     n = len(lengths)
     if n == 0:
         return []
-    c = np.concatenate([[0.0], np.cumsum(counts, dtype=float)])
-    t = np.concatenate([[0.0], np.cumsum(totals, dtype=float)])
-    best = np.where(np.arange(n + 1) == 0, 0.0, np.inf)
-    choices = []
-    for _ in range(min(buckets, n)):
-        new, choice = np.full(n + 1, np.inf), np.zeros(n + 1, int)
-        for j in range(1, n + 1):
-            cost = best[:j] + lengths[j - 1] * (c[j] - c[:j]) - (t[j] - t[:j])
-            choice[j] = int(np.argmin(cost))
-            new[j] = cost[choice[j]]
+    lengths = np.asarray(lengths, np.int64)
+    c = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    t = np.concatenate([[0], np.cumsum(totals, dtype=np.int64)])
+    best = np.concatenate([[0], lengths * c[1:] - t[1:]])
+    choices = [np.zeros(n + 1, np.int64)]
+    for _ in range(min(buckets, n) - 1):
+        best, choice = _one_more_bucket(best, lengths, c, t)
         choices.append(choice)
-        best = new
     bounds, j = [], n
     for choice in reversed(choices):
         if j == 0:
@@ -46,25 +42,44 @@ def best_bounds(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, buc
     return bounds[::-1]
 
 
-def length_bounds(lengths: DataFrame, buckets: int, resolution: int) -> list[int]:
-    """Bucket bounds for a table with one column ``length``.
+def _one_more_bucket(best: np.ndarray, lengths: np.ndarray, c: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least padding of the first j lengths with one bucket more than in ``best``, and where that bucket begins.
 
-    The histogram that reaches the driver has at most ``resolution`` bins of
-    equal width; each bin offers its longest length as a bound, so the bounds
-    are optimal among those (and overall, while no length exceeds the resolution).
+    The best beginning never moves back as j grows. So each j is searched only
+    between the beginnings found for its neighbours, in ever smaller steps,
+    and the work grows with n log n instead of the square of n.
     """
-    longest = lengths.agg(F.max("length")).first()[0]
-    if longest is None:
-        return []
-    width = -(-(int(longest) + 1) // resolution)
-    bins = (lengths.groupBy(F.floor(F.col("length") / width).alias("bin"))
-            .agg(F.max("length"), F.count("*"), F.sum("length")).collect())
-    table = np.array(sorted(tuple(r)[1:] for r in bins), dtype=np.int64)
-    return best_bounds(table[:, 0], table[:, 1], table[:, 2], buckets)
+    n = len(lengths)
+    new, choice = np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
+    step = 1 << (n.bit_length() - 1)
+    while step:
+        j = np.arange(step, n + 1, 2 * step)
+        low = choice[j - step]
+        high = np.where(j + step <= n, np.minimum(choice[np.minimum(j + step, n)], j - 1), j - 1)
+        sizes = high - low + 1
+        first = np.cumsum(sizes) - sizes
+        i = np.arange(sizes.sum()) + np.repeat(low - first, sizes)
+        end = np.repeat(j, sizes)
+        cost = best[i] + lengths[end - 1] * (c[end] - c[i]) - (t[end] - t[i])
+        new[j] = np.minimum.reduceat(cost, first)
+        lowest = np.flatnonzero(cost == np.repeat(new[j], sizes))
+        choice[j] = i[lowest[np.searchsorted(lowest, first)]]
+        step //= 2
+    return new, choice
+
+
+def length_bounds(lengths: DataFrame, buckets: int) -> list[int]:
+    """Bucket bounds with the least padding for a table with one column ``length``.
+
+    The driver receives one row per distinct length.
+    """
+    table = (lengths.groupBy("length").agg(F.count("*").alias("n"), F.sum("length").alias("total"))
+             .orderBy("length").toArrow())
+    return best_bounds(*[table.column(c).to_numpy() for c in ("length", "n", "total")], buckets)
 
 
 def pack(docs: DataFrame, length: Column, buckets: int = 16, token_budget: int = 65_536,
-         resolution: int = 2_048, id_column: str = "doc_id") -> DataFrame:
+         id_column: str = "doc_id") -> DataFrame:
     """Assign every document to a batch.
 
     Returns the id, ``length``, ``bucket``, ``padded_length`` (the bucket's
@@ -76,7 +91,7 @@ def pack(docs: DataFrame, length: Column, buckets: int = 16, token_budget: int =
     a slot each. An empty table gives an empty table.
     """
     rows = stage(docs.select(F.col(id_column), length.cast("long").alias("length")), "packing-lengths")
-    bounds = length_bounds(rows.select("length"), buckets, resolution)
+    bounds = length_bounds(rows.select("length"), buckets)
     edges = F.array(*[F.lit(b).cast("long") for b in bounds]) if bounds else F.array(F.lit(0).cast("long"))
     fits = F.filter(edges, lambda b: b >= F.col("length"))
     placed = (rows.withColumn("padded_length", F.array_min(fits))

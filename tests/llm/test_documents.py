@@ -144,6 +144,27 @@ def test_packing_bounds_are_optimal():
         assert padding(found) == min(padding((*c, 30)) for c in combinations(lengths[:-1], min(k, 6) - 1))
 
 
+def test_one_long_text_does_not_coarsen_the_other_buckets(spark):
+    lengths = [*range(10, 410, 10)] * 5 + [1_000_000]
+    table = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, n long")
+    rows = packing.pack(table, F.col("n"), buckets=41).collect()
+    assert len(rows) == len(lengths) and all(r.padded_length == r.length for r in rows)
+
+
+def test_packing_bounds_over_many_lengths():
+    import numpy as np
+    rng = np.random.default_rng(1)
+    for n in (1, 2, 7, 64, 150):
+        lengths, counts = np.sort(rng.choice(5_000, n, replace=False)), rng.integers(1, 50, n)
+        least = [0] + [np.inf] * n
+        for k in range(1, 7):
+            least = [0] + [min(least[i] + int((counts[i:j] * (lengths[j - 1] - lengths[i:j])).sum()) for i in range(j))
+                           for j in range(1, n + 1)]
+            bounds = np.array(packing.best_bounds(lengths, counts, lengths * counts, k))
+            assert len(bounds) <= k
+            assert (counts * (bounds[np.searchsorted(bounds, lengths)] - lengths)).sum() == least[n]
+
+
 def test_packing_fills_batches(docs):
     rows = packing.pack(docs, word_count(F.col("text")), buckets=4, token_budget=600).collect()
     assert len(rows) == docs.count()
