@@ -2,8 +2,8 @@
 
 Navigation, notices and other boilerplate repeat as whole lines over many
 documents of a host. Lines are normalised and hashed, the distinct documents
-of each host that hold a line are counted, lines above the limit are removed,
-and a document that loses too much is rejected. Everything is a DataFrame
+of each host that hold a line are counted, lines in too large a share of them
+are removed, and a document that loses too much is rejected. Everything is a DataFrame
 expression.
 """
 
@@ -65,9 +65,9 @@ def text_measures(text: Column) -> dict[str, Column]:
 
 
 def frequent_line_words(docs: DataFrame, id_column: str, text_column: str, host_column: str,
-                        max_documents: int) -> DataFrame:
-    """(id, n_line_words, n_frequent_words) per id: its words, and those in lines that more than
-    ``max_documents`` documents of its host hold.
+                        max_percent: float, max_documents: int) -> DataFrame:
+    """(id, n_frequent_words) per id: its words in lines that more than ``max_percent`` of the
+    documents of its host hold, and more than ``max_documents``.
 
     A line's hash ignores case, digits and white space around words. Equal
     lines of one document are counted once as a document, but each with its words.
@@ -76,22 +76,28 @@ def frequent_line_words(docs: DataFrame, id_column: str, text_column: str, host_
     lines = (docs.select(F.col(id_column).alias("_id"), F.col(host_column).alias("_host"),
                          F.explode(F.split(F.col(text_column), "\n")).alias("line"))
              .withColumn("line", plain).filter("line <> ''")
-             .select("_id", F.xxhash64("_host", "line").alias("_line"), word_count(F.col("line")).alias("_words")))
-    lines = stage(lines.groupBy("_id", "_line").agg(F.sum("_words").alias("_words")), "document-lines")
-    frequent = (lines.groupBy("_line").agg(F.count("*").alias("_documents"))
-                .filter(F.col("_documents") > max_documents))
+             .select("_id", F.xxhash64("_host").alias("_host"), F.xxhash64("_host", "line").alias("_line"),
+                     word_count(F.col("line")).alias("_words")))
+    lines = stage(lines.groupBy("_id", "_line").agg(F.sum("_words").alias("_words"), F.min("_host").alias("_host")),
+                  "document-lines")
+    hosts = (docs.select(F.col(id_column).alias("_id"), F.xxhash64(host_column).alias("_host")).distinct()
+             .groupBy("_host").agg(F.count("*").alias("_host_documents")))
+    frequent = (lines.groupBy("_line").agg(F.count("*").alias("_documents"), F.min("_host").alias("_host"))
+                .filter(F.col("_documents") > max_documents).join(hosts, "_host")
+                .filter(100 * F.col("_documents") > max_percent * F.col("_host_documents")).select("_line"))
     removed = lines.join(frequent, "_line").groupBy("_id").agg(F.sum("_words").alias("n_frequent_words"))
     return removed
 
 
 def rate_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    host_column: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
-                   max_documents: int = 100, min_left_percent: int = 50) -> DataFrame:
+                   max_percent: float = 5, max_documents: int = 5, min_left_percent: int = 50) -> DataFrame:
     """The measures of every document, ``n_frequent_words``, ``base_failed`` and ``kept``.
 
     The base rules fail a document with fewer than ``min_words`` words or more
     than ``max_repeat_percent`` of its words in recurring stretches. Then lines
-    held by more than ``max_documents`` documents of the same host are removed,
+    held by more than ``max_percent`` of the documents of the same host are
+    removed, unless these are no more than ``max_documents``, which may be chance,
     and a document left with under ``min_words`` words or under
     ``min_left_percent`` of its words is rejected as depleted.
 
@@ -101,7 +107,7 @@ def rate_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     columns are not read.
     """
     measured = docs.select(F.col(id_column).alias("_key"), *[c.alias(n) for n, c in text_measures(F.col(text_column)).items()])
-    removed = frequent_line_words(docs, id_column, text_column, host_column, max_documents)
+    removed = frequent_line_words(docs, id_column, text_column, host_column, max_percent, max_documents)
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     left = F.col("n_words") - F.col("n_frequent_words")

@@ -196,6 +196,16 @@ def test_quality_measures_and_frequent_lines(spark, docs):
         i: (70, False) if i < 4 else (0, True) for i in range(9)}
 
 
+def test_frequent_lines_follow_the_size_of_the_host(spark):
+    letters = lambda i: "".join("abcdefghij"[int(c)] for c in str(i))
+    body = lambda i: " ".join(f"{letters(i)}x{letters(k)}" for k in range(60))
+    notice = " ".join(f"notice{letters(k)}" for k in range(70))
+    # the notice stands in 12 of 20 documents of one host and in 110 of 2,500 of the other
+    rows = [(i, f"{body(i)}\n{notice if i < 12 or 20 <= i < 130 else ''}", "small" if i < 20 else "large") for i in range(2_520)]
+    rated = quality.rate_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in rated if r.n_frequent_words} == {r.doc_id for r in rated if not r.kept} == set(range(12))
+
+
 def test_grammar_weighs_clauses():
     grammar = toxicity.Grammar()
     weight = lambda text: grammar.measures(text)[0]
