@@ -1,11 +1,10 @@
-"""Near-duplicate documents by SimHash with multi-index hashing.
+"""Near-duplicate documents by SimHash and common neighbouring values.
 
 A document's fingerprint takes the majority of each bit over the hashes of its
-word shingles. Fingerprints are cut into segments. In each segment in turn the
-small Hamming ball around its value is enumerated while the others stay as
-they are, and the table of the values so reached is searched for matches: two
-fingerprints are at most two bits apart exactly when they reach a common value,
-one bit from each side. Complete distances are verified before linking.
+word shingles. Each fingerprint reaches itself and the 64 values one bit away,
+and a table of all values reached is searched for matches: two fingerprints are
+at most two bits apart exactly when they reach a common value, one bit from
+each side. Complete distances are verified before linking.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from shopworks.llm.common import bound_batches, stage
 from shopworks.llm.components import connected
 
 BITS = 64
-SEGMENTS = 4
 SEED = 42
 #: Hashes whose bits are counted at once.
 BLOCK = 1 << 16
@@ -74,9 +72,7 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     data and no group is turned into all its pairs, yet whoever is within two
     bits ends up in one component.
     """
-    width = BITS // SEGMENTS
-    balls = [[1 << (s * width + b) for b in range(width)] for s in range(SEGMENTS)]
-    flips = [0, *[flip for ball in balls for flip in ball]]
+    flips = [0, *[1 << b for b in range(BITS)]]
     signed = [f - (1 << 64) if f >> 63 else f for f in flips]
     # few bytes each, but 65 rows: deal them out before that
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
