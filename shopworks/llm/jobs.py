@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopworks.llm import (
-    archives, chat, language, mixing, neighbours, packing, quality, simhash, suffixes, toxicity,
+    archives, chat, collocations, credentials, language, mixing, neighbours, packing, quality, repair,
+    simhash, suffixes, toxicity,
 )
-from shopworks.llm.common import word_count
+from shopworks.llm.common import stage, word_count
 from shopworks.session import shared_dir
 
 
@@ -96,6 +97,33 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         "record_type", refers_to.alias("refers_to"), "problem")
 
 
+def secret_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def documents_with_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The secrets in every document: each source is an owner, and each document a repository of its own."""
+    found = credentials.find_secrets(_table(spark, source_dir, "documents").select("doc_id", "source", "text"), "source", "doc_id")
+
+    def count(condition) -> Column:
+        return F.size(F.filter("secrets", condition)).cast("long")
+
+    def count_kind(kind: str) -> Column:
+        return count(lambda s: s["kind"] == kind).alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count_kind("assign"), count_kind("access"), count_kind("hex"),
+        F.sha2(secret_spans(F.filter("secrets", lambda s: s["kind"] != "opaque")), 256).alias("base_sha256"),
+        secret_spans(F.col("secrets")).alias("spans"), count(lambda s: s["live"]).alias("n_live"),
+        count(lambda s: s["owners"] > 1).alias("n_shared"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.mine_collocations(_table(spark, source_dir, "documents"))
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Conversations formatted for training, summed up by what can be read back from the formatted text."""
     formatted = chat.format_conversations(conversations)
@@ -113,3 +141,23 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         .join(replies, F.col("conv_id").eqNullSafe(F.col("_id")), "left")
         .select("conv_id", "n_turns", "turns_sha256", F.length(trained).cast("long").alias("loss_chars"),
                 F.sha2(trained, 256).alias("loss_sha256"), "formatted_chars"))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults of every conversation that has turns, the cheapest repair, and a digest of what it gives."""
+    faults = stage(repair.find_faults(conversations), "conversation-faults")
+    edits = stage(repair.repair_conversations(faults), "conversation-repairs")
+
+    def count(condition: Column) -> Column:
+        return F.count_if(condition).cast("long")
+
+    span = F.max("turn").cast("long") - F.min("turn").cast("long") + 1
+    found = faults.groupBy("conv_id").agg(
+        F.coalesce(span - F.count_distinct("turn"), F.lit(0).cast("long")).alias("gaps"),
+        *[count(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")],
+        count(F.col("illegal")).alias("illegal"))
+    costs = edits.groupBy(F.col("conv_id").alias("_conv")).agg(F.sum("cost").alias("cost"))
+    digests = repair.sum_up(edits).withColumnRenamed("conv_id", "_of")
+    return (found.join(costs, found.conv_id.eqNullSafe(costs["_conv"])).join(digests, found.conv_id.eqNullSafe(digests["_of"]))
+            .select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+                    F.col("sha256").alias("repaired_sha256")))
