@@ -8,10 +8,11 @@ greatest entry of a stripe tells whether the prefix always continues in the
 same way. After the merge a stripe is kept as one row per following word, so
 that the stripe of a very common word is spread over many tasks.
 
-Phrases grow by one word at a time. A phrase cannot be more frequent than what
-it begins and ends with, so each pass counts only those whose shorter parts
-were frequent. Tasks learn which parts are from a bitmap of fixed size; where
-two phrases share a bit, one too many is counted and dropped after the merge.
+Nearly all phrases are rare, and storing a counter for each would take more
+room than the texts. So a first pass only adds up how often each hash of a
+phrase occurs, in a fixed number of counters. Tasks then count the phrases whose
+hash is frequent; where rare ones share a frequent hash, a few too many are
+counted and dropped after the merge.
 """
 
 from __future__ import annotations
@@ -30,9 +31,11 @@ from shopworks.llm.common import bound_batches, stage
 #: No byte of UTF-8 text; stands for the end of a piece.
 END = b"\xff"
 LOWER = bytes.maketrans(b".,;:!?\n\x0b\x0c\rABCDEFGHIJKLMNOPQRSTUVWXYZ", END * 10 + b"abcdefghijklmnopqrstuvwxyz")
-#: Size of the bitmap of frequent phrases, 8 MB, kept as rows of 4 KB.
-BITMAP_BITS = 1 << 26
-ROW_BITS = 1 << 15
+#: Bits of the bitmaps that tell tasks which words and phrases may be frequent: 8 and 32 MB. Phrases are counted
+#: by hash, in rows of counters.
+WORD_BITS, PHRASE_BITS, ROW_BITS = 1 << 26, 1 << 28, 1 << 16
+#: Spark's ``bitmap_construct_agg`` makes bitmaps of this size.
+BITMAP_BITS = 1 << 15
 #: A longer text is split into words in parts of about this many bytes.
 PART_BYTES = 4 << 20
 
@@ -48,24 +51,11 @@ def parts(text: bytes) -> Iterator[list[bytes]]:
         start = cut
 
 
-def phrase_hash(words: np.ndarray, hashes: np.ndarray, length: int, seed: int) -> np.ndarray:
-    """Bitmap position of the ``length`` words from each place on; ``words`` are numbers into ``hashes``."""
-    n = len(words) - length + 1
-    total = np.full(max(n, 0), seed, np.uint64)
-    for i in range(length):
-        total = (total ^ hashes[words[i:i + n]]) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return (total % np.uint64(BITMAP_BITS)).astype(np.int64)
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-
-
 class Corpus:
     """The words of some texts of one language as numbers, in order."""
 
-    def __init__(self) -> None:
+    def __init__(self, lang: str) -> None:
+        self.lang = lang
         self.numbers: defaultdict[bytes, int] = defaultdict()
         self.numbers.default_factory = self.numbers.__len__
         self.chunks = [np.array([self.numbers[END]], np.int64)]
@@ -75,91 +65,145 @@ class Corpus:
             words.append(END)
             self.chunks.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
 
-    def stripes(self, length: int, frequent: np.ndarray | None, seed: int) -> tuple[list[bytes], list[int], list[bytes], np.ndarray]:
-        """Prefixes of the phrases of ``length`` words, where each one's stripe starts, next words and counts.
-
-        Only phrases whose first and last ``length - 1`` words are in the
-        bitmap ``frequent`` are counted. The stripe of single words also
-        counts the empty word: once for each word of the texts.
-        """
+    def count_words(self) -> tuple:
+        """The stripe that follows the empty prefix; its empty word stands for all words together."""
+        counts = np.bincount(np.concatenate(self.chunks))
+        counts[0] = counts[1:].sum()
+        return [b""], [0], [b"", *list(self.numbers)[1:]], counts
+
+    def phrases(self, frequent_words: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length, places and hashes of the phrases of two words or more that have frequent words only."""
+        hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in self.numbers], np.uint64)
+        known = is_set(frequent_words, hashes % np.uint64(WORD_BITS))
+        known[0] = False
+        self.text = np.concatenate([*self.chunks, np.zeros(max_words, np.int64)])
+        rare = np.cumsum(~known[self.text])
+        total = np.full(len(self.text), xxhash.xxh64_intdigest(self.lang), np.uint64)
+        for length in range(1, max_words + 1):
+            total = (total[:len(self.text) - length + 1] ^ hashes[self.text[length - 1:]]) * np.uint64(0x9E3779B97F4A7C15)
+            total ^= total >> np.uint64(29)
+            if length > 1:
+                at = np.flatnonzero(rare[length - 1:] == np.concatenate(([0], rare[:-length])))
+                yield length, at, total[at] % np.uint64(PHRASE_BITS)
+
+    def stripes(self, length: int, at: np.ndarray) -> tuple[list[bytes], list[int], list[bytes], np.ndarray]:
+        """The phrases at these places: prefixes, where each one's stripe starts, next words and counts."""
         words = list(self.numbers)
-        text = np.concatenate([*self.chunks, np.zeros(length, np.int64)])
-        if length == 1:
-            counts = np.bincount(text, minlength=len(words))
-            counts[0] = counts[1:].sum()
-            return [b""], [0], [b"", *words[1:]], counts
-        bits = phrase_hash(text, word_hashes(words), length - 1, seed)
-        known = (frequent[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
-        inside = np.cumsum(text == 0)
-        whole = inside[length - 1:] == np.concatenate(([0], inside[:-length]))
-        at = np.flatnonzero(known[:-1] & known[1:] & whole)
-        prefix = text[at]
+        prefix = self.text[at]
         for i in range(1, length - 1):
-            prefix = np.unique(prefix * len(words) + text[at + i], return_inverse=True)[1]
-        _, first, counts = np.unique(prefix * len(words) + text[at + length - 1], return_index=True, return_counts=True)
+            prefix = np.unique(prefix * len(words) + self.text[at + i], return_inverse=True)[1]
+        _, first, counts = np.unique(prefix * len(words) + self.text[at + length - 1], return_index=True, return_counts=True)
         starts = np.flatnonzero(np.diff(prefix[first], prepend=-1))
-        prefixes = [b" ".join([words[w] for w in text[p:p + length - 1]]) for p in at[first[starts]]]
-        return prefixes, starts.tolist(), [words[w] for w in text[at[first] + length - 1]], counts
+        prefixes = [b" ".join([words[w] for w in self.text[p:p + length - 1]]) for p in at[first[starts]]]
+        return prefixes, starts.tolist(), [words[w] for w in self.text[at[first] + length - 1]], counts
+
 
+def is_set(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-def count_stripes(texts: DataFrame, length: int, frequent: bytes | None) -> DataFrame:
-    """Counts (lang, prefix, next, f) of the phrases of ``length`` words in ``texts`` (lang, text)."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+def read_texts(batch: pa.RecordBatch) -> Iterator[Corpus]:
+    """The texts of a batch (lang, text), by language."""
+    corpora = {}
+    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
+        corpora.setdefault(lang, Corpus(lang)).add(text.as_py())
+    yield from corpora.values()
+
+
+def count_phrases(texts: DataFrame, bitmaps: tuple[bytes, bytes] | None, max_words: int) -> DataFrame:
+    """Counts (lang, prefix, next, f): of all words, or given ``bitmaps`` of longer phrases that may be frequent."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmaps)
 
     def run(batches):
-        bitmap = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
+        def row(corpus, prefixes, starts, following, counts):
+            stripe = pa.MapArray.from_arrays(pa.array([*starts, len(following)], pa.int32()),
+                                             pa.array(following, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()))
+            return pa.RecordBatch.from_arrays([pa.array([corpus.lang] * len(prefixes), pa.string()),
+                                               pa.array(prefixes, pa.binary()).cast(pa.string()), stripe], ["lang", "prefix", "stripe"])
+
+        if filters := shared.value:
+            words, phrases = (np.frombuffer(b, np.uint8) for b in filters)
         for batch in batches:
-            corpora = defaultdict(Corpus)
-            for lang, text in zip(batch.column("lang"), batch.column("text").cast(pa.binary()), strict=True):
-                corpora[lang.as_py()].add(text.as_py())
-            for lang, corpus in corpora.items():
-                prefixes, starts, following, counts = corpus.stripes(length, bitmap, xxhash.xxh64_intdigest(lang))
-                stripe = pa.MapArray.from_arrays(pa.array([*starts, len(following)], pa.int32()),
-                                                 pa.array(following, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(prefixes), pa.string()),
-                                                  pa.array(prefixes, pa.binary()).cast(pa.string()), stripe],
-                                                 ["lang", "prefix", "stripe"])
+            for corpus in read_texts(batch):
+                if not filters:
+                    yield row(corpus, *corpus.count_words())
+                    continue
+                for length, at, bits in corpus.phrases(words, max_words):
+                    yield row(corpus, *corpus.stripes(length, at[is_set(phrases, bits)]))
 
     counted = texts.mapInArrow(run, "lang string, prefix string, stripe map<string,bigint>")
     return (counted.select("lang", "prefix", F.explode("stripe").alias("next", "n"))
             .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("f")))
 
 
-def bitmap_of(phrases: DataFrame, length: int) -> bytes:
-    """Bitmap of the phrases (lang, phrase), all of ``length`` words. Its size does not depend on their number."""
-    def run(batches):
-        for batch in batches:
-            bits = [0] * batch.num_rows
-            for i, (lang, phrase) in enumerate(zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist(), strict=True)):
-                hashes = word_hashes(phrase.encode().split(b" "))
-                bits[i] = int(phrase_hash(np.arange(length), hashes, length, xxhash.xxh64_intdigest(lang))[0])
-            yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int64())], ["bit"])
-
-    rows = (phrases.select("lang", "phrase").mapInArrow(run, "bit bigint")
-            .groupBy(F.expr(f"bit div {ROW_BITS}").alias("row")).agg(F.bitmap_construct_agg(F.col("bit") % ROW_BITS).alias("bits")))
-    bitmap = bytearray(BITMAP_BITS // 8)
-    for r in rows.toLocalIterator():
-        bitmap[r["row"] * ROW_BITS // 8:(r["row"] + 1) * ROW_BITS // 8] = r["bits"]
+def frequent_words(words: DataFrame) -> bytes:
+    """Bitmap of words (next). Its size does not depend on their number."""
+    bit = F.pmod(F.xxhash64("next"), F.lit(WORD_BITS))
+    rows = (words.select(bit.alias("bit")).groupBy(F.expr(f"bit div {BITMAP_BITS}").alias("row"))
+            .agg(F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS).alias("bits")))
+    return assemble(rows, WORD_BITS, BITMAP_BITS)
+
+
+def assemble(rows: DataFrame, size: int, row_size: int) -> bytes:
+    bitmap = bytearray(size // 8)
+    for r in rows.collect():
+        bitmap[r["row"] * row_size // 8:(r["row"] + 1) * row_size // 8] = r["bits"]
     return bytes(bitmap)
 
 
+def frequent_hashes(texts: DataFrame, words: bytes, max_words: int, min_count: int) -> bytes:
+    """Bitmap of the phrase hashes that occur ``min_count`` times or more.
+
+    An occurrence travels as two bytes. A batch reports none more often than
+    ``min_count`` times, so a very common phrase makes no large group.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def spread(batches):
+        bitmap = np.frombuffer(shared.value, np.uint8)
+        for batch in batches:
+            found = [bits.astype(np.uint32) for corpus in read_texts(batch) for _, _, bits in corpus.phrases(bitmap, max_words)]
+            bits, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *found]), return_counts=True)
+            bits = np.repeat(bits, np.minimum(counts, min_count))
+            rows, starts = np.unique(bits // ROW_BITS, return_index=True)
+            places = (bits % ROW_BITS).astype(np.uint16)
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array([p.tobytes() for p in np.split(places, starts)[1:]],
+                                                                                   pa.binary())], ["row", "places"])
+
+    def add_up(batches):
+        row, counters = None, None
+
+        def bitmap():
+            return pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array(
+                [np.packbits(counters >= min_count, bitorder="little").tobytes()], pa.binary())], ["row", "bits"])
+
+        for batch in batches:
+            for new, places in zip(batch.column("row").to_pylist(), batch.column("places"), strict=True):
+                if new != row:
+                    if row is not None:
+                        yield bitmap()
+                    row, counters = new, np.zeros(ROW_BITS, np.int64)
+                counters += np.bincount(np.frombuffer(places.as_py(), np.uint16), minlength=ROW_BITS)
+        if row is not None:
+            yield bitmap()
+
+    rows = (texts.mapInArrow(spread, "row int, places binary").repartition("row").sortWithinPartitions("row")
+            .mapInArrow(add_up, "row int, bits binary"))
+    return assemble(rows, PHRASE_BITS, ROW_BITS)
+
+
 def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """Every phrase (lang, phrase, words, f) of up to ``max_words`` words with f >= ``min_count``.
 
     The empty phrase has the number of all words of its language as its f.
     """
-    found, bitmap = [], None
-    for length in range(1, max_words + 1):
-        counted = (count_stripes(texts, length, bitmap).filter((F.col("f") >= min_count) | (F.col("next") == ""))
-                   .select("lang", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"),
-                           F.when(F.col("next") == "", 0).otherwise(length).alias("words"), "f"))
-        found.append(stage(counted, f"phrases-{length}"))
-        if length < max_words:
-            bitmap = bitmap_of(found[-1].filter("words > 0"), length)
-    phrases = found[0]
-    for longer in found[1:]:
-        phrases = phrases.unionByName(longer)
-    return phrases
+    words = stage(count_phrases(texts, None, 1).filter((F.col("f") >= min_count) | (F.col("next") == "")), "frequent-words")
+    known = frequent_words(words.filter("next != ''"))
+    hashes = frequent_hashes(texts, known, max_words, min_count)
+    longer = stage(count_phrases(texts, (known, hashes), max_words).filter(F.col("f") >= min_count), "frequent-phrases")
+    phrase = F.ltrim(F.concat_ws(" ", "prefix", "next"))
+    return words.unionByName(longer).select(
+        "lang", phrase.alias("phrase"), F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("words"), "f")
 
 
 def weakest_cuts(phrases: DataFrame) -> DataFrame:
