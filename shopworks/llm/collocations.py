@@ -38,6 +38,8 @@ WORD_BITS, PHRASE_BITS, ROW_BITS = 1 << 26, 1 << 28, 1 << 16
 BITMAP_BITS = 1 << 15
 #: A longer text is split into words in parts of about this many bytes.
 PART_BYTES = 4 << 20
+#: A task merges the stripes of about this many bytes of text before it hands them on.
+COUNTED_BYTES = 32 << 20
 
 
 def parts(text: bytes) -> Iterator[list[bytes]]:
@@ -58,12 +60,12 @@ class Corpus:
         self.lang = lang
         self.numbers: defaultdict[bytes, int] = defaultdict()
         self.numbers.default_factory = self.numbers.__len__
-        self.chunks = [np.array([self.numbers[END]], np.int64)]
+        self.chunks = [np.array([self.numbers[END]], np.int32)]
 
     def add(self, text: bytes) -> None:
         for words in parts(text):
             words.append(END)
-            self.chunks.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+            self.chunks.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
 
     def count_words(self) -> tuple:
         """The stripe that follows the empty prefix; its empty word stands for all words together."""
@@ -102,12 +104,17 @@ def is_set(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def read_texts(batch: pa.RecordBatch) -> Iterator[Corpus]:
-    """The texts of a batch (lang, text), by language."""
-    corpora = {}
-    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
-        corpora.setdefault(lang, Corpus(lang)).add(text.as_py())
-    yield from corpora.values()
+def read_texts(batches: Iterator[pa.RecordBatch], size: int = 0) -> Iterator[list[Corpus]]:
+    """The texts of batches (lang, text), by language; batches are taken together up to ``size`` bytes."""
+    corpora, held = {}, 0
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
+            corpora.setdefault(lang, Corpus(lang)).add(text.as_py())
+        held += batch.nbytes
+        if held >= size:
+            yield list(corpora.values())
+            corpora, held = {}, 0
+    yield list(corpora.values())
 
 
 def count_phrases(texts: DataFrame, bitmaps: tuple[bytes, bytes] | None, max_words: int) -> DataFrame:
@@ -123,8 +130,8 @@ def count_phrases(texts: DataFrame, bitmaps: tuple[bytes, bytes] | None, max_wor
 
         if filters := shared.value:
             words, phrases = (np.frombuffer(b, np.uint8) for b in filters)
-        for batch in batches:
-            for corpus in read_texts(batch):
+        for corpora in read_texts(batches, COUNTED_BYTES):
+            for corpus in corpora:
                 if not filters:
                     yield row(corpus, *corpus.count_words())
                     continue
@@ -161,8 +168,8 @@ def frequent_hashes(texts: DataFrame, words: bytes, max_words: int, min_count: i
 
     def spread(batches):
         bitmap = np.frombuffer(shared.value, np.uint8)
-        for batch in batches:
-            found = [bits.astype(np.uint32) for corpus in read_texts(batch) for _, _, bits in corpus.phrases(bitmap, max_words)]
+        for corpora in read_texts(batches):
+            found = [bits.astype(np.uint32) for corpus in corpora for _, _, bits in corpus.phrases(bitmap, max_words)]
             bits, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *found]), return_counts=True)
             bits = np.repeat(bits, np.minimum(counts, min_count))
             rows, starts = np.unique(bits // ROW_BITS, return_index=True)
