@@ -1,27 +1,47 @@
-"""Change-history jobs: the stored history is read, extended and written back."""
+"""Change-history jobs.
+
+A stored history keeps closed versions by the month in which they ended, and
+open ones in buckets of customers. A run reads and writes only the buckets of
+the customers in its extracts and adds the versions that they close.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopworks.jobs.common import raw, table_path
 from shopworks.plans import history as P
-from shopworks.sources.sinks import read_table, replace_table
+from shopworks.sources.sinks import partitioned_table
+
+#: Buckets of customers for open versions.
+BUCKETS = 64
+
+
+def open_bucket(buckets: int = BUCKETS) -> Column:
+    return F.concat(F.lit("open-"), F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
+
+
+def history_part() -> Column:
+    """Where a version is kept: by customer while it is open, then by the month of its end."""
+    return F.when(F.col("valid_to").isNull(), open_bucket()).otherwise(F.date_format("valid_to", "'closed-'yyyy-MM"))
 
 
 def apply_extracts(spark: SparkSession, history_path: str, extracts: DataFrame,
                    strategy: str = "check") -> DataFrame:
-    """Read the history at ``history_path`` (if any), apply ``extracts``, write it back."""
-    history = read_table(spark, history_path)
+    """Apply ``extracts`` to the history at ``history_path`` (created if absent) and return it."""
+    table = partitioned_table(spark, history_path, history_part())
+    buckets = [r[0] for r in extracts.select(open_bucket()).distinct().collect()] if table.exists() else None
+    still_open = table.read(buckets)
     if strategy == "check":
-        new = P.customer_snapshot(history, extracts)
+        new = P.customer_snapshot(still_open, extracts)
     elif strategy == "all columns":
-        new = P.customer_snapshot(history, extracts, P.CUSTOMER_DATA_COLUMNS)
+        new = P.customer_snapshot(still_open, extracts, P.CUSTOMER_DATA_COLUMNS)
     elif strategy == "timestamp":
-        new = P.customer_snapshot_timestamp(history, extracts)
+        new = P.customer_snapshot_timestamp(still_open, extracts)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
-    return replace_table(new, history_path)
+    return table.replace(new, buckets)
 
 
 def customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,30 +1,40 @@
 """Incremental load jobs.
 
 Jobs named after a table keep that warehouse table current: they read it
-(if it exists), compute the next version from it and the sources, and
-replace it. Path-based jobs (``*_into``) do the same for any table location
-and batch the caller supplies.
+(if it exists), compute what changes from it and the sources, and write that.
+Path-based jobs (``*_into``) do the same for any table location and batch the
+caller supplies. Order tables are split by month and line items by ranges of
+order ids; only parts with changes are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopworks.functions.columns import to_day
 from shopworks.jobs.common import publish, raw, table_path
-from shopworks.operators.incremental import (evolve_schema, incremental_append,
-                                             incremental_delete_insert, incremental_new_keys)
+from shopworks.operators.incremental import evolve_schema, incremental_append, incremental_new_keys, is_empty
 from shopworks.plans import incremental as P
-from shopworks.sources.sinks import append_table, cut_lineage, read_table, replace_table
+from shopworks.sources.partitioned import changed_rows, month_of
+from shopworks.sources.sinks import append_table, cut_lineage, partitioned_table, read_table, replace_table
+
+#: Orders whose line items share a part of a table.
+ORDERS_PER_PART = 5_000_000
+
+
+def order_range(orders: int = ORDERS_PER_PART) -> Column:
+    """The range of order ids that a line item belongs to, as a part label."""
+    return F.floor(F.col("order_id") / orders).cast("string")
 
 
 def orders_incremental_into(spark: SparkSession, target_path: str, source_dir: str) -> DataFrame:
     """Upsert orders newer than the hub table at ``target_path``; return the new hub."""
     r = raw(spark, source_dir)
-    new = P.orders_incremental(read_table(spark, target_path), r.shop_orders, r.order_items,
-                               r.shipping, r.payments)
-    return replace_table(new, target_path)
+    hub = partitioned_table(spark, target_path, month_of("order_date"))
+    target = hub.read()
+    new = P.newer_hub_rows(target, r.shop_orders, r.order_items, r.shipping, r.payments)
+    return hub.replace(new) if is_empty(target) else hub.replace_keys(new, ["order_id"])
 
 
 def orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,9 +46,13 @@ def orders_lookback_refresh_into(spark: SparkSession, target_path: str, source_d
                                  full_refresh: bool = False) -> DataFrame:
     """Refresh the hub table at ``target_path`` from current orders, change feed included."""
     r = raw(spark, source_dir)
-    new = P.orders_lookback_refresh(read_table(spark, target_path), P.orders_merge(r.shop_orders, r.order_updates),
-                                    r.order_items, r.shipping, r.payments, days, full_refresh)
-    return replace_table(new, target_path)
+    orders = P.orders_merge(r.shop_orders, r.order_updates)
+    hub = partitioned_table(spark, target_path, month_of("order_date"))
+    target = hub.read()
+    if full_refresh or is_empty(target):
+        return hub.replace(P.hub_rows(orders, r.order_items, r.shipping, r.payments))
+    recent = P.recent_hub_rows(target, orders, r.order_items, r.shipping, r.payments, days)
+    return hub.replace_keys(changed_rows(target, recent), ["order_id"])
 
 
 def orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,18 +70,18 @@ def orders_schema_evolution(spark: SparkSession, source_dir: str, policy: str =
 
 def append_with_policy_into(spark: SparkSession, target_path: str, batch: DataFrame,
                             policy: str = "ignore") -> DataFrame:
-    """Append ``batch`` to the table at ``target_path`` under a schema-change policy."""
-    target = read_table(spark, target_path)
+    """Append ``batch`` to the table at ``target_path`` under a schema-change policy; stored rows are not rewritten."""
+    table = partitioned_table(spark, target_path)
+    target = table.read()
     if target is None:
-        return replace_table(batch, target_path)
-    return replace_table(evolve_schema(target, batch, policy), target_path)
+        return table.replace(batch)
+    rows = evolve_schema(target.limit(0), batch, policy)
+    return table.append(rows, rows.schema)
 
 
 def order_items_delete_insert_into(spark: SparkSession, target_path: str, batch: DataFrame) -> DataFrame:
     """Replace the lines of the batch's orders in the table at ``target_path``."""
-    target = read_table(spark, target_path)
-    new = batch if target is None else incremental_delete_insert(target, batch, ["order_id"])
-    return replace_table(new, target_path)
+    return partitioned_table(spark, target_path, order_range()).replace_keys(batch, ["order_id"])
 
 
 def daily_sessions_incremental_into(spark: SparkSession, target_path: str, sessions: DataFrame,

@@ -21,15 +21,20 @@ def orders_incremental(target: DataFrame | None, orders: DataFrame, items: DataF
 
     With no or an empty target the whole hub is built.
     """
+    batch = newer_hub_rows(target, orders, items, shipping, payments)
+    return batch if is_empty(target) else incremental_merge(target, batch, ["order_id"], check_unique=False)
+
+
+def newer_hub_rows(target: DataFrame | None, orders: DataFrame, items: DataFrame,
+                   shipping: DataFrame, payments: DataFrame) -> DataFrame:
+    """Hub rows of the orders dated after the latest one in ``target``; of all orders if it has no rows."""
     if is_empty(target):
         return O.orders_enriched(orders, items, shipping, payments)
     mark = high_water_mark(target, "order_date")
-    fresh = orders.filter(F.col("order_date") > F.lit(mark))
-    batch = _enriched_only(fresh, items, shipping, payments)
-    return incremental_merge(target, batch, ["order_id"], check_unique=False)
+    return hub_rows(orders.filter(F.col("order_date") > F.lit(mark)), items, shipping, payments)
 
 
-def _enriched_only(fresh: DataFrame, items: DataFrame, shipping: DataFrame, payments: DataFrame) -> DataFrame:
+def hub_rows(fresh: DataFrame, items: DataFrame, shipping: DataFrame, payments: DataFrame) -> DataFrame:
     """Hub rows of the fresh orders; lines, shipments and payments of others drop out before they are summed up."""
     ids = fresh.select("order_id")
     mine = [df.join(ids, "order_id", "left_semi") for df in (items, shipping, payments)]
@@ -45,14 +50,18 @@ def orders_lookback_refresh(target: DataFrame | None, orders: DataFrame, items:
     """
     if full_refresh or is_empty(target):
         return O.orders_enriched(orders, items, shipping, payments)
-    latest = target.agg(F.max(to_ts("order_date"))).first()[0]
-    if latest is None:
-        return target
-    recent = orders.filter(to_ts("order_date") > F.lit(latest - datetime.timedelta(days=days)))
-    return incremental_merge(target, _enriched_only(recent, items, shipping, payments), ["order_id"],
+    return incremental_merge(target, recent_hub_rows(target, orders, items, shipping, payments, days), ["order_id"],
                              check_unique=False)
 
 
+def recent_hub_rows(target: DataFrame, orders: DataFrame, items: DataFrame, shipping: DataFrame,
+                    payments: DataFrame, days: int) -> DataFrame:
+    """Hub rows of the orders dated later than the latest one in ``target`` less ``days``."""
+    latest = target.agg(F.max(to_ts("order_date"))).first()[0]
+    since = F.lit(None) if latest is None else F.lit(latest - datetime.timedelta(days=days))
+    return hub_rows(orders.filter(to_ts("order_date") > since), items, shipping, payments)
+
+
 def latest_order_versions(updates: DataFrame) -> DataFrame:
     """One row per order from the change feed: the greatest ``updated_at`` wins."""
     return latest_per_key(updates, ["order_id"], "updated_at").drop("updated_at")

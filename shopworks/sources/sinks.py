@@ -7,124 +7,69 @@ old one, and readers turn to it when it is complete.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
+from shopworks.sources.files import list_children, modified_at, path_exists, remove_path
+from shopworks.sources.partitioned import PartitionedTable
+from shopworks.sources.stages import cut_lineage, materialize, temporary_stages
 
-from shopworks.session import scratch_dir
+__all__ = [
+    "IncompleteTableError", "append_table", "current_folder", "cut_lineage", "export_csv", "list_children", "materialize",
+    "materialize_view", "partitioned_table", "path_exists", "read_table", "remove_path", "replace_table", "table_exists",
+    "temporary_stages", "write_table",
+]
 
 #: Endings of the two folders that take turns in holding a replaced table.
 SLOTS = ("__a", "__b")
 
-_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
-
-
 class IncompleteTableError(RuntimeError):
     """A table's folder holds data whose write never finished."""
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """A published table exists when a folder of it holds a commit marker, or it has a published version."""
+    return any(path_exists(spark, f"{folder}/_SUCCESS") for folder in _folders(path)) or PartitionedTable(spark, path).exists()
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """A published table exists when its folder holds a commit marker."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+def _folders(path: str) -> list[str]:
+    path = path.rstrip("/")
+    return [path, *(path + suffix for suffix in SLOTS)]
 
 
 def current_folder(spark: SparkSession, path: str) -> str | None:
-    """The folder with the latest complete content of the table at ``path``, None if there is no table.
+    """The folder with the latest complete content of the table at ``path``, None if there is no plain table.
 
     That is ``path`` itself or one of the folders that ``replace_table`` writes
     beside it. Data without a commit marker is an error: taken for a missing
     table, it would be overwritten.
     """
-    jvm = spark.sparkContext._jvm
-    path = path.rstrip("/")
-    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    written = {}
-    for folder in (path, *(path + suffix for suffix in SLOTS)):
-        marker = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
-        if fs.exists(marker):
-            written[folder] = fs.getFileStatus(marker).getModificationTime()
-    if written:
-        return max(written, key=written.get)
+    written = {folder: modified_at(spark, f"{folder}/_SUCCESS") for folder in _folders(path)}
+    latest = max(written, key=written.get)
+    if written[latest]:
+        return latest
     if any(not name.startswith(("_", ".")) for name in list_children(spark, path)):
         raise IncompleteTableError(f"{path} holds data but no complete table: restore it or move it away")
     return None
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest complete content of the table at ``path``, or None when there is none yet."""
-    folder = current_folder(spark, path)
-    return spark.read.parquet(folder) if folder else None
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath)]
-
-
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def partitioned_table(spark: SparkSession, path: str, part: Column | None = None) -> PartitionedTable:
+    """The table at ``path`` as one of which only changed parts are written; ``part`` gives a row's part.
 
-
-def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
-    """Write ``df`` once to a new folder in the shared checkpoint folder and read it back.
-
-    The result no longer depends on ``df``'s inputs (its lineage is cut), is
-    computed exactly once, and survives the loss of any executor. Returns the
-    re-read frame and the folder, which the caller may remove when done.
+    Content that was last written as a whole is taken in first.
     """
-    spark = df.sparkSession
-    folder = scratch_dir(spark, name)
-    df.write.mode("overwrite").parquet(folder + "/data")
-    # the schema is known, so no file is opened to find it
-    return spark.read.schema(df.schema).parquet(folder + "/data"), folder
-
-
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    The copy stays until that folder is cleared, or until the end of a
-    ``temporary_stages`` block.
-    """
-    staged, folder = materialize(df, name)
-    folders = _temporary.get()
-    if folders is not None:
-        folders.append(folder)
-    return staged
-
+    table = PartitionedTable(spark, path.rstrip("/"), part)
+    folder = current_folder(spark, path)
+    if folder and modified_at(spark, f"{folder}/_SUCCESS") > table.published_at():
+        table.replace(spark.read.parquet(folder))
+    return table
 
-@contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove the copies that ``cut_lineage`` makes inside the block when it ends.
 
-    For jobs that write their result before the block ends.
-    """
-    folders: list[str] = []
-    outer = _temporary.set(folders)
-    try:
-        yield
-    finally:
-        _temporary.reset(outer)
-        for folder in folders:
-            remove_path(spark, folder)
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest complete content of the table at ``path``, or None when there is none yet."""
+    folder, table = current_folder(spark, path), PartitionedTable(spark, path.rstrip("/"))
+    if table.published_at() > (modified_at(spark, f"{folder}/_SUCCESS") if folder else 0):
+        return table.read()
+    return spark.read.parquet(folder) if folder else None
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -133,14 +78,12 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the written table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    reader = df.sparkSession.read
-    return (reader if partition_by else reader.schema(df.schema)).parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as the table at ``path`` and return it as written; a run that stops leaves an earlier table as it was."""
+    if table_exists(df.sparkSession, path):
+        return replace_table(df, path)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -153,7 +96,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     first, second = (path.rstrip("/") + suffix for suffix in SLOTS)
     folder = second if current_folder(df.sparkSession, path) == first else first
     df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:

@@ -1,20 +1,20 @@
 """Customer history maintained as customer extract files arrive.
 
-Each micro-batch applies its extracts to the latest committed history
-version older than the batch and writes the result as version
-``v=<batch id>``. A replayed batch therefore rebuilds its own version from
-the same predecessor, and readers always see a complete version. Versions
-that later ones of the same run replace are removed.
+Each micro-batch applies its extracts to the stored history and writes only
+the buckets of customers that it holds. Applying an extract again changes
+nothing, so a replayed batch is harmless, and readers always see a complete
+version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopworks.plans.history import customer_snapshot
-from shopworks.sources.schemas import RAW_SCHEMAS
+from shopworks.jobs.history import apply_extracts
 from shopworks.session import ensure_utc
-from shopworks.streaming.common import committed_versions, drop_superseded, run_to_completion
+from shopworks.sources.schemas import RAW_SCHEMAS
+from shopworks.sources.sinks import read_table
+from shopworks.streaming.common import run_to_completion
 
 EXTRACT_SCHEMA = RAW_SCHEMAS["customer_extracts"]
 
@@ -28,15 +28,8 @@ def stream_customer_history(spark: SparkSession, inbox: str, history: str, check
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(inbox)
 
-    written: list[int] = []
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in committed_versions(spark, history) if v < batch_id]
-        current = spark.read.parquet(f"{history}/v={earlier[-1]}") if earlier else None
-        # version k is built from version k-1 only, so it never reads what it writes
-        customer_snapshot(current, batch).write.mode("overwrite").parquet(f"{history}/v={batch_id}")
-        written.append(batch_id)
-        drop_superseded(spark, history, written)
+    def apply(batch: DataFrame, _: int) -> None:
+        apply_extracts(spark, history, batch)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -44,8 +37,5 @@ def stream_customer_history(spark: SparkSession, inbox: str, history: str, check
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame | None:
-    """The latest committed history version, or None before the first batch."""
-    versions = committed_versions(spark, history)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{history}/v={versions[-1]}")
+    """The history as of the latest batch, or None before the first one."""
+    return read_table(spark, history)

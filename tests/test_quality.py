@@ -15,7 +15,7 @@ from shopworks.operators.checks import (check_accepted_values, check_between, ch
 from shopworks.plans import quality as Q
 from shopworks.sources.raw import read_raw
 from shopworks.sources.schemas import RAW_SCHEMAS
-from shopworks.sources.sinks import table_exists
+from shopworks.sources.sinks import read_table, table_exists
 
 
 # Faults below (repeated keys, unknown statuses, orphans) are planted on purpose for the tests.
@@ -106,7 +106,7 @@ def test_failed_tables_are_not_published(spark, sf_small):
     assert not published & failed
 
     # an order whose status nobody knows, made up for the test, breaks the hub and so all that is built from it
-    before = spark.read.parquet(table_path(spark, clean, "orders_enriched")).count()
+    before = read_table(spark, table_path(spark, clean, "orders_enriched")).count()
     orders = read_raw(spark, clean, "shop_orders")
     odd = orders.limit(1).withColumns({"order_id": F.lit(-5).cast("long"), "status": F.lit("lost")})
     path = os.path.join(clean, "shop_orders.parquet")
@@ -114,9 +114,9 @@ def test_failed_tables_are_not_published(spark, sf_small):
     again = {r.test_name: r.failures for r in JQ.built_table_tests(spark, clean).collect()}
     assert again["accepted_values_orders_enriched_status"] == 1
     assert again["unique_orders_enriched_order_id"] == 0
-    assert spark.read.parquet(table_path(spark, clean, "orders_enriched")).count() == before
-    assert spark.read.parquet(table_path(spark, clean, "orders_with_items")).count() == before + 1
-    assert spark.read.parquet(table_path(spark, clean, "mart_orders")).count() == before
+    assert read_table(spark, table_path(spark, clean, "orders_enriched")).count() == before
+    assert read_table(spark, table_path(spark, clean, "orders_with_items")).count() == before + 1
+    assert read_table(spark, table_path(spark, clean, "mart_orders")).count() == before
 
 
 def test_built_table_tests_count_each_fault(spark):
