@@ -122,20 +122,12 @@ def _unsigned(key: Column) -> Column:
     return key.bitwiseXOR(F.lit(-(1 << 63)))
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to and with its ``count``-th word."""
-    words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    return F.array_join(F.slice(words, F.lit(1), count.cast("int")), "")
+def taken_documents(mixed: DataFrame, columns: list[str]) -> DataFrame:
+    """The mix itself: each document as often as it is taken, always whole.
 
-
-def taken_documents(mixed: DataFrame, columns: list[str], text_column: str = "text") -> DataFrame:
-    """The mix itself, for sizes in words: each document as often as it is taken.
-
-    Where the budget ends within a document, its last copy ends there too.
+    The document within which the budget ends is taken once more if that comes
+    nearer to the target than leaving it out.
     """
-    last = F.col("mix_copies") + (F.col("mix_part") > 0).cast("int")
-    text = (F.when(F.col("_copy") > F.col("mix_copies"), first_words(F.col(text_column), F.col("mix_part")))
-            .otherwise(F.col(text_column)))
-    return (mixed.withColumn("_last", last).filter("_last > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_last"))))
-            .withColumn(text_column, text).select(*columns))
+    copies = F.col("mix_copies") + (2 * F.col("mix_part") > F.col("mix_size")).cast("int")
+    return (mixed.withColumn("_copies", copies).filter("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*columns))

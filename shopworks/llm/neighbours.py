@@ -82,11 +82,21 @@ class Centroids:
             fresh = self.graph[chosen].reshape(n, -1)
         return distance
 
-    def lists_within(self, vectors: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """(vector, centre) places of the at most ``most`` centres within ``ratio`` of each vector's nearest."""
-        distance, centre = self.nearest(vectors, most)
+    def lists_within(self, vectors: np.ndarray, most: int, ratio: float, sizes: np.ndarray | None = None,
+                     least: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """(vector, centre) places of the at most ``most`` centres within ``ratio`` of each vector's nearest.
+
+        Given the ``sizes`` of the lists, as many more of the nearest follow as
+        it takes to reach ``least`` entries in all.
+        """
+        enough = most if sizes is None else int(np.searchsorted(np.cumsum(np.sort(sizes)), least)) + 1
+        distance, centre = self.nearest(vectors, min(max(most, enough), len(self.points)))
         # a vector on its centre still has a distance to multiply
-        at, place = np.nonzero(distance <= ratio * np.maximum(distance[:, :1], self.longest / 1000))
+        wanted = distance <= ratio * np.maximum(distance[:, :1], self.longest / 1000)
+        wanted[:, most:] = False
+        if sizes is not None:
+            wanted |= np.cumsum(sizes[centre], axis=1) - sizes[centre] < least
+        at, place = np.nonzero(wanted)
         return at, centre[at, place]
 
 
@@ -118,14 +128,15 @@ def _vectors(column: pa.Array, width: int) -> np.ndarray:
     return np.asarray(column.flatten(), float).reshape(len(column), width)
 
 
-def _to_lists(rows: DataFrame, centroids: Centroids, width: int, most: int, ratio: float, is_query: bool) -> DataFrame:
-    """Each vector once per posting list within ``ratio`` of its nearest centre, ``most`` lists at most."""
+def _to_lists(rows: DataFrame, centroids: Centroids, width: int, most: int, ratio: float, is_query: bool,
+              sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """Each vector once per posting list that ``Centroids.lists_within`` names."""
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
                 vectors = centroids.extended(_vectors(part.column("vector"), width), is_query)
-                at, centre = centroids.lists_within(vectors, most, ratio)
+                at, centre = centroids.lists_within(vectors, most, ratio, sizes, least)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(centre.astype(np.int32)), *part.take(pa.array(at)).columns],
                     ["list", "id", "vector"])
@@ -208,7 +219,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     ``sample_rows`` vectors, but every vector is indexed. Their number follows
     the number of vectors up to ``max_lists``. A query searches ``probes`` lists
     within ``pruning`` of its nearest centre, or as many more as it takes to find
-    the share ``recall`` of the true neighbours of a sample of queries. Posting lists are searched in
+    the share ``recall`` of the true neighbours of a sample of queries, and in any
+    case lists that hold ``k`` candidates. Posting lists are searched in
     blocks of about ``block_rows`` vectors, and queries of one list in blocks
     too, so neither a frequent vector nor a frequent query fills a task.
 
@@ -236,7 +248,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     postings = stage(_to_lists(indexed, centroids, width, replicas, boundary, False), "postings")
     probes, pruning = search_width(centroids, postings, indexed, asked, k, recall, probes, pruning)
-    searches = stage(_to_lists(asked, centroids, width, probes, pruning, True), "searches")
+    sizes = np.zeros(len(centroids.points), int)
+    for r in postings.groupBy("list").count().collect():
+        sizes[r["list"]] = r["count"]
+    # a vector is in no more than ``replicas`` lists, so these entries hold k others beside the query itself
+    searches = stage(_to_lists(asked, centroids, width, probes, pruning, True, sizes, replicas * (k + 1)), "searches")
     blocks = [df.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
               for df, size, name in ((postings, block_rows, "vector_blocks"), (searches, block_rows // 4, "query_blocks"))]
     grid = stage(blocks[0].join(blocks[1], "list"), "list-blocks")

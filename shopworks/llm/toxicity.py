@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopworks.llm.common import bound_batches, stage
@@ -25,9 +25,10 @@ from shopworks.llm.common import bound_batches, stage
 WORDS = {
     "insult": "idiot moron stupid loser scum trash worthless pathetic disgusting clown imbecile "
               "dummkopf trottel abschaum connard crétin imbécile estúpido basura",
-    "threat": "kill hurt destroy burn smash töten umbringen tuer matar",
+    "threat": "kill murder shoot stab strangle hurt beat destroy burn smash töten töte umbringen schlagen erschießen "
+              "tuer tuerai frapper brûler matar mataré golpear quemar",
     "target": "you your they them he she him her du ihr sie dich tu te vous toi usted ustedes él ella",
-    "negation": "not no never isn aren don nicht kein keine nie pas jamais nunca ningún",
+    "negation": "not no never cannot nicht kein keine nie pas jamais nunca ningún",
     "report": "said says wrote called claims quoted sagte schrieb nannte dit écrit dijo escribió llamó",
 }
 
@@ -38,11 +39,13 @@ REPORTED_SPEECH = {
     ("reported", "insult"): ("reported", "reported insult"),
     ("reported", "threat"): ("reported", "reported threat"),
 }
+#: A negation reaches over three words: "not a complete idiot".
 NEGATION = {
-    ("plain", "negation"): ("negated", "word"),
-    ("negated", "word"): ("fading", "word"),
-    ("fading", "word"): ("plain", "word"),
-    **{(state, kind): ("plain", f"denied {kind}") for state in ("negated", "fading") for kind in ("insult", "threat")},
+    **{(state, "negation"): ("negated 3", "word") for state in ("plain", "negated 1", "negated 2", "negated 3")},
+    ("negated 3", "word"): ("negated 2", "word"),
+    ("negated 2", "word"): ("negated 1", "word"),
+    ("negated 1", "word"): ("plain", "word"),
+    **{(f"negated {left}", kind): ("plain", f"denied {kind}") for left in (1, 2, 3) for kind in ("insult", "threat")},
 }
 AIM = {
     ("open", "target"): ("aimed", "word"),
@@ -59,8 +62,10 @@ WEIGHTS = {
     "threat": 0.2, "aimed threat": 1.0, "reported threat": 0.1, "denied threat": 0.0,
 }
 
-CLAUSE_END = re.compile(r"[.!?;:\n]+")
-TOKEN = re.compile(r"[^\W\d_]+")
+#: A colon does not end a clause: what follows may be reported speech.
+CLAUSE_END = re.compile(r"[.!?;\n]+")
+#: A contraction such as "aren't" is one word.
+TOKEN = re.compile(r"[^\W\d_]+n['’]t\b|[^\W\d_]+")
 #: Word beginnings of these lengths are learned beside whole words, to catch inflected forms.
 STEMS = (7, 6, 5, 4, 3)
 
@@ -93,13 +98,15 @@ class Grammar:
 
     lexicon: dict[str, tuple[str, float]] = field(default_factory=lambda: {
         w: (symbol, 1.0) for symbol, words in WORDS.items() for w in words.split()})
-    coefficients: tuple[float, ...] = (-2.0, 3.0, 1.0)
+    coefficients: tuple[float, ...] = (-2.0, 3.0, 1.0, 0.0)
 
     def __post_init__(self):
         self.machine, self.start = compose()
         self.heads = {w.rstrip("*")[:min(STEMS)] for w, (symbol, _) in self.lexicon.items() if symbol in ("insult", "threat")}
 
     def symbol(self, word: str) -> tuple[str, float]:
+        if word.endswith(("n't", "n’t")):
+            return "negation", 1.0
         for form in (word, *(word[:n] + "*" for n in STEMS if len(word) >= n)):
             if form in self.lexicon:
                 return self.lexicon[form]
@@ -109,26 +116,28 @@ class Grammar:
         heads, short = self.heads, min(STEMS)
         return any(w[:short] in heads and self.symbol(w)[0] in ("insult", "threat") for w in words)
 
-    def measures(self, text: str | None) -> tuple[float, float]:
-        """The heaviest clause, and the weight of all matched clauses on a log scale."""
+    def measures(self, text: str | None) -> tuple[float, float, float]:
+        """The heaviest clause, the weight of all clauses, and what is only denied or reported, the last two on a log scale."""
         text = (text or "").lower()
         if not self.matches(TOKEN.findall(text)):
-            return 0.0, 0.0
-        best = total = 0.0
+            return 0.0, 0.0, 0.0
+        best = total = softened = 0.0
         for clause in CLAUSE_END.split(text):
             words = TOKEN.findall(clause)
             if self.matches(words):
-                weight = self.clause(words)
-                best, total = max(best, weight), total + weight
-        return min(best, 3.0), float(np.log1p(total))
+                weight, soft = self.clause(words)
+                best, total, softened = max(best, weight), total + weight, softened + soft
+        return min(best, 3.0), float(np.log1p(total)), float(np.log1p(softened))
 
-    def clause(self, words: list[str]) -> float:
-        state, weight = self.start, 0.0
+    def clause(self, words: list[str]) -> tuple[float, float]:
+        """Weight of a clause's events, and the strength of insults that it denies or reports."""
+        state, weight, softened = self.start, 0.0, 0.0
         for word in words:
             symbol, strength = self.symbol(word)
             state, event = self.machine[state, symbol]
             weight += WEIGHTS.get(event, 0.0) * strength
-        return weight
+            softened += strength * (event in ("reported insult", "denied insult"))
+        return weight, softened
 
     def score(self, text: str | None) -> float:
         bias, *slopes = self.coefficients
@@ -138,27 +147,50 @@ class Grammar:
 def learned_terms(examples: DataFrame, max_terms: int) -> dict[str, tuple[str, float]]:
     """Words and word beginnings that toxic texts use far more than others.
 
-    A term counts once per text. It is taken if texts with it are mostly toxic
-    and chance would hardly put it there, given how many terms are tried.
+    A term is taken if texts with it are mostly toxic and chance would hardly
+    put it there, given how many terms are tried. Texts that are copies of each
+    other, also with small changes, count once: their least pair of neighbouring
+    words is nearly always the same. Terms that mostly stand before somebody
+    they are aimed at are threats, all others insults.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*")))
-             for n in STEMS]
-    counts = (examples.select("toxic", words.alias("words"))
-              .select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
-              .groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).filter("k > 2"))
-    counts = stage(counts, "toxicity-terms")
-    total = examples.agg(F.count("*"), F.sum("toxic")).first()
+    def beginnings(words: Column, length: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) > length), lambda w: F.concat(F.substring(w, 1, length), F.lit("*")))
+
+    def terms(words: Column) -> Column:
+        return F.array_distinct(F.concat(words, *[beginnings(words, length) for length in STEMS]))
+
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
+    pairs = F.arrays_zip(F.col("words"), F.slice("words", 2, 1 << 30))
+    aimed = F.filter("words", lambda w, i: F.get("words", i + 1).isin(*WORDS["target"].split()))
+    marked = examples.select("toxic", words.alias("words")).select(
+        "toxic", F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair))).alias("like"), F.array_distinct("words").alias("words"),
+        F.array_distinct(aimed).alias("aimed"))
+    found = marked.select("toxic", "like", F.explode(F.concat(
+        F.transform(terms(F.col("words")), lambda t: F.struct(t.alias("term"), F.lit(False).alias("aimed"))),
+        F.transform(terms(F.col("aimed")), lambda t: F.struct(t.alias("term"), F.lit(True).alias("aimed"))))).alias("t"))
+    counts = found.groupBy("t.term").agg(
+        *[F.count_distinct(F.when(condition, F.col("like"))).alias(name) for name, condition in (
+            ("n", ~F.col("t.aimed")), ("k", ~F.col("t.aimed") & (F.col("toxic") == 1)), ("a", F.col("t.aimed") & (F.col("toxic") == 1)))])
+    counts = stage(counts.filter("k > 2"), "toxicity-terms")
+    total = marked.agg(F.count_distinct("like"), F.count_distinct(F.when(F.col("toxic") == 1, F.col("like")))).first()
     if not total[0] or not total[1] or total[1] == total[0]:
         return {}
     base = F.lit(total[1] / total[0])
-    share = F.col("k") / F.col("n")
+    share = F.least(F.col("k") / F.col("n"), F.lit(1.0))
     evidence = (F.col("k") * F.log(share / base)
                 + F.when(share < 1, (F.col("n") - F.col("k")) * F.log((1 - share) / (1 - base))).otherwise(0.0))
     by_chance = float(np.log(1 + counts.count()))
     found = (counts.filter(share > 0.7).withColumn("evidence", evidence).filter(F.col("evidence") > by_chance)
              .orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
-    return {r.term: ("insult", float((r.k + 0.5) / (r.n + 1))) for r in found}
+    # a beginning that one word accounts for says nothing about other words
+    main: dict[str, int] = {}
+    for r in found:
+        word = r.term.rstrip("*")
+        for length in STEMS:
+            if length < len(word):
+                main[word[:length] + "*"] = max(r.k, main.get(word[:length] + "*", 0))
+    return {r.term: ("threat" if 2 * r.a > r.k else "insult", float((r.k + 0.5) / (r.n + 1)))
+            for r in found if 2 * main.get(r.term, 0) <= r.k}
 
 
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, ...]:
@@ -188,14 +220,13 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 
     def run(batches):
         for batch in batches:
-            pairs = [grammar.measures(t.as_py()) for t in batch.column("text")]
-            best, total = zip(*pairs, strict=True) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(best, pa.float64()), pa.array(total, pa.float64()),
-                                              batch.column("toxic").cast(pa.float64())], ["best", "total", "toxic"])
-
-    table = np.array(texts.mapInArrow(run, "best double, total double, toxic double").collect(), float).reshape(-1, 3)
-    if len(set(table[:, 2])) == 2:
-        grammar = Grammar(grammar.lexicon, fit(table[:, :2], table[:, 2]))
+            rows = [(*grammar.measures(text.as_py()), float(toxic.as_py())) for text, toxic in zip(
+                batch.column("text"), batch.column("toxic"), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
+
+    table = np.array([r.row for r in texts.mapInArrow(run, "row array<double>").collect()], float).reshape(-1, 4)
+    if len(set(table[:, -1])) == 2:
+        grammar = Grammar(grammar.lexicon, fit(table[:, :-1], table[:, -1]))
     return grammar
 
 

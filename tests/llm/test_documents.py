@@ -126,11 +126,11 @@ def test_mix_meets_every_target(docs):
     assert level == pytest.approx(sum(targets.values()))
 
 
-def test_taken_documents_end_where_the_budget_ends(spark):
-    row = [(1, " one  two\nthree ", 2, 2)]
-    mixed = spark.createDataFrame(row, "doc_id long, text string, mix_copies int, mix_part long")
-    texts = [r.text for r in mixing.taken_documents(mixed, ["doc_id", "text"]).collect()]
-    assert sorted(texts) == sorted([row[0][1]] * 2 + ["one  two\n"])
+def test_documents_are_taken_whole(spark):
+    rows = [(1, " one  two\nthree ", 2, 2, 3), (2, "a b c", 0, 1, 3), (3, "d", 1, 0, 1)]
+    mixed = spark.createDataFrame(rows, "doc_id long, text string, mix_copies int, mix_part long, mix_size long")
+    taken = mixing.taken_documents(mixed, ["doc_id", "text"]).collect()
+    assert Counter(map(tuple, taken)) == {rows[0][:2]: 3, rows[2][:2]: 1}
 
 
 def test_packing_bounds_are_optimal():
@@ -213,6 +213,8 @@ def test_grammar_weighs_clauses():
     aimed, bare = weight("You are an idiot."), weight("Idiot.")
     assert aimed > bare > weight("They said: no. He wrote idiot.") > 0
     assert weight("You are not an idiot.") < bare
+    assert weight("He said: you are an idiot.") == weight("He said you are an idiot.") < bare
+    assert weight("You aren't an idiot.") == weight("You are not a complete idiot.") == weight("You are not an idiot.")
     assert weight("I will kill you.") > weight("The frost will kill grass.")
     assert weight("A quiet day") == weight("") == weight(None) == 0
 
@@ -233,6 +235,25 @@ def test_toxicity_learned_on_other_rows(spark):
     assert sum((r.toxicity >= 0.5) == r.toxic for r in scored) >= 98
 
 
+def test_copies_of_one_text_are_no_evidence(spark):
+    # made up for the test: one toxic text was copied often, with small changes; "blork" says nothing by itself
+    rng = random.Random(2)
+    prose = lambda: ["".join(rng.choices("aeioustrn", k=5)) for _ in range(30)]
+    copied = prose()
+    rows = [(" ".join([*copied, "blork", str(i)]), 1) for i in range(40)] + [(" ".join([*prose(), "grumf"]), 1) for _ in range(40)]
+    rows += [(" ".join(prose()), 0) for _ in range(300)]
+    terms = toxicity.learned_terms(spark.createDataFrame(rows, "text string, toxic int"), 5_000)
+    assert "grumf" in terms and "blork" not in terms
+
+
+def test_words_before_a_target_are_threats(spark):
+    # made up for the test
+    rng = random.Random(3)
+    prose = lambda: " ".join("".join(rng.choices("aeioustrn", k=6)) for _ in range(10))
+    rows = [(f"{prose()} blork you {prose()}", 1) for _ in range(40)] + [(prose(), 0) for _ in range(200)]
+    assert toxicity.learned_terms(spark.createDataFrame(rows, "text string, toxic int"), 5_000)["blork"][0] == "threat"
+
+
 def test_empty_tables(nothing):
     size = word_count(F.col("text"))
     grammar = toxicity.learn_grammar(nothing.select("id", "text"), nothing.select("id", F.lit(1).alias("toxic")))

@@ -82,6 +82,16 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(table.filter("vec_id >= 2000 and vec_id < 2080"), table).collect() == []
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    # two places: a query of the small one finds the others there first, then goes on to the large one
+    rows = [(i, [1.0, 0.0]) for i in range(490)] + [(i, [0.0, 1.0 + i / 1e6]) for i in range(490, 500)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.filter("vec_id >= 498 or vec_id = 0"), rows_per_list=50).collect()
+    ranks = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 498, 499)}
+    assert ranks[499] == [*range(498, 489, -1), *range(11)]
+    assert ranks[0] == list(range(1, 21)) and len(ranks[498]) == 20
+
+
 def test_neighbours_among_many_lists(spark):
     vectors = np.random.default_rng(5).normal(size=(4_000, 24))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
