@@ -24,9 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows that share an id count as one."""
-    found = simhash.near_duplicates(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, docs.doc_id.eqNullSafe(found["_id"]), "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """The document with the smallest id of each group of near copies.
+
+    Texts tell rows apart that have no id, or share one; of equal rows one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    found = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text")).filter("doc_id <=> component_id")
+    kept = found.select(F.col("doc_id").alias("_kept")).distinct()
+    keyed = docs.withColumn("_row", row)
+    return keyed.join(kept, keyed["_row"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["_row"]).select(*COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
