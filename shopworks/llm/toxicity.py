@@ -168,9 +168,10 @@ def learned_terms(examples: DataFrame, max_terms: int) -> dict[str, tuple[str, f
     found = marked.select("toxic", "like", F.explode(F.concat(
         F.transform(terms(F.col("words")), lambda t: F.struct(t.alias("term"), F.lit(False).alias("aimed"))),
         F.transform(terms(F.col("aimed")), lambda t: F.struct(t.alias("term"), F.lit(True).alias("aimed"))))).alias("t"))
-    counts = found.groupBy("t.term").agg(
-        *[F.count_distinct(F.when(condition, F.col("like"))).alias(name) for name, condition in (
-            ("n", ~F.col("t.aimed")), ("k", ~F.col("t.aimed") & (F.col("toxic") == 1)), ("a", F.col("t.aimed") & (F.col("toxic") == 1)))])
+    texts = found.groupBy("t.term", "like").agg(F.max("toxic").alias("toxic"), F.bool_or(~F.col("t.aimed")).alias("present"),
+                                                F.bool_or(F.col("t.aimed") & (F.col("toxic") == 1)).alias("aimed"))
+    counts = texts.groupBy("term").agg(F.count_if("present").alias("n"), F.count_if(F.col("present") & (F.col("toxic") == 1)).alias("k"),
+                                       F.count_if("aimed").alias("a"))
     counts = stage(counts.filter("k > 2"), "toxicity-terms")
     total = marked.agg(F.count_distinct("like"), F.count_distinct(F.when(F.col("toxic") == 1, F.col("like")))).first()
     if not total[0] or not total[1] or total[1] == total[0]:
