@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopworks.jobs.common import publish, raw
 from shopworks.operators.pivots import pivot_count, pivot_sum
 from shopworks.plans import orders as P
+from shopworks.plans.history import customer_snapshot
 
 
 def order_items_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,3 +121,16 @@ def order_item_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame
 def payment_retry_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recovery of failed payments by a later completed attempt, per method."""
     return P.payment_retry_recovery(raw(spark, source_dir).payments)
+
+
+def order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and their change feed stacked into one table of versions, published."""
+    r = raw(spark, source_dir)
+    return publish(P.order_versions(r.shop_orders, r.order_updates), spark, source_dir, "order_versions")
+
+
+def orders_with_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with the segment and country that their customers had then, published."""
+    r = raw(spark, source_dir)
+    df = P.orders_with_customer_history(r.shop_orders, customer_snapshot(None, r.customer_extracts))
+    return publish(df, spark, source_dir, "orders_with_customer_history")

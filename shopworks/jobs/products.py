@@ -86,3 +86,9 @@ def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     r = raw(spark, source_dir)
     df = P.supplier_scorecard(r.suppliers, r.products, r.order_items, r.returns, r.reviews)
     return publish(df, spark, source_dir, "supplier_scorecard")
+
+
+def review_complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that mark the bad reviews of each category, published."""
+    r = raw(spark, source_dir)
+    return publish(P.review_complaint_words(r.reviews, r.products), spark, source_dir, "review_complaint_words")

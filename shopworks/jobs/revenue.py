@@ -71,3 +71,19 @@ def order_money_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap-free daily order calendar per customer."""
     return P.daily_order_calendar(raw(spark, source_dir).shop_orders)
+
+
+def coupon_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each coupon brings in, published."""
+    return publish(P.coupon_performance(raw(spark, source_dir).shop_orders), spark, source_dir, "coupon_performance")
+
+
+def sales_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and delivery time per country, published."""
+    r = raw(spark, source_dir)
+    return publish(P.sales_by_destination(r.shop_orders, r.shop_customers, r.shipping), spark, source_dir, "sales_by_destination")
+
+
+def payment_processor_report(payments: DataFrame, spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processors by month from ``payments`` with amounts in whole cents, published for ``source_dir``."""
+    return publish(P.payment_processor_report(payments), spark, source_dir, "payment_processor_report")

@@ -7,11 +7,12 @@ Spark can keep one hash partitioning on ``order_id`` through the three joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopworks.functions.columns import (classify, days_between, full_name, mean, money_sum, ratio,
-                                         round_half_up, to_day)
+                                         round_half_up, to_day, to_ts)
+from shopworks.operators.basic import union_relations
 from shopworks.operators.dedupe import distinct_rows
 
 HEADER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "subtotal", "tax_amount",
@@ -267,3 +268,30 @@ def payment_retry_recovery(payments: DataFrame) -> DataFrame:
         F.avg("_attempts").alias("avg_attempts")).select(
         "failed_method", "orders_with_failure", "recovered_orders",
         (F.col("recovered_orders") / F.col("orders_with_failure")).alias("recovery_rate"), "avg_attempts")
+
+
+def order_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """All versions of every order: the row of ``orders`` first, then the change feed by ``updated_at``."""
+    stacked = union_relations([
+        orders.withColumns({"source_table": F.lit("shop_orders"), "changed_at": to_ts("order_date")}),
+        updates.dropDuplicates().withColumns({"source_table": F.lit("order_updates"), "changed_at": F.col("updated_at")}).drop("updated_at")])
+    in_time = Window.partitionBy("order_id").orderBy(F.col("source_table").desc(), "changed_at")
+    return stacked.select(*orders.columns, "source_table", F.row_number().over(in_time).cast("bigint").alias("version"),
+                          "changed_at", F.lag("status").over(in_time).alias("previous_status"))
+
+
+def orders_with_customer_history(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Each order with its customer's segment and country at the time of the order, and as they are now.
+
+    ``history`` holds few versions per customer, so they join as one array and
+    no order is repeated.
+    """
+    version = F.struct("valid_from", "valid_to", F.col("customer_segment").alias("segment"), "country")
+    versions = history.groupBy("customer_id").agg(F.collect_list(version).alias("versions"))
+    at = to_ts("order_date")
+    then = F.get(F.filter("versions", lambda v: (v["valid_from"] <= at) & (v["valid_to"].isNull() | (at < v["valid_to"]))), F.lit(0))
+    now = F.get(F.filter("versions", lambda v: v["valid_to"].isNull()), F.lit(0))
+    return (orders.join(versions, "customer_id", "left").withColumns({"then": then, "now": now})
+            .select("order_id", "customer_id", "order_date", "total_amount", F.col("then.segment").alias("segment_at_order"),
+                    F.col("then.country").alias("country_at_order"), "then.valid_from",
+                    F.col("now.segment").alias("current_segment"), F.col("now.country").alias("current_country")))

@@ -255,3 +255,17 @@ def supplier_scorecard(suppliers: DataFrame, products: DataFrame, items: DataFra
                     "units_sold", F.coalesce("_r", F.lit(0)).cast("decimal(38,2)").alias("revenue"), "units_returned",
                     F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold")).alias("return_rate"),
                     ratio("_stars", "_ratings").alias("avg_review_rating")))
+
+
+def review_complaint_words(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """How much commoner each word is in the bad reviews of a category (rating 2 or less) than in all of them."""
+    rated = (reviews.filter(F.col("review_text").isNotNull() & F.col("rating").isNotNull())
+             .join(products.select("product_id", "category_id"), "product_id", "left")
+             .select("category_id", (F.col("rating") <= 2).cast("int").alias("low"), "review_text"))
+    per_category = rated.groupBy(F.col("category_id").alias("_category")).agg(F.count("*").alias("_reviews"), F.sum("low").alias("_low"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))
+    counted = (rated.select("category_id", "low", F.explode(words).alias("word")).groupBy("category_id", "word")
+               .agg(F.count("*").alias("review_count"), F.sum("low").alias("low_count")))
+    lift = F.try_divide(F.col("low_count") / F.col("review_count"), F.col("_low") / F.col("_reviews"))
+    return (counted.join(per_category, counted.category_id.eqNullSafe(per_category["_category"]))
+            .select("category_id", "word", "review_count", "low_count", lift.alias("lift")))

@@ -6,10 +6,11 @@ need only header columns read the orders directly and skip the hub's joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopworks.functions.columns import classify_revenue, mean, money_sum, period_label, to_day
+from shopworks.functions.columns import (cents_to_dollars, classify_revenue, days_between, mean, money_sum, period_label,
+                                         to_day, to_ts)
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
@@ -139,3 +140,43 @@ def daily_order_calendar(orders: DataFrame) -> DataFrame:
     return j.select("customer_id", "calendar_date",
                     F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("orders"),
                     F.coalesce(F.col("_r"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+
+
+def _completed(amount: Column, status: str = "completed") -> Column:
+    return F.coalesce(F.sum(F.when(F.col("status") == status, amount)), F.lit(0)).cast("decimal(38,2)")
+
+
+def coupon_performance(orders: DataFrame) -> DataFrame:
+    """Orders, customers, revenue and discount per coupon; orders without one are a row of their own.
+
+    A coupon brings a new customer if it was used on the customer's first dated order.
+    """
+    first = (orders.filter(F.col("customer_id").isNotNull() & to_ts("order_date").isNotNull()).groupBy("customer_id")
+             .agg(F.min(F.struct(to_ts("order_date"), "order_id", "coupon_code"))["coupon_code"].alias("_coupon"))
+             .groupBy("_coupon").agg(F.count("*").alias("_new")))
+    used = orders.groupBy("coupon_code").agg(
+        F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("customer_count"),
+        _completed(F.col("total_amount")).alias("completed_revenue"), money_sum("discount_amount").alias("discount_total"),
+        mean("total_amount").alias("average_order_value"))
+    return used.join(first, used.coupon_code.eqNullSafe(first["_coupon"]), "left").select(
+        "coupon_code", "order_count", "customer_count", F.coalesce("_new", F.lit(0)).cast("bigint").alias("new_customers"),
+        "completed_revenue", "discount_total", "average_order_value")
+
+
+def sales_by_destination(orders: DataFrame, customers: DataFrame, shipping: DataFrame) -> DataFrame:
+    """Orders, completed revenue and delivery time per country of the ordering customer."""
+    country = F.regexp_replace(F.lower("country"), r"^\s+|\s+$", "")
+    days = days_between("order_date", "actual_delivery")
+    return (orders.join(customers.select("customer_id", country.alias("country")), "customer_id", "left")
+            .join(shipping.select("order_id", "actual_delivery"), "order_id", "left")
+            .groupBy("country").agg(F.count("*").alias("order_count"), _completed(F.col("total_amount")).alias("completed_revenue"),
+                                    F.count(days).alias("delivered_orders"), mean(days).alias("avg_delivery_days")))
+
+
+def payment_processor_report(payments: DataFrame) -> DataFrame:
+    """Attempts, failures and money moved per month, processor and currency, from amounts in whole cents."""
+    amount = cents_to_dollars("amount")
+    failed = F.count_if(F.col("status") == "failed")
+    return (payments.groupBy(F.date_format(to_day("payment_date"), "yyyy-MM").alias("payment_month"), "payment_processor", "currency")
+            .agg(F.count("*").alias("attempts"), failed.alias("failed_attempts"), (100 * failed / F.count("*")).alias("failure_rate"),
+                 _completed(amount).alias("settled_amount"), _completed(amount, "refunded").alias("refunded_amount")))
