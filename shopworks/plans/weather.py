@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopworks.functions.columns import to_day
 from shopworks.operators.dedupe import latest_per_key
 
 LOCATION_FIELDS = [("id", T.LongType()), ("name", T.StringType()), ("country", T.StringType()),
@@ -83,9 +84,8 @@ def _parse_series(responses: DataFrame, kinds: list[str], block: str, variables:
     exploded = good.select(
         "response_id", "location_id", "kind", "extracted_at", "p",
         F.posexplode(F.col(f"p.{block}.time")).alias("_i", time_name))
-    readable = F.try_to_timestamp(time_name).isNotNull()
-    undated = exploded.filter(~readable).select("response_id", "kind", F.lit("unreadable time").alias("reason"))
-    exploded = exploded.filter(readable)
+    # the rows stay; whoever needs their date leaves them out
+    undated = exploded.filter(to_day(time_name).isNull()).select("response_id", "kind", F.lit("unreadable time").alias("reason"))
     bad = bad.union(broken).union(undated.distinct())
     names = dim.select("location_id", "city_name", "country_code")
     rows = exploded.join(names, "location_id", "left").select(
@@ -110,7 +110,7 @@ def parse_hourly(responses: DataFrame, dim: DataFrame) -> tuple[DataFrame, DataF
 def weather_daily_staging(daily_rows: DataFrame) -> DataFrame:
     """Recent weather, typed, one row per (location, day): the latest extraction wins."""
     recent = daily_rows.filter(F.col("source_name") == "recent_weather").withColumn(
-        "date", F.to_date("date"))
+        "date", to_day("date")).filter("date is not null")
     latest = latest_per_key(recent.select("location_id", "date", "extracted_at", "city_name",
                                           "country_code", *DAILY_VARIABLES),
                             ["location_id", "date"], "extracted_at")
@@ -132,7 +132,7 @@ def weather_staging(rows: DataFrame, kind: str) -> DataFrame:
     if kind == "recent_weather":
         return weather_daily_staging(rows)
     if kind == "forecast":
-        fc = rows.filter(F.col("source_name") == "forecast").withColumn("date", F.to_date("date"))
+        fc = rows.filter(F.col("source_name") == "forecast").withColumn("date", to_day("date")).filter("date is not null")
         return fc.dropDuplicates().select("location_id", "city_name", "country_code", "date",
                                           "extracted_at", *DAILY_VARIABLES)
     if kind == "air_quality":
@@ -144,11 +144,11 @@ def weather_staging(rows: DataFrame, kind: str) -> DataFrame:
 
 def air_quality_daily(hourly_rows: DataFrame, poor_aqi: float = 60) -> DataFrame:
     """Per location and local day: pollutant means, mean and max AQI, poor-air hours."""
-    latest = latest_per_key(hourly_rows.select("location_id", "timestamp", "extracted_at",
+    latest = latest_per_key(hourly_rows.filter(to_day("timestamp").isNotNull()).select("location_id", "timestamp", "extracted_at",
                                                *HOURLY_VARIABLES),
                             ["location_id", "timestamp"], "extracted_at")
     aqi = F.col("european_aqi")
-    return latest.groupBy("location_id", F.to_date(F.substring("timestamp", 1, 10)).alias("date")).agg(
+    return latest.groupBy("location_id", to_day("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("hours"),
         *[F.avg(v).alias(v) for v in HOURLY_VARIABLES[:-1]],
         F.avg(aqi).alias("mean_aqi"), F.max(aqi).alias("max_aqi"),
@@ -271,7 +271,7 @@ def extreme_city_days(city_day: DataFrame, n: int = 10, **thresholds) -> DataFra
 def forecast_accuracy(daily_rows: DataFrame, staging: DataFrame, rain_mm: float = 1) -> DataFrame:
     """Each forecast against the observed day: horizon, errors and missed rain."""
     fc = (daily_rows.filter(F.col("source_name") == "forecast")
-          .select("location_id", F.to_date("date").alias("date"), "extracted_at",
+          .select("location_id", to_day("date").alias("date"), "extracted_at",
                   F.col("temperature_2m_max").alias("forecast_temp_max"),
                   F.col("precipitation_sum").alias("forecast_precipitation"))
           .dropDuplicates())
