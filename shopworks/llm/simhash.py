@@ -1,10 +1,9 @@
-"""Near-duplicate documents by SimHash and common neighbouring values.
+"""Near-duplicate documents by SimHash and multi-index hashing.
 
 A document's fingerprint takes the majority of each bit over the hashes of its
-word shingles. Each fingerprint reaches itself and the 64 values one bit away,
-and a table of all values reached is searched for matches: two fingerprints are
-at most two bits apart exactly when they reach a common value, one bit from
-each side. Complete distances are verified before linking.
+word shingles. Fingerprints are listed in tables by their upper and by their
+lower half; each searches the small Hamming ball around its own halves there,
+and complete distances are verified before linking.
 """
 
 from __future__ import annotations
@@ -14,16 +13,19 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopworks.llm.common import bound_batches, stage
 from shopworks.llm.components import connected
 
 BITS = 64
+HALF = BITS // 2
 SEED = 42
 #: Hashes whose bits are counted at once.
 BLOCK = 1 << 16
+#: Fingerprints that may share a half before comparing them one by one costs more than their common values.
+CROWD = 32
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -64,25 +66,63 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint bigint")
 
 
-def linked_fingerprints(distinct: DataFrame) -> DataFrame:
+def _within_two_bits(links: DataFrame) -> DataFrame:
+    """The links (fingerprint, match) whose complete distance is one or two bits."""
+    return links.filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match"))).between(1, 2)).distinct()
+
+
+def _flips(column: str, bits: int) -> list[Column]:
+    """``column`` itself and every value that differs in one of its lowest ``bits`` bits."""
+    masks = [0, *[1 << b for b in range(bits)]]
+    return [F.col(column).bitwiseXOR(F.lit(m - (1 << 64) if m >> 63 else m).cast("long")) for m in masks]
+
+
+def _table_keys(halves: DataFrame, upper: list[Column], lower: list[Column]) -> DataFrame:
+    """(fingerprint, segment, value) for each of the given values of the upper and of the lower half."""
+    keys = [F.struct(F.lit(segment).alias("segment"), value.alias("value"))
+            for segment, values in enumerate((upper, lower)) for value in values]
+    return halves.select("fingerprint", F.explode(F.array(*keys)).alias("key")).select("fingerprint", "key.*")
+
+
+def linked_fingerprints(distinct: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links between fingerprints (column ``fingerprint``, no value twice) at most two bits apart.
 
-    Every value reached from several fingerprints links them to the smallest of
-    them. At most 65 fingerprints reach one value, so no group grows with the
-    data and no group is turned into all its pairs, yet whoever is within two
-    bits ends up in one component.
+    A table lists the fingerprints of every value of either half. Two of them
+    within two bits have upper halves at most one bit apart or equal lower
+    halves, so each fingerprint looks up the 33 values around its upper half,
+    and its lower half. Lists of more than ``crowd`` fingerprints are not
+    searched: two fingerprints that only such a list would bring together are
+    both in one, and those are linked by ``linked_by_common_values``. Either
+    way whoever is within two bits ends up in one component.
     """
-    flips = [0, *[1 << b for b in range(BITS)]]
-    signed = [f - (1 << 64) if f >> 63 else f for f in flips]
-    # few bytes each, but 65 rows: deal them out before that
+    # few bytes each, but many rows to come: deal them out first
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    reached = distinct.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*[F.lit(f).cast("long") for f in signed])).alias("flip"))
-    reached = reached.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
+    halves = distinct.repartition(tasks, "fingerprint").select(
+        "fingerprint", F.shiftrightunsigned("fingerprint", HALF).alias("upper"),
+        F.col("fingerprint").bitwiseAND(F.lit((1 << HALF) - 1)).alias("lower"))
+    table = _table_keys(halves, [F.col("upper")], [F.col("lower")])
+    crowded = table.groupBy("segment", "value").count().filter(F.col("count") > crowd).drop("count")
+    lists = (table.join(crowded, ["segment", "value"], "left_anti").groupBy("segment", "value")
+             .agg(F.collect_list("fingerprint").alias("matches")))
+    searched = _table_keys(halves, _flips("upper", HALF), [F.col("lower")])
+    found = searched.join(lists, ["segment", "value"]).select("fingerprint", F.explode("matches").alias("match"))
+    packed = table.join(crowded, ["segment", "value"], "left_semi").select("fingerprint").distinct()
+    return _within_two_bits(found).union(linked_by_common_values(packed))
+
+
+def linked_by_common_values(distinct: DataFrame) -> DataFrame:
+    """Links between fingerprints at most two bits apart, without comparing pairs.
+
+    Each fingerprint reaches itself and the 64 values one bit away. Two are
+    within two bits exactly when they reach a common value, and every common
+    value links them to the smallest that reaches it. At most 65 fingerprints
+    reach one value, so no group grows with the data.
+    """
+    reached = distinct.select("fingerprint", F.explode(F.array(*_flips("fingerprint", BITS))).alias("value"))
     table = (reached.groupBy("value").agg(F.min("fingerprint").alias("match"), F.max("fingerprint").alias("last"),
                                           F.collect_set("fingerprint").alias("members"))
              .filter("match <> last"))
-    return (table.select(F.explode("members").alias("fingerprint"), "match")
-            .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match"))).between(1, 2)).distinct())
+    return _within_two_bits(table.select(F.explode("members").alias("fingerprint"), "match"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,

@@ -83,12 +83,16 @@ def test_near_copies_against_all_pairs(docs):
         i: (prints[i], smallest[i]) for i in prints}
 
 
-def test_fingerprint_links_within_two_bits(spark):
+@pytest.mark.parametrize("crowd", [0, 2, 6, 1000])
+def test_fingerprint_links_within_two_bits(spark, crowd):
+    """Whether halves are shared by few or many fingerprints, no link is lost."""
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(40)]
     values = {v ^ sum(1 << b for b in rng.sample(range(64), k)) for v in base for k in range(5)}
+    values |= {base[0] ^ (1 << b) for b in range(32)} | {base[1] ^ (1 << 40) ^ (1 << b) for b in range(0, 64, 3)}
     signed = {v - (1 << 64) if v >> 63 else v for v in values}
-    links = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).collect()
+    rows = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    links = simhash.linked_fingerprints(rows, crowd).collect()
     root = {v: v for v in signed}
 
     def find(v):
