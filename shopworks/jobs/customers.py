@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.jobs.common import publish, raw
 from shopworks.plans import customers as P
+from shopworks.plans import forecasts, households
 from shopworks.sources.seeds import segments
 from shopworks.sources.sinks import temporary_stages
 
@@ -113,3 +114,17 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     r = raw(spark, source_dir)
     return publish(P.customer_lifetime_value(r.shop_customers, r.shop_orders), spark, source_dir,
                    "customer_lifetime_value")
+
+
+def customer_households(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who share a phone number or email, grouped into households, published."""
+    r = raw(spark, source_dir)
+    with temporary_stages(spark):
+        df = households.customer_households(r.shop_customers, r.shop_orders)
+        return publish(df, spark, source_dir, "customer_households")
+
+
+def repurchase_prediction(spark: SparkSession, source_dir: str, cut_off: str = "2024-10-01 00:00:00") -> DataFrame:
+    """How likely each customer is to order within 90 days of the cut-off, published."""
+    df = forecasts.repurchase_prediction(raw(spark, source_dir).shop_orders, cut_off)
+    return publish(df, spark, source_dir, "repurchase_prediction")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopworks.jobs.common import publish, raw
+from shopworks.jobs.common import publish, raw, table_path
 from shopworks.operators.pivots import pivot_count, pivot_sum
 from shopworks.plans import orders as P
 from shopworks.plans.history import customer_snapshot
+from shopworks.sources.raw import table_path as raw_path
+from shopworks.sources.sinks import read_table
+from shopworks.streaming import balances
 
 
 def order_items_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,3 +137,12 @@ def orders_with_customer_history(spark: SparkSession, source_dir: str) -> DataFr
     r = raw(spark, source_dir)
     df = P.orders_with_customer_history(r.shop_orders, customer_snapshot(None, r.customer_extracts))
     return publish(df, spark, source_dir, "orders_with_customer_history")
+
+
+def stream_open_balances(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Orders not fully paid, kept current from the order and payment files that arrived since the last run."""
+    table = table_path(spark, source_dir, "open_balances")
+    # as patterns, so that a raw table may be a single file: a stream takes a plain path for a folder
+    orders, payments = (raw_path(source_dir, f"{{{name}}}") for name in ("shop_orders", "payments"))
+    balances.stream_open_balances(spark, orders, payments, table, f"{table}_checkpoint", max_files_per_trigger)
+    return read_table(spark, table)

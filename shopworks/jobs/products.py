@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.jobs.common import publish, raw
+from shopworks.plans import forecasts
 from shopworks.plans import products as P
 from shopworks.sources.sinks import temporary_stages
 
@@ -92,3 +93,10 @@ def review_complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that mark the bad reviews of each category, published."""
     r = raw(spark, source_dir)
     return publish(P.review_complaint_words(r.reviews, r.products), spark, source_dir, "review_complaint_words")
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str, cut_off: str = "2024-12-03 00:00:00") -> DataFrame:
+    """Units of each product expected in the 28 days from the cut-off, published."""
+    r = raw(spark, source_dir)
+    df = forecasts.product_demand_forecast(r.products, r.shop_orders, r.order_items, cut_off)
+    return publish(df, spark, source_dir, "product_demand_forecast")
