@@ -86,26 +86,28 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     """Write every page to compressed archives in a new ``folder``.
 
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, that with
-    the largest id is stored and the others revisit it. A null page is empty. A
-    null address is left out. Repeated rows give repeated records, which the
+    the largest id is stored and the others revisit it. Records are named
+    ``<urn:page:ID-HASH>`` by the page's id (``none`` if null) and a hash of its address
+    and content, so pages without an id, or of one id, stay apart. A null page
+    is empty. A null address is left out. Repeated rows give repeated records, which the
     reader takes as one. An empty table gives archives without records.
     """
     bound_batches(pages.sparkSession)
-    rows = pages.select(F.col(id_column).cast("string").alias("name"), F.col(id_column).alias("id"), F.col(url_column).alias("url"),
-                        F.coalesce(F.col(html_column), F.lit("")).cast("binary").alias("payload"))
-    keys = rows.select("id", F.sha1("payload").alias("digest"), F.length("payload").alias("size")).distinct()
-    stored = keys.filter(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.max("id").alias("stored"))
-    refers = (keys.join(stored, "digest").filter("id <> stored")
-              .select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("stored").cast("string").alias("refers_to")))
-    rows = (rows.join(refers, (rows.id == refers["_id"]) & (F.sha1("payload") == refers["_digest"]), "left")
-            .select("name", "url", "payload", "refers_to"))
+    html, url = F.coalesce(F.col(html_column), F.lit("")), F.col(url_column)
+    content = F.sha1(F.concat(F.coalesce(url, F.lit("")), F.lit("\n"), html))
+    name = F.concat_ws("-", F.coalesce(F.col(id_column).cast("string"), F.lit("none")), F.substring(content, 1, 20))
+    rows = pages.select(name.alias("name"), F.col(id_column).alias("id"), url.alias("url"), html.cast("binary").alias("payload"))
+    keys = rows.select("name", "id", F.sha1("payload").alias("digest"), F.length("payload").alias("size")).distinct()
+    stored = keys.filter(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.max(F.struct("id", "name"))["name"].alias("refers_to"))
+    refers = keys.join(stored, "digest").filter("name <> refers_to").select("name", "refers_to")
+    rows = rows.join(refers, "name", "left").select("name", "url", "payload", "refers_to")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches):
         for batch in batches:
             for row in zip(*(batch.column(c) for c in ("name", "url", "payload", "refers_to")), strict=True):
                 name, url, payload, refers_to = (v.as_py() for v in row)
-                records = list(page_records(name or "", url, payload, refers_to, date, segment_bytes))
+                records = list(page_records(name, url, payload, refers_to, date, segment_bytes))
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     # records end with two line ends, which is how the text writer ends its rows

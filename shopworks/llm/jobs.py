@@ -90,11 +90,13 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every crawled page written to web archives and read back from them."""
     folder = f"{shared_dir(spark)}/training/archives-{uuid.uuid4().hex}"
     archives.write_archives(_table(spark, source_dir, "pages"), folder)
-    page = F.regexp_extract(F.col("record_id"), r"^<urn:page:(-?\d+)>$", 1).cast("long")
-    refers_to = F.regexp_extract(F.col("refers_to"), r"^<urn:page:(-?\d+)>$", 1).cast("long")
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, r"^<urn:page:(-?\d+)-", 1).try_cast("long")
+
     return archives.read_pages(spark, folder).select(
-        page.alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
-        "record_type", refers_to.alias("refers_to"), "problem")
+        page("record_id").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"), "problem")
 
 
 def secret_spans(spans: Column) -> Column:

@@ -265,22 +265,25 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 4,
     without such broken characters). The documents are indexed in
     ``batches`` batches dealt by id. Null texts are empty; texts shorter than
     ``min_bytes`` stay whole. A repeated row repeats its text, so both lose it;
-    rows of one id must have one text. A text without an id counts as a place
-    where others recur but stays whole itself. The columns named in ``carry``
+    rows of one id must have one text. Texts without an id are told apart by
+    their hash and treated like others. The columns named in ``carry``
     follow the id; others are not read. An empty table gives an empty table.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    unnamed = F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.lit(0).cast("long"))
+    row_key = F.struct(F.col(id_column).alias("id"), unnamed.alias("unnamed")).alias("id")
+    texts = docs.select(row_key, F.col(text_column).alias("text"))
     index = SuffixIndex(min_bytes)
     for i in range(batches):
         index.add(texts.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == i))
     spans = repeated_spans(texts, index).withColumnRenamed("id", "_id")
-    carried = [f"_carried{i}" for i in range(len(carry))]
-    rows = docs.select(F.col(id_column).alias("id"), *[F.col(c).alias(n) for c, n in zip(carry, carried, strict=True)],
+    passed = (id_column, *carry)
+    carried = [f"_carried{i}" for i in range(len(passed))]
+    rows = docs.select(row_key, *[F.col(c).alias(n) for c, n in zip(passed, carried, strict=True)],
                        F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
-    rows = rows.join(spans, rows.id == spans["_id"], "left").drop("_id")
-    passed = [StructField(c, rows.schema[n].dataType) for c, n in zip((id_column, *carry), ("id", *carried), strict=True)]
+    rows = rows.join(spans, rows.id == spans["_id"], "left").drop("id", "_id")
+    first = [StructField(c, rows.schema[n].dataType) for c, n in zip(passed, carried, strict=True)]
     results = [StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
-    schema = StructType([*passed, *results, StructField("kept", StringType() if as_text else BinaryType())])
+    schema = StructType([*first, *results, StructField("kept", StringType() if as_text else BinaryType())])
 
     def run(batches):
         for batch in batches:
@@ -290,7 +293,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, batches: int = 4,
             if as_text:
                 kept = [k.decode("utf-8", "ignore") for k in kept]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", *carried)), *(pa.array(c, pa.int64()) for c in (n_bytes, removed, runs)),
+                [*(batch.column(c) for c in carried), *(pa.array(c, pa.int64()) for c in (n_bytes, removed, runs)),
                  pa.array(kept, pa.string() if as_text else pa.binary())], schema.names)
 
     return rows.mapInArrow(run, schema)

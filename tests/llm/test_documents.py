@@ -270,7 +270,10 @@ def test_rows_without_ids(spark):
     long = " ".join(hashlib.sha256(bytes([i])).hexdigest() for i in range(9))
     rows = spark.createDataFrame([(None, long, None), (3, long, None), (None, None, "a")], "doc_id long, text string, source string")
     assert {(r.doc_id, r.component_id) for r in simhash.near_duplicates(rows).collect()} == {(None, 3), (3, 3), (None, None)}
-    assert sorted(r.n_removed for r in suffixes.remove_repeats(rows).collect()) == [0, 0, len(long)]
+    assert sorted(r.n_removed for r in suffixes.remove_repeats(rows).collect()) == [0, len(long), len(long)]
+    shared = [(None, "a" * 90 + long[:512] + "b" * 90, None), (None, "c" * 150 + long[:512], None), (7, long[:512] + "d" * 150, None)]
+    found = suffixes.remove_repeats(spark.createDataFrame(shared, rows.schema)).collect()
+    assert [(r.n_removed, r.n_spans) for r in found] == [(512, 1)] * 3
     assert quality.rate_documents(rows).count() == 3
     assert mixing.mix_sources(rows, word_count(F.col("text"))).count() == 3
     assert packing.pack(rows, word_count(F.col("text"))).count() == 3

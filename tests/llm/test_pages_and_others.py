@@ -7,22 +7,38 @@ from pyspark.sql import functions as F
 from shopworks.llm import archives, chat, language, neighbours
 
 
+def page_of(record: str) -> str:
+    """The page id in a record's name."""
+    return record.removeprefix("<urn:page:").rpartition("-")[0]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/\r\nx", "é" * 90_000), (2, None, "same"), (5, "http://b.example/", "same"), (6, "u", None),
              (7, "u", "\r\n\r\nWARC/1.1\r\n\r\n0\r\n\r\n"), (7, "u", "\r\n\r\nWARC/1.1\r\n\r\n0\r\n\r\n"), (8, "u", "")]
     table = spark.createDataFrame([(*p, "extra") for p in pages], "page_id long, url string, html string, payload string")
     archives.write_archives(table, str(tmp_path / "w"), segment_bytes=1_000)
-    rows = {r.record_id: r for r in archives.read_pages(spark, str(tmp_path / "w")).collect()}
+    rows = {page_of(r.record_id): r for r in archives.read_pages(spark, str(tmp_path / "w")).collect()}
     assert len(rows) == 6 and not any(r.problem for r in rows.values())
     for page_id, _, html in pages:
-        row = rows[f"<urn:page:{page_id}>"]
+        row = rows[str(page_id)]
         data = (html or "").encode()
         assert row.payload_bytes == len(data) and row.payload_digest == f"sha1:{archives.payload_digest(data)}"
-        refers = {2: "<urn:page:5>", 6: "<urn:page:8>"}.get(page_id)
-        assert (row.record_type, row.refers_to) == ("revisit" if refers else "response", refers)
+        refers = {2: "5", 6: "8"}.get(page_id)
+        assert (row.record_type, row.refers_to and page_of(row.refers_to)) == ("revisit" if refers else "response", refers)
         assert row.payload is None if refers else bytes(row.payload) == data
 
 
+def test_pages_without_or_with_one_id_stay_apart(spark, tmp_path):
+    pages = [(None, "u", "a"), (None, "v", "b" * 9_000), (None, "w", "d"), (3, "u", "c"), (3, "u", "c" * 9_000), (4, "u", "d")]
+    archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"), segment_bytes=1_000)
+    rows = archives.read_pages(spark, str(tmp_path / "w")).collect()
+    assert not any(r.problem for r in rows)
+    assert sorted((page_of(r.record_id), r.record_type, r.payload_bytes) for r in rows) == [
+        ("3", "response", 1), ("3", "response", 9_000), ("4", "response", 1), ("none", "response", 1),
+        ("none", "response", 9_000), ("none", "revisit", 1)]
+    assert {page_of(r.refers_to) for r in rows if r.refers_to} == {"4"}
+
+
 def test_damaged_archives_are_reported(spark, tmp_path):
     records = list(archives.page_records("1", "u", b"x" * 5_000, None, "2024-01-01T00:00:00Z", 1_000))
     short = list(archives.page_records("2", "u", b"y" * 50, None, "2024-01-01T00:00:00Z", 1_000))[0].replace(b"yyyy", b"yyyz", 1)
