@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopworks.operators.basic import update_where
-from shopworks.sources.sinks import read_table, replace_table
+from shopworks.sources.sinks import cut_lineage, read_table, replace_table, temporary_stages
 
 #: Columns with personal data, by table.
 PERSONAL = {
@@ -25,6 +25,16 @@ def departed_customers(extracts: DataFrame) -> DataFrame:
     return last_seen.filter(F.col("last_seen") < F.lit(latest)).select("customer_id")
 
 
+def mark_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """``rows`` with ``_gone``: true where the customer is one of ``customers`` (distinct ids), else null.
+
+    Rows without a customer stay out of the join, which would bring them all
+    together in one task.
+    """
+    known = rows.filter("customer_id is not null").join(customers.withColumn("_gone", F.lit(True)), "customer_id", "left")
+    return known.unionByName(rows.filter("customer_id is null").withColumn("_gone", F.lit(None).cast("boolean")))
+
+
 def erase_customers(spark: SparkSession, folder: str, customer_ids: DataFrame | None = None) -> DataFrame:
     """Clear the personal columns of these customers in the tables below ``folder``; count what was erased and what remains.
 
@@ -32,14 +42,15 @@ def erase_customers(spark: SparkSession, folder: str, customer_ids: DataFrame |
     without a customer stay as they are.
     """
     ids = departed_customers(read_table(spark, f"{folder}/customer_extracts")) if customer_ids is None else customer_ids
-    gone = ids.select("customer_id").dropna().distinct().withColumn("_gone", F.lit(True))
     reports = []
-    for table, columns in PERSONAL.items():
-        rows = read_table(spark, f"{folder}/{table}")
-        marked = rows.join(gone, "customer_id", "left")
-        erased = marked.agg(*[F.count(F.when(F.col("_gone"), F.col(c))).alias(c) for c in columns]).first()
-        new = replace_table(update_where(marked, "_gone", dict.fromkeys(columns)).select(*rows.columns), f"{folder}/{table}")
-        reports.append(new.agg(*[F.count(c).alias(c) for c in columns]).select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(erased[c]).cast("bigint").alias("erased_values"),
-                     F.col(c).alias("remaining_values")) for c in columns])).alias("r")).select("r.*"))
+    with temporary_stages(spark):
+        gone = cut_lineage(ids.select("customer_id").dropna().distinct(), "departed")
+        for table, columns in PERSONAL.items():
+            rows = read_table(spark, f"{folder}/{table}")
+            marked = mark_customers(rows, gone)
+            erased = marked.agg(*[F.count(F.when(F.col("_gone"), F.col(c))).alias(c) for c in columns]).first()
+            new = replace_table(update_where(marked, "_gone", dict.fromkeys(columns)).select(*rows.columns), f"{folder}/{table}")
+            reports.append(new.agg(*[F.count(c).alias(c) for c in columns]).select(F.explode(F.array(*[
+                F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(erased[c]).cast("bigint").alias("erased_values"),
+                         F.col(c).alias("remaining_values")) for c in columns])).alias("r")).select("r.*"))
     return reduce(DataFrame.unionByName, reports)
