@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shopworks.jobs.common import publish, raw, table_path
 from shopworks.operators.pivots import pivot_count, pivot_sum
+from shopworks.plans import history
 from shopworks.plans import orders as P
-from shopworks.plans.history import customer_snapshot
 from shopworks.sources.raw import table_path as raw_path
 from shopworks.sources.sinks import read_table
 from shopworks.streaming import balances
@@ -135,7 +135,7 @@ def order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_with_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders with the segment and country that their customers had then, published."""
     r = raw(spark, source_dir)
-    df = P.orders_with_customer_history(r.shop_orders, customer_snapshot(None, r.customer_extracts))
+    df = P.orders_with_customer_history(r.shop_orders, history.customer_snapshot(None, r.customer_extracts))
     return publish(df, spark, source_dir, "orders_with_customer_history")
 
 
