@@ -11,8 +11,12 @@ that the stripe of a very common word is spread over many tasks.
 Nearly all phrases are rare, and storing a counter for each would take more
 room than the texts. So a first pass only adds up how often each hash of a
 phrase occurs, in a fixed number of counters. Tasks then count the phrases whose
-hash is frequent; where rare ones share a frequent hash, a few too many are
-counted and dropped after the merge.
+hash is frequent, and so are those of all shorter phrases within; where rare ones
+share a frequent hash, a few too many are counted and dropped after the merge.
+
+A frequent phrase stands in most parts of the texts. If every part reported it,
+reports would grow with parts times phrases. So there is one task per core, and
+each adds up the counts of all its texts before it hands them on.
 """
 
 from __future__ import annotations
@@ -38,8 +42,10 @@ WORD_BITS, PHRASE_BITS, ROW_BITS = 1 << 26, 1 << 28, 1 << 16
 BITMAP_BITS = 1 << 15
 #: A longer text is split into words in parts of about this many bytes.
 PART_BYTES = 4 << 20
-#: A task merges the stripes of about this many bytes of text before it hands them on.
-COUNTED_BYTES = 32 << 20
+#: A task counts about this many bytes of text at once.
+COUNTED_BYTES = 16 << 20
+#: A task adds up its counts until they take about this many bytes, then hands them on.
+HELD_BYTES = 32 << 20
 
 
 def parts(text: bytes) -> Iterator[list[bytes]]:
@@ -67,11 +73,15 @@ class Corpus:
             words.append(END)
             self.chunks.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
 
-    def count_words(self) -> tuple:
-        """The stripe that follows the empty prefix; its empty word stands for all words together."""
+    def count_words(self) -> pa.Table:
+        """Counts of all words, after the empty prefix; the empty word stands for all words together."""
         counts = np.bincount(np.concatenate(self.chunks))
         counts[0] = counts[1:].sum()
-        return [b""], [0], [b"", *list(self.numbers)[1:]], counts
+        return self.table([b""] * len(counts), [b"", *list(self.numbers)[1:]], counts)
+
+    def table(self, prefixes: list[bytes], following: list[bytes], counts: np.ndarray) -> pa.Table:
+        return pa.table({"lang": pa.array([self.lang] * len(counts), pa.string()), "prefix": pa.array(prefixes, pa.binary()),
+                         "next": pa.array(following, pa.binary()), "n": pa.array(counts, pa.int64())})
 
     def phrases(self, frequent_words: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Length, places and hashes of the phrases of two words or more that have frequent words only."""
@@ -88,16 +98,49 @@ class Corpus:
                 at = np.flatnonzero(rare[length - 1:] == np.concatenate(([0], rare[:-length])))
                 yield length, at, total[at] % np.uint64(PHRASE_BITS)
 
-    def stripes(self, length: int, at: np.ndarray) -> tuple[list[bytes], list[int], list[bytes], np.ndarray]:
-        """The phrases at these places: prefixes, where each one's stripe starts, next words and counts."""
+    def count_frequent(self, frequent_words: np.ndarray, frequent_phrases: np.ndarray, max_words: int) -> Iterator[pa.Table]:
+        """Counts of the phrases that may be frequent, by length."""
         words = list(self.numbers)
-        prefix = self.text[at]
-        for i in range(1, length - 1):
-            prefix = np.unique(prefix * len(words) + self.text[at + i], return_inverse=True)[1]
-        _, first, counts = np.unique(prefix * len(words) + self.text[at + length - 1], return_index=True, return_counts=True)
-        starts = np.flatnonzero(np.diff(prefix[first], prepend=-1))
-        prefixes = [b" ".join([words[w] for w in self.text[p:p + length - 1]]) for p in at[first[starts]]]
-        return prefixes, starts.tolist(), [words[w] for w in self.text[at[first] + length - 1]], counts
+        shorter = None
+        for length, at, bits in self.phrases(frequent_words, max_words):
+            if shorter is not None:
+                within = shorter[at] & shorter[at + 1]
+                at, bits = at[within], bits[within]
+            at = at[is_set(frequent_phrases, bits)]
+            shorter = np.zeros(len(self.text), bool)
+            shorter[at] = True
+            prefix = self.text[at]
+            for i in range(1, length - 1):
+                prefix = np.unique(prefix * len(words) + self.text[at + i], return_inverse=True)[1]
+            _, first, counts = np.unique(prefix * len(words) + self.text[at + length - 1], return_index=True, return_counts=True)
+            found = [[words[w] for w in self.text[p:p + length].tolist()] for p in at[first].tolist()]
+            yield self.table([b" ".join(f[:-1]) for f in found], [f[-1] for f in found], counts)
+
+
+def add_up(tables: Iterator[pa.Table], size: int) -> Iterator[pa.Table]:
+    """Counts (lang, prefix, next, n) with equal phrases added up, in tables of about ``size`` bytes."""
+    held = []
+    for table in tables:
+        held.append(table)
+        if sum(t.nbytes for t in held) >= size:
+            held = [total(held)]
+            if held[0].nbytes >= size // 2:
+                yield held.pop()
+    if held:
+        yield total(held)
+
+
+def total(tables: list[pa.Table]) -> pa.Table:
+    counts = pa.concat_tables(tables).group_by(["lang", "prefix", "next"], use_threads=False).aggregate([("n", "sum")])
+    return counts.rename_columns(["lang", "prefix", "next", "n"])
+
+
+def stripes(counts: pa.Table) -> pa.RecordBatch:
+    """One row (lang, prefix, stripe) per prefix."""
+    rows = counts.group_by(["lang", "prefix"], use_threads=False).aggregate([("next", "list"), ("n", "list")]).combine_chunks()
+    lang, prefix, following, n = rows.select(["lang", "prefix", "next_list", "n_list"]).to_batches()[0].columns
+    stripe = pa.MapArray.from_arrays(following.offsets, following.values.cast(pa.string()), n.values)
+    return pa.RecordBatch.from_arrays([lang, prefix.cast(pa.string()), stripe], ["lang", "prefix", "stripe"])
 
 
 def is_set(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -117,29 +160,35 @@ def read_texts(batches: Iterator[pa.RecordBatch], size: int = 0) -> Iterator[lis
     yield list(corpora.values())
 
 
-def count_phrases(texts: DataFrame, bitmaps: tuple[bytes, bytes] | None, max_words: int) -> DataFrame:
-    """Counts (lang, prefix, next, f): of all words, or given ``bitmaps`` of longer phrases that may be frequent."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmaps)
+def count_in_tasks(texts: DataFrame, bitmaps: tuple[bytes, bytes] | None, max_words: int) -> DataFrame:
+    """What each task counts in its texts: stripes (lang, prefix, stripe).
 
-    def run(batches):
-        def row(corpus, prefixes, starts, following, counts):
-            stripe = pa.MapArray.from_arrays(pa.array([*starts, len(following)], pa.int32()),
-                                             pa.array(following, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()))
-            return pa.RecordBatch.from_arrays([pa.array([corpus.lang] * len(prefixes), pa.string()),
-                                               pa.array(prefixes, pa.binary()).cast(pa.string()), stripe], ["lang", "prefix", "stripe"])
+    Phrases are counted in one task per core, or as many as
+    ``spark.default.parallelism`` says.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(bitmaps)
 
+    def count(batches):
         if filters := shared.value:
             words, phrases = (np.frombuffer(b, np.uint8) for b in filters)
         for corpora in read_texts(batches, COUNTED_BYTES):
             for corpus in corpora:
-                if not filters:
-                    yield row(corpus, *corpus.count_words())
-                    continue
-                for length, at, bits in corpus.phrases(words, max_words):
-                    yield row(corpus, *corpus.stripes(length, at[is_set(phrases, bits)]))
-
-    counted = texts.mapInArrow(run, "lang string, prefix string, stripe map<string,bigint>")
-    return (counted.select("lang", "prefix", F.explode("stripe").alias("next", "n"))
+                if filters:
+                    yield from corpus.count_frequent(words, phrases, max_words)
+                else:
+                    yield corpus.count_words()
+
+    def run(batches):
+        return map(stripes, filter(len, add_up(count(batches), HELD_BYTES)))
+
+    if bitmaps:
+        texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    return texts.mapInArrow(run, "lang string, prefix string, stripe map<string,bigint>")
+
+
+def count_phrases(texts: DataFrame, bitmaps: tuple[bytes, bytes] | None, max_words: int) -> DataFrame:
+    """Counts (lang, prefix, next, f): of all words, or given ``bitmaps`` of longer phrases that may be frequent."""
+    return (count_in_tasks(texts, bitmaps, max_words).select("lang", "prefix", F.explode("stripe").alias("next", "n"))
             .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("f")))
 
 

@@ -51,6 +51,23 @@ def test_collocations_against_full_count(spark, monkeypatch):
         assert found == count_everything(rows, min_count, top)
 
 
+def test_counts_handed_on_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "COUNTED_BYTES", 1)
+    monkeypatch.setattr(collocations, "HELD_BYTES", 2000)
+    rows = made_up_rows()
+    docs = spark.createDataFrame([(*r, 1, 2, "clash") for r in rows], SCHEMA).repartition(30)
+    assert sorted(map(tuple, mine_collocations(docs, min_count=3).collect())) == count_everything(rows, 3, 2000)
+
+
+def test_common_phrases_are_not_reported_by_every_partition(spark):
+    partitions = 10 * spark.sparkContext.defaultParallelism
+    texts = spark.createDataFrame([("en", "so it goes on")] * 2 * partitions, "lang string, text string").repartition(partitions)
+    all_frequent = b"\xff" * (collocations.WORD_BITS // 8), b"\xff" * (collocations.PHRASE_BITS // 8)
+    prefixes = 6
+    assert collocations.count_in_tasks(texts, all_frequent, 5).count() <= prefixes * spark.sparkContext.defaultParallelism
+    assert {r.f for r in collocations.count_phrases(texts, all_frequent, 5).collect()} == {2 * partitions}
+
+
 def test_scores_beyond_64_bits(spark):
     phrases = spark.createDataFrame([("en", "", 0, 98_765_432_109_876_543), ("en", "a", 1, 123_456_789_012_347),
                                      ("en", "b", 1, 234_567_890_123_456), ("en", "a b", 2, 123_456_789_012_345)],
